@@ -103,23 +103,32 @@ def _and(conds: list[Column]) -> Column:
     return out
 
 
-def parsed_drops(drops: DataFrame, schema: RawSchema) -> DataFrame:
-    """Every data line of ``schema``'s source, parsed, with its reason (NULL if valid)."""
+def parsed_drops(drops: DataFrame, schema: RawSchema,
+                 known_headers: DataFrame | None = None) -> DataFrame:
+    """Every data line of ``schema``'s source, parsed, with its reason (NULL if valid).
+
+    ``known_headers`` (file_path, received_at, header) adds headers seen
+    earlier, for lines whose header line was delivered in another batch.
+    """
     own = drops.where(F.col("source") == schema.source)
-    lines = data_lines(own).join(delivery_headers(own), DELIVERY, "left")
+    headers = delivery_headers(own)
+    if known_headers is not None:
+        headers = headers.unionByName(known_headers.select(*DELIVERY, "header")).dropDuplicates(DELIVERY)
+    lines = data_lines(own).join(headers, DELIVERY, "left")
     return parse_lines(lines, schema)
 
 
-def valid_rows(drops: DataFrame, schema: RawSchema) -> DataFrame:
+def valid_rows(drops: DataFrame, schema: RawSchema,
+               known_headers: DataFrame | None = None) -> DataFrame:
     """Typed rows of the valid lines, plus file_path, line_no and received_at."""
-    return (parsed_drops(drops, schema)
+    return (parsed_drops(drops, schema, known_headers)
             .where(F.col("reason").isNull())
             .select(*schema.names, "file_path", "line_no", "received_at"))
 
 
-def rejected_lines(drops: DataFrame) -> DataFrame:
+def rejected_lines(drops: DataFrame, known_headers: DataFrame | None = None) -> DataFrame:
     """(source, file_path, received_at, line_no, reason, line) for every rejected data line."""
-    frames = [parsed_drops(drops, s).where(F.col("reason").isNotNull())
+    frames = [parsed_drops(drops, s, known_headers).where(F.col("reason").isNotNull())
               .select("source", "file_path", "received_at", "line_no", "reason", "line")
               for s in RAW_SCHEMAS]
     out = frames[0]
