@@ -1,4 +1,5 @@
--- Ids with an unresolved report and no resolved one, aged at the table's latest date.
+-- Ids with an unresolved report and no resolved one, aged at the table's latest date; among rows
+-- carrying the earliest date, the least (severity, region) with NULL first is reported.
 WITH ids AS (
     SELECT incident_id,
            count(CASE WHEN resolved THEN 1 END) AS n_resolved,
@@ -6,7 +7,9 @@ WITH ids AS (
            min(incident_date) AS first_date
     FROM incident_reports GROUP BY incident_id
 ), first_rows AS (
-    SELECT i.incident_id, any_value(i.severity) AS severity, any_value(i.region) AS region
+    SELECT i.incident_id,
+           first(i.severity ORDER BY i.severity NULLS FIRST, i.region NULLS FIRST) AS severity,
+           first(i.region ORDER BY i.severity NULLS FIRST, i.region NULLS FIRST) AS region
     FROM incident_reports i JOIN ids ON i.incident_id = ids.incident_id AND i.incident_date = ids.first_date
     GROUP BY i.incident_id
 )
