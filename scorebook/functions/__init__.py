@@ -1,14 +1,20 @@
-"""Column-level helpers: each returns a ``Column`` and stays inside codegen."""
+"""Column-level helpers. Each ``*_sql`` helper returns Spark SQL expression text,
+so a whole expression is handed to the JVM in one call and stays inside
+whole-stage code generation; the unsuffixed forms wrap it as a ``Column``."""
 
-from scorebook.functions.football import match_outcome, points_for
-from scorebook.functions.network import is_ipv4
+from scorebook.functions.football import match_outcome_sql, points_sql
+from scorebook.functions.network import is_ipv4_sql
 from scorebook.functions.numeric import (
-    band, clamp, exact_mean, exact_mean_decimal, percentage, percentage_or_zero, ratio,
-    round_half_up, sum_null_as_zero, to_decimal,
+    band, band_sql, clamp, clamp_sql, exact_mean, exact_mean_decimal, exact_mean_decimal_sql,
+    exact_mean_sql, percentage, percentage_or_zero, percentage_or_zero_sql, percentage_sql, ratio,
+    ratio_decimal_sql, ratio_sql, round_half_up, round_sql, sum_null_as_zero, sum_null_as_zero_sql,
+    to_decimal,
 )
 
 __all__ = [
-    "band", "clamp", "exact_mean", "exact_mean_decimal", "is_ipv4", "match_outcome",
-    "percentage", "percentage_or_zero", "points_for", "ratio", "round_half_up",
-    "sum_null_as_zero", "to_decimal",
+    "band", "band_sql", "clamp", "clamp_sql", "exact_mean", "exact_mean_decimal",
+    "exact_mean_decimal_sql", "exact_mean_sql", "is_ipv4_sql", "match_outcome_sql", "percentage",
+    "percentage_or_zero", "percentage_or_zero_sql", "percentage_sql", "points_sql", "ratio",
+    "ratio_decimal_sql", "ratio_sql", "round_half_up", "round_sql", "sum_null_as_zero",
+    "sum_null_as_zero_sql", "to_decimal",
 ]

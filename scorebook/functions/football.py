@@ -1,25 +1,19 @@
-"""Match arithmetic shared by the football reports."""
+"""Match arithmetic shared by the football reports (Spark SQL expression text)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def match_outcome(home: Column, away: Column, if_home, if_away, otherwise="Draw") -> Column:
+def match_outcome_sql(home: str, away: str, if_home: str, if_away: str,
+                      otherwise: str = "'Draw'") -> str:
     """``if_home`` when home outscored away, ``if_away`` when away did, else ``otherwise``.
 
-    A NULL score compares as unknown, so it falls through to ``otherwise``.
+    Arguments are SQL expressions (quote literals). A NULL score compares as
+    unknown, so it falls through to ``otherwise``.
     """
-    return (F.when(home > away, _as_col(if_home))
-            .when(away > home, _as_col(if_away))
-            .otherwise(_as_col(otherwise)))
-
-
-def _as_col(value) -> Column:
-    return value if isinstance(value, Column) else F.lit(value)
+    return (f"CASE WHEN {home} > {away} THEN {if_home} WHEN {away} > {home} THEN {if_away} "
+            f"ELSE {otherwise} END")
 
 
-def points_for(own: Column, other: Column) -> Column:
+def points_sql(own: str, other: str) -> str:
     """League points from one side's view: 3 win, 1 draw, 0 loss; NULL if a score is NULL."""
-    return F.when(own > other, 3).when(own == other, 1).when(own < other, 0)
+    return f"CASE WHEN {own} > {other} THEN 3 WHEN {own} = {other} THEN 1 WHEN {own} < {other} THEN 0 END"

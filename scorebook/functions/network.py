@@ -1,20 +1,15 @@
-"""Address validation."""
+"""Address validation (Spark SQL expression text)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Four dot-separated groups of 1 to 3 ASCII digits, anchored at both ends of the text.
-_DOTTED_QUAD = r"\A[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
+DOTTED_QUAD = r"\\A[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\z"
 
 
-def is_ipv4(value: Column) -> Column:
-    """True when ``value`` is a dotted-quad IPv4 address with every part 0-255.
+def is_ipv4_sql(expr: str) -> str:
+    """True when ``expr`` is a dotted-quad IPv4 address with every part 0-255; NULL gives NULL.
 
-    No spaces or other characters are allowed; NULL gives NULL.
+    No spaces or other characters are allowed.
     """
-    parts = F.split(value, r"\.")
-    in_range = F.forall(parts, lambda p: p.try_cast("int") <= 255)
-    return F.when(value.isNull(), F.lit(None)).otherwise(
-        value.rlike(_DOTTED_QUAD) & in_range)
+    return (f"CASE WHEN {expr} IS NULL THEN NULL ELSE ({expr} RLIKE '{DOTTED_QUAD}' "
+            f"AND forall(split({expr}, '[.]'), p -> try_cast(p AS INT) <= 255)) END")

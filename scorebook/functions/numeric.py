@@ -4,84 +4,121 @@ Report means and ratios are rounded half away from zero on the exact decimal
 value. Doubles cannot do that reliably (``23/40`` is stored just below 0.575),
 so measures are summed as decimals, divided with enough scale that no tie is
 blurred, rounded as decimals and only then turned into doubles.
+
+Each helper returns Spark SQL expression text (``*_sql``) or the matching
+``Column``; a whole expression crosses from Python to the JVM as one string.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Scale kept for fractional inputs (values carry at most four decimals).
-_VALUE_TYPE = "decimal(14,4)"
+VALUE_TYPE = "DECIMAL(14,4)"
 # Integer numerators and denominators.
-_COUNT_TYPE = "decimal(20,0)"
-
-
-def to_decimal(col: Column | str) -> Column:
-    """A fractional measure as an exact decimal."""
-    return F.col(col).cast(_VALUE_TYPE) if isinstance(col, str) else col.cast(_VALUE_TYPE)
+COUNT_TYPE = "DECIMAL(20,0)"
 
 
-def _c(col: Column | str) -> Column:
-    return F.col(col) if isinstance(col, str) else col
+def round_sql(expr: str, places: int) -> str:
+    """Round a decimal expression half away from zero, as a double."""
+    return f"CAST(round({expr}, {places}) AS DOUBLE)"
 
 
-def round_half_up(value: Column, places: int) -> Column:
-    """Round a decimal half away from zero and return a double."""
-    return F.round(value, places).cast("double")
+def exact_mean_decimal_sql(expr: str) -> str:
+    """Aggregate: exact mean of the non-NULL values as a decimal (NULL if none)."""
+    return (f"try_divide(sum(CAST({expr} AS {VALUE_TYPE})), "
+            f"CAST(count({expr}) AS {COUNT_TYPE}))")
 
 
-def exact_mean_decimal(col: Column | str) -> Column:
-    """Aggregate: the exact mean of the non-NULL values, as a decimal (NULL if none)."""
-    value = to_decimal(_c(col))
-    return F.try_divide(F.sum(value), F.count(value).cast(_COUNT_TYPE))
+def exact_mean_sql(expr: str, places: int) -> str:
+    """Aggregate: mean of the non-NULL values rounded to ``places``."""
+    return round_sql(exact_mean_decimal_sql(expr), places)
 
 
-def exact_mean(col: Column | str, places: int) -> Column:
-    """Aggregate: the mean of the non-NULL values rounded to ``places``."""
-    return round_half_up(exact_mean_decimal(col), places)
+def ratio_decimal_sql(numerator: str, denominator: str) -> str:
+    """``numerator / denominator`` as an exact decimal; NULL on a zero or NULL denominator."""
+    return (f"try_divide(CAST({numerator} AS DECIMAL(24,4)), "
+            f"nullif(CAST({denominator} AS {COUNT_TYPE}), 0))")
 
 
-def ratio(numerator: Column, denominator: Column, places: int) -> Column:
+def ratio_sql(numerator: str, denominator: str, places: int) -> str:
     """``numerator / denominator`` rounded; NULL when the denominator is 0 or NULL."""
-    num = numerator.cast("decimal(24,4)")
-    den = denominator.cast(_COUNT_TYPE)
-    return round_half_up(F.try_divide(num, F.nullif(den, F.lit(0))), places)
+    return round_sql(ratio_decimal_sql(numerator, denominator), places)
 
 
-def percentage(numerator: Column, denominator: Column, places: int = 2) -> Column:
+def percentage_sql(numerator: str, denominator: str, places: int = 2) -> str:
     """``100 * numerator / denominator`` rounded; NULL on a zero or NULL denominator."""
-    num = (numerator.cast("decimal(24,4)") * F.lit(100))
-    den = denominator.cast(_COUNT_TYPE)
-    return round_half_up(F.try_divide(num, F.nullif(den, F.lit(0))), places)
+    return round_sql(ratio_decimal_sql(f"CAST({numerator} AS DECIMAL(24,4)) * 100", denominator),
+                     places)
+
+
+def percentage_or_zero_sql(numerator: str, denominator: str, places: int = 2) -> str:
+    """As :func:`percentage_sql`, but 0.0 when the denominator is zero, negative or NULL."""
+    return (f"CASE WHEN {denominator} > 0 THEN {percentage_sql(numerator, denominator, places)} "
+            f"ELSE 0.0D END")
+
 
+def clamp_sql(expr: str, low, high) -> str:
+    """Bound ``expr`` to ``[low, high]``; NULL stays NULL."""
+    return (f"CASE WHEN ({expr}) IS NULL THEN NULL "
+            f"ELSE least(greatest({expr}, {low}BD), {high}BD) END")
 
-def percentage_or_zero(numerator: Column, denominator: Column, places: int = 2) -> Column:
-    """As :func:`percentage`, but 0.0 when the denominator is zero, negative or NULL."""
-    return F.when(denominator > 0, percentage(numerator, denominator, places)).otherwise(
-        F.lit(0.0))
 
+def band_sql(expr: str, thresholds: list[tuple[float, str]], default: str) -> str:
+    """Label of the first lower bound ``expr`` reaches; ``default`` otherwise or on NULL."""
+    cases = " ".join(f"WHEN {expr} >= {bound} THEN '{label}'" for bound, label in thresholds)
+    return f"CASE {cases} ELSE '{default}' END"
 
-def sum_null_as_zero(*cols: Column) -> Column:
+
+def sum_null_as_zero_sql(*exprs: str) -> str:
     """Add values, treating NULL as 0."""
-    total = F.lit(0).cast("bigint")
-    for c in cols:
-        total = total + F.coalesce(c, F.lit(0))
-    return total
+    return " + ".join(f"coalesce({e}, 0)" for e in exprs) or "0"
+
+
+def _text(value) -> str:
+    if isinstance(value, str):
+        return value
+    raise TypeError("pass column names or SQL expression text")
+
+
+# Column forms of the helpers above, for DataFrame code.
+
+def exact_mean(expr: str, places: int) -> Column:
+    return F.expr(exact_mean_sql(_text(expr), places))
+
+
+def exact_mean_decimal(expr: str) -> Column:
+    return F.expr(exact_mean_decimal_sql(_text(expr)))
+
+
+def ratio(numerator: str, denominator: str, places: int) -> Column:
+    return F.expr(ratio_sql(_text(numerator), _text(denominator), places))
+
+
+def percentage(numerator: str, denominator: str, places: int = 2) -> Column:
+    return F.expr(percentage_sql(_text(numerator), _text(denominator), places))
+
+
+def percentage_or_zero(numerator: str, denominator: str, places: int = 2) -> Column:
+    return F.expr(percentage_or_zero_sql(_text(numerator), _text(denominator), places))
+
+
+def round_half_up(expr: str, places: int) -> Column:
+    return F.expr(round_sql(_text(expr), places))
+
+
+def clamp(expr: str, low, high) -> Column:
+    return F.expr(clamp_sql(_text(expr), low, high))
+
+
+def band(expr: str, thresholds: list[tuple[float, str]], default: str) -> Column:
+    return F.expr(band_sql(_text(expr), thresholds, default))
 
 
-def clamp(value: Column, low, high) -> Column:
-    """Bound ``value`` to ``[low, high]``; a NULL value stays NULL."""
-    lo, hi = F.lit(Decimal(str(low))), F.lit(Decimal(str(high)))
-    return F.when(value.isNull(), F.lit(None)).otherwise(F.least(F.greatest(value, lo), hi))
+def sum_null_as_zero(*exprs: str) -> Column:
+    return F.expr(sum_null_as_zero_sql(*map(_text, exprs)))
 
 
-def band(value: Column, thresholds: list[tuple[float, str]], default: str) -> Column:
-    """Label of the first lower bound ``value`` reaches; ``default`` otherwise or on NULL."""
-    expr = None
-    for bound, label in thresholds:
-        cond = value >= F.lit(bound)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(default))
+def to_decimal(expr: str) -> Column:
+    return F.expr(f"CAST({_text(expr)} AS {VALUE_TYPE})")

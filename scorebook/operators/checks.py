@@ -32,37 +32,49 @@ def rules_from_rows(rows) -> list[Rule]:
                  r["parent_relation"], r["parent_column"]) for r in rows]
 
 
-def _rule_tag(rule: Rule):
-    return [F.lit(rule.rule_id).cast("bigint").alias("rule_id"),
-            F.lit(rule.relation).alias("relation"),
-            F.lit(rule.column_name).alias("column_name")]
+def _tag_sql(rule: Rule) -> list[str]:
+    return [f"CAST({rule.rule_id} AS BIGINT) AS rule_id", f"'{rule.relation}' AS relation",
+            f"'{rule.column_name}' AS column_name"]
 
 
-def _explode_broken(df: DataFrame, rules: list[Rule], broken, payload) -> DataFrame:
+def _quoted(values) -> str:
+    return ", ".join("'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'" for v in values)
+
+
+def _broken_sql(rule: Rule) -> str:
+    """SQL condition true when a row breaks a row-level rule."""
+    c = f"`{rule.column_name}`"
+    if rule.check_name == "not_null":
+        return f"{c} IS NULL"
+    if rule.check_name == "accepted_values":
+        listed = _quoted(rule.accepted_values or ())
+        return f"{c} IS NOT NULL AND NOT ({c} IN ({listed}))" if listed else f"{c} IS NOT NULL"
+    raise ValueError(rule.check_name)
+
+
+def _explode_broken(df: DataFrame, rules: list[Rule], payload) -> DataFrame:
     """Rows (rule_id, payload) for every rule a row breaks, in one pass over ``df``."""
-    tagged = F.array(*[F.when(broken(r), F.struct(F.lit(r.rule_id).cast("bigint").alias("rule_id"),
-                                                  payload(r).alias("payload")))
-                       for r in rules])
-    return (df.select(F.explode(F.filter(tagged, lambda x: x.isNotNull())).alias("hit"))
-            .select("hit.rule_id", "hit.payload"))
+    hits = ", ".join(f"CASE WHEN {_broken_sql(r)} THEN named_struct('rule_id', CAST({r.rule_id} AS BIGINT), "
+                     f"'payload', CAST({payload(r)} AS STRING)) END" for r in rules)
+    return df.selectExpr(f"explode(filter(array({hits}), x -> x IS NOT NULL)) AS hit").selectExpr(
+        "hit.rule_id", "hit.payload")
 
 
 def _attach_rules(counts: DataFrame, rules: list[Rule]) -> DataFrame:
     """Add relation and column name to per-rule rows (rule metadata is a literal map)."""
-    relation = F.create_map(*[x for r in rules for x in (F.lit(r.rule_id), F.lit(r.relation))])
-    column = F.create_map(*[x for r in rules for x in (F.lit(r.rule_id), F.lit(r.column_name))])
-    return counts.withColumns({"relation": relation[F.col("rule_id")],
-                               "column_name": column[F.col("rule_id")]})
+    relation = ", ".join(f"{r.rule_id}, '{r.relation}'" for r in rules)
+    column = ", ".join(f"{r.rule_id}, '{r.column_name}'" for r in rules)
+    return counts.selectExpr("*", f"map({relation})[rule_id] AS relation",
+                             f"map({column})[rule_id] AS column_name")
 
 
 def not_null_violations(df: DataFrame, rules: list[Rule], record_column: str) -> DataFrame:
     """(rule_id, relation, column_name, record_id, violations) for NULLs in rule columns."""
     if not rules:
         return None
-    hits = _explode_broken(df, rules, lambda r: F.col(r.column_name).isNull(),
-                           lambda r: F.col(record_column).cast("string"))
+    hits = _explode_broken(df, rules, lambda r: f"`{record_column}`")
     counts = hits.groupBy("rule_id", F.col("payload").alias("record_id")).agg(
-        F.count(F.lit(1)).alias("violations"))
+        F.expr("count(1) AS violations"))
     return _attach_rules(counts, rules).select(
         "rule_id", "relation", "column_name", "record_id", "violations")
 
@@ -71,24 +83,21 @@ def accepted_value_violations(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """(rule_id, relation, column_name, value, occurrences) for values outside their lists."""
     if not rules:
         return None
-    def broken(r: Rule):
-        c = F.col(r.column_name)
-        return c.isNotNull() & ~c.isin(list(r.accepted_values or ()))
-    hits = _explode_broken(df, rules, broken, lambda r: F.col(r.column_name).cast("string"))
+    hits = _explode_broken(df, rules, lambda r: f"`{r.column_name}`")
     counts = hits.groupBy("rule_id", F.col("payload").alias("value")).agg(
-        F.count(F.lit(1)).alias("occurrences"))
+        F.expr("count(1) AS occurrences"))
     return _attach_rules(counts, rules).select(
         "rule_id", "relation", "column_name", "value", "occurrences")
 
 
 def unique_violations(df: DataFrame, rule: Rule) -> DataFrame:
     """(rule_id, relation, column_name, value, occurrences) for values held by several rows."""
-    c = F.col(rule.column_name)
-    return (df.where(c.isNotNull())
-            .groupBy(c.cast("string").alias("value"))
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(F.col("occurrences") > 1)
-            .select(*_rule_tag(rule), "value", "occurrences"))
+    c = f"`{rule.column_name}`"
+    return (df.where(f"{c} IS NOT NULL")
+            .groupBy(F.expr(f"CAST({c} AS STRING) AS value"))
+            .agg(F.expr("count(1) AS occurrences"))
+            .where("occurrences > 1")
+            .selectExpr(*_tag_sql(rule), "value", "occurrences"))
 
 
 def relationship_violations(child: DataFrame, parent: DataFrame, rule: Rule) -> DataFrame:
@@ -97,20 +106,30 @@ def relationship_violations(child: DataFrame, parent: DataFrame, rule: Rule) ->
     Child keys are counted first, so the anti join moves one row per distinct
     key instead of one per child row.
     """
-    c = F.col(rule.column_name)
-    child_keys = (child.where(c.isNotNull())
-                  .groupBy(c.alias("value"))
-                  .agg(F.count(F.lit(1)).alias("occurrences")))
-    parent_keys = parent.select(F.col(rule.parent_column).alias("value")).where(
-        F.col("value").isNotNull()).distinct()
+    child_keys = (child.where(f"`{rule.column_name}` IS NOT NULL")
+                  .groupBy(F.expr(f"`{rule.column_name}` AS value"))
+                  .agg(F.expr("count(1) AS occurrences")))
+    parent_keys = parent.selectExpr(f"`{rule.parent_column}` AS value").where(
+        "value IS NOT NULL").distinct()
     return (child_keys.join(parent_keys, "value", "left_anti")
-            .select(*_rule_tag(rule), F.col("value").cast("string").alias("value"), "occurrences"))
+            .selectExpr(*_tag_sql(rule), "CAST(value AS STRING) AS value", "occurrences"))
 
 
-def not_null_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """(rule_id, failures) with the NULL count of each rule column, from one global aggregate."""
-    sums = [F.count_if(F.col(r.column_name).isNull()).alias(f"r{r.rule_id}") for r in rules]
-    stacked = F.inline(F.array(*[
-        F.struct(F.lit(r.rule_id).cast("bigint").alias("rule_id"),
-                 F.col(f"r{r.rule_id}").alias("failures")) for r in rules]))
-    return df.agg(*sums).select(stacked)
+def row_rule_failures(df: DataFrame, rules: list[Rule]) -> DataFrame | None:
+    """(rule_id, failures) of a relation's not-null and accepted-value rules in one aggregate.
+
+    not_null counts rows holding NULL; accepted_values counts distinct non-NULL
+    values outside the list. One scan of ``df`` serves every such rule.
+    """
+    measures: dict[int, str] = {}
+    for r in rules:
+        if r.check_name == "not_null":
+            measures[r.rule_id] = f"count_if({_broken_sql(r)})"
+        elif r.check_name == "accepted_values":
+            measures[r.rule_id] = f"count(DISTINCT CASE WHEN {_broken_sql(r)} THEN `{r.column_name}` END)"
+    if not measures:
+        return None
+    stacked = "inline(array(" + ", ".join(
+        f"named_struct('rule_id', CAST({i} AS BIGINT), 'failures', CAST(r{i} AS BIGINT))"
+        for i in measures) + "))"
+    return df.agg(*[F.expr(f"{m} AS r{i}") for i, m in measures.items()]).selectExpr(stacked)

@@ -7,14 +7,12 @@ matches first to report one season.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions import (
-    band, clamp, exact_mean, exact_mean_decimal, percentage, percentage_or_zero, ratio,
-    round_half_up,
+    band_sql, clamp_sql, exact_mean_decimal_sql, exact_mean_sql, percentage_or_zero_sql,
+    percentage_sql, ratio_sql, round_sql,
 )
 from scorebook.plans.common import descending, write_report
 from scorebook.plans.staging import staged
@@ -30,16 +28,15 @@ FORM_ORDER = ("week", "performance_score")
 FORM_BANDS = [(8, "Excellent"), (7, "Very Good"), (6, "Good"), (5, "Average")]
 FORM_DEFAULT = "Below Average"
 
+# One record per match side: (side, team, own score, opposing score).
+SIDES_SQL = ("inline(array("
+             "named_struct('side', 'home', 'team', home_team, 'own', home_score, 'other', away_score), "
+             "named_struct('side', 'away', 'team', away_team, 'own', away_score, 'other', home_score)))")
+
 
 def side_records(matches: DataFrame, *extra: str) -> DataFrame:
     """One record per match side: (side, team, own, other) plus ``extra`` match columns."""
-    sides = F.array(
-        F.struct(F.lit("home").alias("side"), F.col("home_team").alias("team"),
-                 F.col("home_score").alias("own"), F.col("away_score").alias("other")),
-        F.struct(F.lit("away").alias("side"), F.col("away_team").alias("team"),
-                 F.col("away_score").alias("own"), F.col("home_score").alias("other")),
-    )
-    return matches.select(*extra, F.inline(sides))
+    return matches.selectExpr(*extra, SIDES_SQL)
 
 
 def weekly_team_performance(matches: DataFrame) -> DataFrame:
@@ -50,25 +47,23 @@ def weekly_team_performance(matches: DataFrame) -> DataFrame:
     That is one aggregation keyed by (week, team, side-if-any-key-is-NULL),
     with no join between separately aggregated sides.
     """
-    records = side_records(matches, "week")
-    own, other = F.col("own"), F.col("other")
-    apart = F.when(F.col("week").isNull() | F.col("team").isNull(), F.col("side"))
-    grouped = (records
-               .groupBy("week", "team", apart.alias("null_key_side"))
-               .agg(F.count(F.lit(1)).alias("total_matches"),
-                    F.count_if(own > other).alias("wins"),
-                    F.count_if(own == other).alias("draws"),
-                    F.count_if(own < other).alias("losses"),
-                    F.coalesce(F.sum(own), F.lit(0)).cast("bigint").alias("goals_scored"),
-                    F.coalesce(F.sum(other), F.lit(0)).cast("bigint").alias("goals_conceded")))
-    points = F.col("wins") * 3 + F.col("draws")
-    return grouped.select(
+    grouped = (side_records(matches, "week")
+               .groupBy("week", "team", F.expr(
+                   "CASE WHEN week IS NULL OR team IS NULL THEN side END AS null_key_side"))
+               .agg(*map(F.expr, [
+                   "count(1) AS total_matches",
+                   "count_if(own > other) AS wins",
+                   "count_if(own = other) AS draws",
+                   "count_if(own < other) AS losses",
+                   "CAST(coalesce(sum(own), 0) AS BIGINT) AS goals_scored",
+                   "CAST(coalesce(sum(other), 0) AS BIGINT) AS goals_conceded"])))
+    return grouped.selectExpr(
         "week", "team", "total_matches", "wins", "draws", "losses",
-        percentage(F.col("wins"), F.col("total_matches"), 2).alias("win_percentage"),
+        percentage_sql("wins", "total_matches", 2) + " AS win_percentage",
         "goals_scored", "goals_conceded",
-        (F.col("goals_scored") - F.col("goals_conceded")).alias("goal_difference"),
-        points.alias("points"),
-        ratio(points, F.col("total_matches"), 2).alias("points_per_game"),
+        "goals_scored - goals_conceded AS goal_difference",
+        "3 * wins + draws AS points",
+        ratio_sql("3 * wins + draws", "total_matches", 2) + " AS points_per_game",
     )
 
 
@@ -80,71 +75,66 @@ def player_weeks(stats: DataFrame, matches: DataFrame) -> DataFrame:
     the weekly scorers and the weekly form report.
     """
     lines = stats.join(matches.select("match_id", "week"), "match_id", "inner")
-    row_accuracy = percentage_or_zero(F.col("shots_on_target"), F.col("shots"), 2)
-    sums = {c: F.sum(c).alias(c) for c in (
+    row_accuracy = percentage_or_zero_sql("shots_on_target", "shots", 2)
+    sums = [f"sum({c}) AS {c}" for c in (
         "minutes_played", "goals", "assists", "shots", "shots_on_target",
-        "passes_completed", "tackles", "yellow_cards", "red_cards")}
+        "passes_completed", "tackles", "yellow_cards", "red_cards")]
     return (lines
             .groupBy(*PLAYER_KEYS)
-            .agg(F.count_distinct("match_id").alias("appearances"),
-                 *sums.values(),
-                 F.sum(F.col("goals") + F.col("assists")).alias("involvements"),
-                 exact_mean(row_accuracy, 2).alias("avg_shot_accuracy"),
-                 exact_mean_decimal("pass_accuracy").cast("decimal(30,12)").alias("pass_mean")))
+            .agg(*map(F.expr, [
+                "count(DISTINCT match_id) AS appearances",
+                *sums,
+                "sum(goals + assists) AS involvements",
+                exact_mean_sql(row_accuracy, 2) + " AS avg_shot_accuracy",
+                f"CAST({exact_mean_decimal_sql('pass_accuracy')} AS DECIMAL(30,12)) AS pass_mean"])))
 
 
 def weekly_top_scorers(weeks: DataFrame) -> DataFrame:
     """Weekly totals and per-game rates of every player whose weekly goals are above 0."""
-    games = F.col("appearances")
     return (weeks
-            .where(F.col("goals") > 0)
-            .select(*PLAYER_KEYS,
-                    games.alias("matches_played"),
-                    F.col("minutes_played").alias("total_minutes"),
-                    "goals", "assists",
-                    F.col("involvements").alias("goal_involvements"),
-                    ratio(F.col("goals"), games, 2).alias("goals_per_game"),
-                    ratio(F.col("involvements"), games, 2).alias("involvements_per_game"),
-                    "shots", "shots_on_target", "avg_shot_accuracy",
-                    round_half_up(F.col("pass_mean"), 2).alias("avg_pass_accuracy")))
-
+            .where("goals > 0")
+            .selectExpr(*PLAYER_KEYS,
+                        "appearances AS matches_played",
+                        "minutes_played AS total_minutes",
+                        "goals", "assists",
+                        "involvements AS goal_involvements",
+                        ratio_sql("goals", "appearances", 2) + " AS goals_per_game",
+                        ratio_sql("involvements", "appearances", 2) + " AS involvements_per_game",
+                        "shots", "shots_on_target", "avg_shot_accuracy",
+                        round_sql("pass_mean", 2) + " AS avg_pass_accuracy"))
 
-def _dec(c: str) -> Column:
-    return F.col(c).cast("decimal(20,0)")
 
+def _dec(c: str) -> str:
+    return f"CAST({c} AS DECIMAL(20,0))"
 
-def performance_score(pass_mean: Column) -> Column:
-    """Weighted weekly score; NULL when any term is NULL."""
-    return (_dec("goals") * 10 + _dec("assists") * 7 + _dec("shots_on_target") * 2
-            + _dec("tackles") * F.lit(Decimal("1.5")) + pass_mean * F.lit(Decimal("0.5"))
-            - _dec("yellow_cards") * 5 - _dec("red_cards") * 20)
 
+# Weighted weekly score; NULL when any term is NULL.
+PERFORMANCE_SCORE_SQL = (
+    f"{_dec('goals')} * 10 + {_dec('assists')} * 7 + {_dec('shots_on_target')} * 2"
+    f" + {_dec('tackles')} * 1.5BD + pass_mean * 0.5BD"
+    f" - {_dec('yellow_cards')} * 5 - {_dec('red_cards')} * 20")
 
-def form_rating() -> Column:
-    """0-10 rating from goals, assists, shots on target and yellow cards."""
-    raw = (F.lit(5) + _dec("goals") * F.lit(Decimal("1.5")) + _dec("assists")
-           + _dec("shots_on_target") * F.lit(Decimal("0.2"))
-           - _dec("yellow_cards") * F.lit(Decimal("0.5")))
-    return clamp(raw, 0, 10)
+# 0-10 rating from goals, assists, shots on target and yellow cards (red cards do not count).
+FORM_RATING_SQL = clamp_sql(
+    f"5 + {_dec('goals')} * 1.5BD + {_dec('assists')} + {_dec('shots_on_target')} * 0.2BD"
+    f" - {_dec('yellow_cards')} * 0.5BD", 0, 10)
 
 
 def weekly_player_form(weeks: DataFrame) -> DataFrame:
     """Weekly form per player: sums, per-game rates, score, rating and band."""
-    games = F.col("appearances")
-    rating = round_half_up(form_rating(), 1)
     return (weeks
-            .select(*PLAYER_KEYS, "appearances",
-                    F.col("minutes_played").alias("minutes"),
-                    "goals", "assists",
-                    ratio(F.col("goals") + F.col("assists"), games, 2).alias("contribution_per_game"),
-                    "shots", "shots_on_target",
-                    percentage(F.col("shots_on_target"), F.col("shots"), 1).alias("shot_accuracy_pct"),
-                    ratio(F.col("passes_completed"), games, 1).alias("passes_per_game"),
-                    round_half_up(F.col("pass_mean"), 1).alias("pass_accuracy"),
-                    "tackles", "yellow_cards", "red_cards",
-                    round_half_up(performance_score(F.col("pass_mean")), 2).alias("performance_score"),
-                    rating.alias("form_rating"))
-            .withColumn("form_category", band(F.col("form_rating"), FORM_BANDS, FORM_DEFAULT)))
+            .selectExpr(*PLAYER_KEYS, "appearances",
+                        "minutes_played AS minutes",
+                        "goals", "assists",
+                        ratio_sql("goals + assists", "appearances", 2) + " AS contribution_per_game",
+                        "shots", "shots_on_target",
+                        percentage_sql("shots_on_target", "shots", 1) + " AS shot_accuracy_pct",
+                        ratio_sql("passes_completed", "appearances", 1) + " AS passes_per_game",
+                        round_sql("pass_mean", 1) + " AS pass_accuracy",
+                        "tackles", "yellow_cards", "red_cards",
+                        round_sql(PERFORMANCE_SCORE_SQL, 2) + " AS performance_score",
+                        round_sql(FORM_RATING_SQL, 1) + " AS form_rating")
+            .selectExpr("*", band_sql("form_rating", FORM_BANDS, FORM_DEFAULT) + " AS form_category"))
 
 
 def _player_weeks(spark: SparkSession, root: str) -> DataFrame:

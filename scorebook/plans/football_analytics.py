@@ -7,11 +7,12 @@ volume. Player-level work is aggregated first and windowed afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions import exact_mean, exact_mean_decimal, percentage, points_for, ratio
-from scorebook.functions.numeric import round_half_up
+from scorebook.functions import (
+    exact_mean_decimal_sql, exact_mean_sql, percentage_sql, points_sql, ratio_sql, round_sql,
+)
 from scorebook.plans.football import player_weeks, side_records, weekly_player_form, weekly_top_scorers
 from scorebook.sources.tables import MATCHES, PLAYER_STATS, read_table
 
@@ -21,21 +22,24 @@ ROLLING_MATCHES = 5
 MIN_CONSISTENCY_WEEKS = 3
 
 
+def _agg(df, *keys, exprs: list[str]):
+    return df.groupBy(*keys).agg(*map(F.expr, exprs))
+
+
 def weekly_scorer_rank(scorers: DataFrame, k: int = TOP_SCORERS_PER_WEEK) -> DataFrame:
     """Scorers whose weekly rank by goals (1 + players with strictly more) is at most ``k``.
 
     Ranks come from a small table of (week, goals) counts, so no window has to
     sort a whole week's scorers; the rank is joined back by (week, goals).
     """
-    counts = scorers.groupBy("week", "goals").agg(F.count(F.lit(1)).alias("n"))
-    ahead = Window.partitionBy("week").orderBy(F.desc("goals")).rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranks = counts.select(F.col("week").alias("rank_week"), F.col("goals").alias("rank_goals"),
-                          (F.coalesce(F.sum("n").over(ahead), F.lit(0)) + 1).cast("int")
-                          .alias("scorer_rank"))
-    on = F.col("week").eqNullSafe(F.col("rank_week")) & (F.col("goals") == F.col("rank_goals"))
+    counts = _agg(scorers, "week", "goals", exprs=["count(1) AS n"])
+    ranks = counts.selectExpr(
+        "week AS rank_week", "goals AS rank_goals",
+        "CAST(coalesce(sum(n) OVER (PARTITION BY week ORDER BY goals DESC "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + 1 AS INT) AS scorer_rank")
+    on = F.expr("week <=> rank_week AND goals = rank_goals")
     return (scorers.join(ranks, on, "inner")
-            .where(F.col("scorer_rank") <= k)
+            .where(f"scorer_rank <= {k}")
             .select("week", "player_name", "team", "position", "goals", "assists",
                     "matches_played", "scorer_rank"))
 
@@ -43,157 +47,133 @@ def weekly_scorer_rank(scorers: DataFrame, k: int = TOP_SCORERS_PER_WEEK) -> Dat
 def score_reconciliation(matches: DataFrame, stats: DataFrame) -> DataFrame:
     """Match sides whose score differs from the goals on their players' lines."""
     sides = (side_records(matches, "match_id")
-             .where(F.col("own").isNotNull())
-             .select("match_id", "side", "team", F.col("own").alias("team_score"))
+             .where("own IS NOT NULL")
+             .selectExpr("match_id", "side", "team", "own AS team_score")
              .distinct())
-    lines = (stats.groupBy("match_id", "team")
-             .agg(F.coalesce(F.sum("goals"), F.lit(0)).cast("bigint").alias("player_goals"),
-                  F.count(F.lit(1)).alias("player_rows")))
+    lines = _agg(stats, "match_id", "team", exprs=[
+        "CAST(coalesce(sum(goals), 0) AS BIGINT) AS player_goals", "count(1) AS player_rows"])
     return (sides.join(lines, ["match_id", "team"], "inner")
-            .where(F.col("player_goals") != F.col("team_score"))
+            .where("player_goals != team_score")
             .select("match_id", "side", "team", "team_score", "player_goals", "player_rows"))
 
 
 def duplicate_player_lines(stats: DataFrame) -> DataFrame:
     """Players recorded more than once in one match, and whether the copies agree."""
     keys = ["match_id", *PLAYER]
-    others = [c for c in stats.columns if c not in keys and c != "player_stat_id"]
-    values = F.struct(*others)
-    return (stats.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count_distinct("player_stat_id").alias("distinct_ids"),
-                 F.min(values).alias("lo"), F.max(values).alias("hi"))
-            .where(F.col("lines") > 1)
-            .select(*keys, "lines", "distinct_ids",
-                    F.col("lo").eqNullSafe(F.col("hi")).alias("identical")))
+    others = ", ".join(c for c in stats.columns if c not in keys and c != "player_stat_id")
+    return (_agg(stats, *keys, exprs=[
+                "count(1) AS lines", "count(DISTINCT player_stat_id) AS distinct_ids",
+                f"min(struct({others})) AS lo", f"max(struct({others})) AS hi"])
+            .where("lines > 1")
+            .selectExpr(*keys, "lines", "distinct_ids", "lo <=> hi AS identical"))
 
 
 def form_category_changes(form: DataFrame) -> DataFrame:
     """Moves between form bands from one listed week of a player to the next."""
-    by_player = Window.partitionBy(*PLAYER).orderBy("week")
-    return (form.where(F.col("week").isNotNull())
-            .select(*PLAYER, "week", "form_category",
-                    F.lag("week").over(by_player).alias("previous_week"),
-                    F.lag("form_category").over(by_player).alias("previous_category"))
-            .where(F.col("previous_week").isNotNull()
-                   & ~F.col("form_category").eqNullSafe(F.col("previous_category")))
+    window = "OVER (PARTITION BY player_name, team, position ORDER BY week)"
+    return (form.where("week IS NOT NULL")
+            .selectExpr(*PLAYER, "week", "form_category",
+                        f"lag(week) {window} AS previous_week",
+                        f"lag(form_category) {window} AS previous_category")
+            .where("previous_week IS NOT NULL AND NOT (form_category <=> previous_category)")
             .select(*PLAYER, "week", "previous_week", "previous_category", "form_category"))
 
 
 def player_consistency(form: DataFrame, min_weeks: int = MIN_CONSISTENCY_WEEKS) -> DataFrame:
     """Weeks, mean weekly performance score and its sample deviation per player."""
-    score = F.col("performance_score").cast("decimal(14,4)")
-    per = (form.where(F.col("performance_score").isNotNull())
-           .groupBy(*PLAYER)
-           .agg(F.count(F.lit(1)).alias("weeks"),
-                exact_mean_decimal("performance_score").alias("mean"),
-                F.sum(score).alias("s"), F.sum(score * score).alias("ss"))
-           .where(F.col("weeks") >= min_weeks))
-    n = F.col("weeks").cast("decimal(20,0)")
-    variance = F.try_divide(F.col("ss") - F.col("s") * F.col("s") / n, n - 1)
-    return per.select(*PLAYER, "weeks",
-                      round_half_up(F.col("mean"), 2).alias("mean_score"),
-                      F.round(F.sqrt(variance.cast("double")), 2).alias("score_stddev"))
+    score = "CAST(performance_score AS DECIMAL(14,4))"
+    per = (_agg(form.where("performance_score IS NOT NULL"), *PLAYER, exprs=[
+               "count(1) AS weeks",
+               exact_mean_decimal_sql("performance_score") + " AS mean",
+               f"sum({score}) AS s", f"sum({score} * {score}) AS ss"])
+           .where(f"weeks >= {min_weeks}"))
+    variance = ("try_divide(ss - s * s / CAST(weeks AS DECIMAL(20,0)), "
+                "CAST(weeks AS DECIMAL(20,0)) - 1)")
+    return per.selectExpr(*PLAYER, "weeks", round_sql("mean", 2) + " AS mean_score",
+                          f"round(sqrt(CAST({variance} AS DOUBLE)), 2) AS score_stddev")
 
 
 def player_team_moves(stats: DataFrame, matches: DataFrame) -> DataFrame:
     """Players seen with more than one team, with dates and appearances per team."""
-    dated = matches.where(F.col("match_date").isNotNull()).select("match_id", "match_date")
-    per_team = (stats.where(F.col("player_name").isNotNull() & F.col("team").isNotNull())
-                .join(dated, "match_id", "inner")
-                .groupBy("player_name", "team")
-                .agg(F.min("match_date").alias("first_match_date"),
-                     F.max("match_date").alias("last_match_date"),
-                     F.count_distinct("match_id").alias("appearances")))
-    teams = F.count(F.lit(1)).over(Window.partitionBy("player_name"))
-    return (per_team.withColumn("teams", teams).where(F.col("teams") >= 2).drop("teams"))
+    dated = matches.where("match_date IS NOT NULL").select("match_id", "match_date")
+    per_team = _agg(stats.where("player_name IS NOT NULL AND team IS NOT NULL")
+                    .join(dated, "match_id", "inner"), "player_name", "team", exprs=[
+                        "min(match_date) AS first_match_date", "max(match_date) AS last_match_date",
+                        "count(DISTINCT match_id) AS appearances"])
+    return (per_team.selectExpr("*", "count(1) OVER (PARTITION BY player_name) AS teams")
+            .where("teams >= 2").drop("teams"))
 
 
 def _team_results(matches: DataFrame, *keys: str) -> DataFrame:
     """One row per match side with both scores known: points, goals for and against."""
-    scored = matches.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
-    return (side_records(scored, *keys)
-            .withColumn("points", points_for(F.col("own"), F.col("other"))))
+    scored = matches.where("home_score IS NOT NULL AND away_score IS NOT NULL")
+    return side_records(scored, *keys).selectExpr("*", points_sql("own", "other") + " AS points")
 
 
 def season_standings(matches: DataFrame) -> DataFrame:
     """League table after every week of each season, positions shared on full ties."""
-    rows = matches.where(F.col("season").isNotNull() & F.col("week").isNotNull())
-    results = _team_results(rows, "season", "week")
-    weekly = (results.groupBy("season", "team", "week")
-              .agg(F.count(F.lit(1)).alias("w_played"), F.sum("points").alias("w_points"),
-                   F.sum("own").alias("w_for"), F.sum("other").alias("w_against")))
-    last_week = results.groupBy("season").agg(F.max("week").alias("last_week"))
-    spans = (weekly.groupBy("season", "team").agg(F.min("week").alias("first_week"))
+    results = _team_results(matches.where("season IS NOT NULL AND week IS NOT NULL"),
+                            "season", "week")
+    weekly = _agg(results, "season", "team", "week", exprs=[
+        "count(1) AS w_played", "sum(points) AS w_points", "sum(own) AS w_for",
+        "sum(other) AS w_against"])
+    last_week = _agg(results, "season", exprs=["max(week) AS last_week"])
+    spans = (_agg(weekly, "season", "team", exprs=["min(week) AS first_week"])
              .join(last_week, "season")
-             .select("season", "team",
-                     F.explode(F.sequence("first_week", "last_week")).alias("week")))
-    filled = spans.join(weekly, ["season", "team", "week"], "left").na.fill(
-        0, ["w_played", "w_points", "w_for", "w_against"])
-    to_date = Window.partitionBy("season", "team").orderBy("week").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    table = filled.select(
+             .selectExpr("season", "team", "explode(sequence(first_week, last_week)) AS week"))
+    filled = spans.join(weekly, ["season", "team", "week"], "left")
+    to_date = ("OVER (PARTITION BY season, team ORDER BY week "
+               "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
+    table = filled.selectExpr(
         "season", "week", "team",
-        F.sum("w_played").over(to_date).alias("played"),
-        F.sum("w_points").over(to_date).alias("points"),
-        F.sum("w_for").over(to_date).alias("goals_for"),
-        F.sum("w_against").over(to_date).alias("goals_against"))
-    table = table.withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
-    standing = Window.partitionBy("season", "week").orderBy(
-        F.desc("points"), F.desc("goal_difference"), F.desc("goals_for"))
-    return table.withColumn("position", F.rank().over(standing).cast("int"))
+        f"sum(coalesce(w_played, 0)) {to_date} AS played",
+        f"sum(coalesce(w_points, 0)) {to_date} AS points",
+        f"CAST(sum(coalesce(w_for, 0)) {to_date} AS BIGINT) AS goals_for",
+        f"CAST(sum(coalesce(w_against, 0)) {to_date} AS BIGINT) AS goals_against")
+    return table.selectExpr(
+        "*", "goals_for - goals_against AS goal_difference",
+        "CAST(rank() OVER (PARTITION BY season, week ORDER BY points DESC, "
+        "goals_for - goals_against DESC, goals_for DESC) AS INT) AS position")
 
 
 def rolling_team_form(matches: DataFrame, window: int = ROLLING_MATCHES) -> DataFrame:
     """Points over each appearance and the team's ``window - 1`` previous ones."""
-    dated = matches.where(F.col("match_date").isNotNull())
-    results = _team_results(dated, "match_id", "match_date")
-    order = Window.partitionBy("team").orderBy(
-        "match_date", "match_id", F.when(F.col("side") == "home", 0).otherwise(1))
-    recent = order.rowsBetween(-(window - 1), Window.currentRow)
-    return results.select(
-        "team", "match_id", "match_date",
-        F.col("points").cast("int").alias("points"),
-        F.sum("points").over(recent).cast("bigint").alias("points_last5"),
-        F.count(F.lit(1)).over(recent).cast("int").alias("matches_in_window"))
+    results = _team_results(matches.where("match_date IS NOT NULL"), "match_id", "match_date")
+    recent = (f"OVER (PARTITION BY team ORDER BY match_date, match_id, "
+              f"CASE WHEN side = 'home' THEN 0 ELSE 1 END "
+              f"ROWS BETWEEN {window - 1} PRECEDING AND CURRENT ROW)")
+    return results.selectExpr(
+        "team", "match_id", "match_date", "CAST(points AS INT) AS points",
+        f"CAST(sum(points) {recent} AS BIGINT) AS points_last5",
+        f"CAST(count(1) {recent} AS INT) AS matches_in_window")
 
 
 def head_to_head(matches: DataFrame) -> DataFrame:
     """All-time record between each pair of teams, from either side's view."""
-    rows = matches.where(F.col("home_team").isNotNull() & F.col("away_team").isNotNull()
-                         & F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
-                         & (F.col("home_team") != F.col("away_team")))
-    a_home = F.col("home_team") < F.col("away_team")
-    a_goals = F.when(a_home, F.col("home_score")).otherwise(F.col("away_score"))
-    b_goals = F.when(a_home, F.col("away_score")).otherwise(F.col("home_score"))
-    return (rows.select(F.least("home_team", "away_team").alias("team_a"),
-                        F.greatest("home_team", "away_team").alias("team_b"),
-                        a_goals.alias("ga"), b_goals.alias("gb"))
-            .groupBy("team_a", "team_b")
-            .agg(F.count(F.lit(1)).alias("meetings"),
-                 F.count_if(F.col("ga") > F.col("gb")).alias("team_a_wins"),
-                 F.count_if(F.col("gb") > F.col("ga")).alias("team_b_wins"),
-                 F.count_if(F.col("ga") == F.col("gb")).alias("draws"),
-                 F.sum("ga").cast("bigint").alias("team_a_goals"),
-                 F.sum("gb").cast("bigint").alias("team_b_goals")))
+    rows = matches.where("home_team IS NOT NULL AND away_team IS NOT NULL AND home_score IS NOT NULL "
+                         "AND away_score IS NOT NULL AND home_team != away_team")
+    pairs = rows.selectExpr(
+        "least(home_team, away_team) AS team_a", "greatest(home_team, away_team) AS team_b",
+        "CASE WHEN home_team < away_team THEN home_score ELSE away_score END AS ga",
+        "CASE WHEN home_team < away_team THEN away_score ELSE home_score END AS gb")
+    return _agg(pairs, "team_a", "team_b", exprs=[
+        "count(1) AS meetings", "count_if(ga > gb) AS team_a_wins",
+        "count_if(gb > ga) AS team_b_wins", "count_if(ga = gb) AS draws",
+        "CAST(sum(ga) AS BIGINT) AS team_a_goals", "CAST(sum(gb) AS BIGINT) AS team_b_goals"])
 
 
 def home_advantage_by_season(matches: DataFrame) -> DataFrame:
     """Per season: shares of home wins, away wins and draws, and mean goals per side."""
-    home, away = F.col("home_score"), F.col("away_score")
-    per = (matches.where(home.isNotNull() & away.isNotNull())
-           .groupBy("season")
-           .agg(F.count(F.lit(1)).alias("matches"),
-                F.count_if(home > away).alias("hw"), F.count_if(away > home).alias("aw"),
-                F.count_if(home == away).alias("dr"),
-                exact_mean(home, 2).alias("avg_home_goals"),
-                exact_mean(away, 2).alias("avg_away_goals")))
-    n = F.col("matches")
-    return per.select("season", "matches",
-                      percentage(F.col("hw"), n, 2).alias("home_win_pct"),
-                      percentage(F.col("aw"), n, 2).alias("away_win_pct"),
-                      percentage(F.col("dr"), n, 2).alias("draw_pct"),
-                      "avg_home_goals", "avg_away_goals")
+    per = _agg(matches.where("home_score IS NOT NULL AND away_score IS NOT NULL"), "season", exprs=[
+        "count(1) AS matches", "count_if(home_score > away_score) AS hw",
+        "count_if(away_score > home_score) AS aw", "count_if(home_score = away_score) AS dr",
+        exact_mean_sql("home_score", 2) + " AS avg_home_goals",
+        exact_mean_sql("away_score", 2) + " AS avg_away_goals"])
+    return per.selectExpr("season", "matches",
+                          percentage_sql("hw", "matches", 2) + " AS home_win_pct",
+                          percentage_sql("aw", "matches", 2) + " AS away_win_pct",
+                          percentage_sql("dr", "matches", 2) + " AS draw_pct",
+                          "avg_home_goals", "avg_away_goals")
 
 
 def referee_discipline(matches: DataFrame, stats: DataFrame) -> DataFrame:
@@ -202,39 +182,34 @@ def referee_discipline(matches: DataFrame, stats: DataFrame) -> DataFrame:
     Card counts are summed per match before the join, so the join moves one
     row per match rather than one per player line.
     """
-    cards = (stats.groupBy("match_id")
-             .agg(F.sum("yellow_cards").alias("y"), F.sum("red_cards").alias("r")))
-    officiated = matches.where(F.col("referee").isNotNull()).select("match_id", "referee")
-    per = (officiated.join(cards, "match_id", "left")
-           .groupBy("referee")
-           .agg(F.count_distinct("match_id").alias("matches"),
-                F.coalesce(F.sum("y"), F.lit(0)).cast("bigint").alias("yellow_cards"),
-                F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("red_cards")))
-    return per.select("referee", "matches", "yellow_cards", "red_cards",
-                      ratio(F.col("yellow_cards"), F.col("matches"), 2).alias("yellows_per_match"),
-                      ratio(F.col("red_cards"), F.col("matches"), 2).alias("reds_per_match"))
+    cards = _agg(stats, "match_id", exprs=["sum(yellow_cards) AS y", "sum(red_cards) AS r"])
+    officiated = matches.where("referee IS NOT NULL").select("match_id", "referee")
+    per = _agg(officiated.join(cards, "match_id", "left"), "referee", exprs=[
+        "count(DISTINCT match_id) AS matches",
+        "CAST(coalesce(sum(y), 0) AS BIGINT) AS yellow_cards",
+        "CAST(coalesce(sum(r), 0) AS BIGINT) AS red_cards"])
+    return per.selectExpr("referee", "matches", "yellow_cards", "red_cards",
+                          ratio_sql("yellow_cards", "matches", 2) + " AS yellows_per_match",
+                          ratio_sql("red_cards", "matches", 2) + " AS reds_per_match")
 
 
 def attendance_by_stadium(matches: DataFrame) -> DataFrame:
     """Per (stadium, season): matches, mean and top attendance, closed-door matches."""
-    return (matches.groupBy("stadium", "season")
-            .agg(F.count(F.lit(1)).alias("matches"),
-                 exact_mean("attendance", 2).alias("avg_attendance"),
-                 F.max("attendance").alias("max_attendance"),
-                 F.count_if(F.col("attendance") == 0).alias("closed_door_matches")))
+    return _agg(matches, "stadium", "season", exprs=[
+        "count(1) AS matches", exact_mean_sql("attendance", 2) + " AS avg_attendance",
+        "max(attendance) AS max_attendance", "count_if(attendance = 0) AS closed_door_matches"])
 
 
 def player_season_totals(stats: DataFrame, matches: DataFrame) -> DataFrame:
     """Season totals per player, with goals per 90 minutes."""
     totals = ["minutes_played", "goals", "assists", "yellow_cards", "red_cards"]
-    per = (stats.join(matches.select("match_id", "season"), "match_id", "inner")
-           .groupBy("season", *PLAYER)
-           .agg(F.count_distinct("match_id").alias("appearances"),
-                *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in totals]))
-    return per.select("season", *PLAYER, "appearances",
-                      F.col("minutes_played").alias("minutes"),
-                      "goals", "assists", "yellow_cards", "red_cards",
-                      ratio(F.col("goals") * 90, F.col("minutes_played"), 2).alias("goals_per_90"))
+    per = _agg(stats.join(matches.select("match_id", "season"), "match_id", "inner"),
+               "season", *PLAYER, exprs=[
+                   "count(DISTINCT match_id) AS appearances",
+                   *[f"CAST(coalesce(sum({c}), 0) AS BIGINT) AS {c}" for c in totals]])
+    return per.selectExpr("season", *PLAYER, "appearances", "minutes_played AS minutes",
+                          "goals", "assists", "yellow_cards", "red_cards",
+                          ratio_sql("goals * 90", "minutes_played", 2) + " AS goals_per_90")
 
 
 def _matches(spark, root):

@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorebook.functions import exact_mean, exact_mean_decimal, is_ipv4, percentage
-from scorebook.functions.numeric import round_half_up
-from scorebook.plans.incidents import is_critical
+from scorebook.functions import exact_mean_decimal_sql, exact_mean_sql, is_ipv4_sql, percentage_sql, round_sql
+from scorebook.plans.incidents import IS_CRITICAL
 from scorebook.sources.tables import INCIDENTS, read_table
 
 CAMPAIGN_GAP_DAYS = 2
@@ -21,58 +20,54 @@ ANOMALY_Z = 3.0
 TOP_SOURCES = 20
 
 
-def monday_of(date_col) -> F.Column:
+def monday_of_sql(date: str) -> str:
     """The Monday on or before a date."""
-    return F.date_sub(date_col, (F.dayofweek(date_col) + 5) % 7)
+    return f"date_sub({date}, (dayofweek({date}) + 5) % 7)"
 
 
 def monthly_incident_trend(incidents: DataFrame) -> DataFrame:
     """Per calendar month and incident type: volume, critical count and mean impact."""
-    return (incidents.where(F.col("incident_date").isNotNull())
-            .groupBy(F.trunc("incident_date", "month").alias("month"), "incident_type")
-            .agg(F.count(F.lit(1)).alias("incidents"),
-                 F.count_if(is_critical()).alias("critical_incidents"),
-                 exact_mean("impact_score", 2).alias("avg_impact_score")))
+    return (incidents.where("incident_date IS NOT NULL")
+            .groupBy(F.expr("trunc(incident_date, 'MM') AS month"), "incident_type")
+            .agg(*map(F.expr, ["count(1) AS incidents",
+                               f"count_if({IS_CRITICAL}) AS critical_incidents",
+                               exact_mean_sql("impact_score", 2) + " AS avg_impact_score"])))
 
 
 def resolution_time_by_severity(incidents: DataFrame) -> DataFrame:
     """Per (severity, region): resolved count, mean, median and longest resolution hours."""
-    hours = F.col("resolution_time_hours")
-    return (incidents.where((F.col("resolved") == F.lit(True)) & hours.isNotNull())
+    return (incidents.where("resolved AND resolution_time_hours IS NOT NULL")
             .groupBy("severity", "region")
-            .agg(F.count(F.lit(1)).alias("resolved_incidents"),
-                 exact_mean(hours, 2).alias("avg_hours"),
-                 F.round(F.median(hours), 2).alias("median_hours"),
-                 F.max(hours).alias("max_hours")))
+            .agg(*map(F.expr, ["count(1) AS resolved_incidents",
+                               exact_mean_sql("resolution_time_hours", 2) + " AS avg_hours",
+                               "round(median(resolution_time_hours), 2) AS median_hours",
+                               "max(resolution_time_hours) AS max_hours"])))
 
 
 def unresolved_backlog(incidents: DataFrame) -> DataFrame:
     """Ids with an unresolved report and no resolved one, aged at the latest report date."""
-    date = F.col("incident_date")
-    latest = incidents.agg(F.max(date)).first()[0]
-    first_dated = F.min(F.when(date.isNotNull(), F.struct(date.alias("d"), "severity", "region")))
+    latest = incidents.agg(F.max("incident_date")).first()[0]
     open_ids = (incidents.groupBy("incident_id")
-                .agg(F.count_if(F.col("resolved")).alias("n_resolved"),
-                     F.count_if(~F.col("resolved")).alias("n_open"),
-                     first_dated.alias("first"))
-                .where((F.col("n_resolved") == 0) & (F.col("n_open") > 0)))
-    age = F.datediff(F.lit(latest).cast("date"), F.col("first.d")) if latest else F.lit(None)
-    return open_ids.select(
-        "incident_id",
-        F.col("first.d").alias("incident_date"),
-        F.col("first.severity").alias("severity"),
-        F.col("first.region").alias("region"),
-        age.cast("int").alias("age_days"))
+                .agg(*map(F.expr, [
+                    "count_if(resolved) AS n_resolved",
+                    "count_if(NOT resolved) AS n_open",
+                    "min(CASE WHEN incident_date IS NOT NULL THEN "
+                    "named_struct('d', incident_date, 'severity', severity, 'region', region) END) AS first"]))
+                .where("n_resolved = 0 AND n_open > 0"))
+    age = f"datediff(DATE '{latest.isoformat()}', first.d)" if latest else "NULL"
+    return open_ids.selectExpr(
+        "incident_id", "first.d AS incident_date", "first.severity AS severity",
+        "first.region AS region", f"CAST({age} AS INT) AS age_days")
 
 
 def top_source_ips(incidents: DataFrame, k: int = TOP_SOURCES) -> DataFrame:
     """The ``k`` source addresses behind the most incidents (ties by address)."""
-    per_ip = (incidents.where(F.col("source_ip").isNotNull())
+    per_ip = (incidents.where("source_ip IS NOT NULL")
               .groupBy("source_ip")
-              .agg(F.count(F.lit(1)).alias("incidents"),
-                   F.count_distinct("incident_type").alias("distinct_types"),
-                   F.min("incident_date").alias("first_seen"),
-                   F.max("incident_date").alias("last_seen")))
+              .agg(*map(F.expr, ["count(1) AS incidents",
+                                 "count(DISTINCT incident_type) AS distinct_types",
+                                 "min(incident_date) AS first_seen",
+                                 "max(incident_date) AS last_seen"])))
     top = per_ip.orderBy(F.desc("incidents"), F.asc("source_ip")).limit(k)
     order = Window.orderBy(F.desc("incidents"), F.asc("source_ip"))
     return top.select(F.row_number().over(order).cast("int").alias("rank"),
@@ -85,79 +80,72 @@ def attack_campaigns(incidents: DataFrame, gap_days: int = CAMPAIGN_GAP_DAYS) ->
     Rows are first collapsed to one per (address, day), so the per-address
     window sorts at most one row per calendar day whatever the address's volume.
     """
-    days = (incidents.where(F.col("source_ip").isNotNull() & F.col("incident_date").isNotNull())
+    days = (incidents.where("source_ip IS NOT NULL AND incident_date IS NOT NULL")
             .groupBy("source_ip", "incident_date")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.collect_set("incident_type").alias("types"),
-                 F.max("impact_score").alias("max_impact")))
-    by_ip = Window.partitionBy("source_ip").orderBy("incident_date")
-    gap = F.datediff("incident_date", F.lag("incident_date").over(by_ip))
-    starts = days.withColumn("starts", F.when(gap.isNull() | (gap > gap_days), 1).otherwise(0))
-    numbered = starts.withColumn("campaign", F.sum("starts").over(
-        by_ip.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .agg(*map(F.expr, ["count(1) AS n", "collect_set(incident_type) AS types",
+                               "max(impact_score) AS max_impact"])))
+    starts = days.selectExpr(
+        "*", "CASE WHEN datediff(incident_date, lag(incident_date) OVER (PARTITION BY source_ip "
+             f"ORDER BY incident_date)) <= {gap_days} THEN 0 ELSE 1 END AS starts")
+    numbered = starts.selectExpr(
+        "*", "sum(starts) OVER (PARTITION BY source_ip ORDER BY incident_date "
+             "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS campaign")
     return (numbered.groupBy("source_ip", "campaign")
-            .agg(F.min("incident_date").alias("campaign_start"),
-                 F.max("incident_date").alias("campaign_end"),
-                 F.sum("n").alias("incidents"),
-                 F.size(F.array_distinct(F.flatten(F.collect_list("types")))).cast("bigint")
-                 .alias("distinct_types"),
-                 F.max("max_impact").alias("max_impact"))
+            .agg(*map(F.expr, ["min(incident_date) AS campaign_start",
+                               "max(incident_date) AS campaign_end",
+                               "sum(n) AS incidents",
+                               "CAST(size(array_distinct(flatten(collect_list(types)))) AS BIGINT) AS distinct_types",
+                               "max(max_impact) AS max_impact"]))
             .drop("campaign"))
 
 
 def industry_risk_rank(incidents: DataFrame) -> DataFrame:
     """Industries ranked within their region by exact mean impact, ties sharing a rank."""
-    rows = incidents.where(F.col("region").isNotNull() & F.col("industry").isNotNull()
-                           & F.col("impact_score").isNotNull())
+    rows = incidents.where("region IS NOT NULL AND industry IS NOT NULL AND impact_score IS NOT NULL")
     per = (rows.groupBy("region", "industry")
-           .agg(F.count(F.lit(1)).alias("incidents"),
-                exact_mean_decimal("impact_score").alias("mean")))
-    rank = F.rank().over(Window.partitionBy("region").orderBy(F.desc("mean")))
-    return per.select("region", "industry", "incidents",
-                      round_half_up(F.col("mean"), 2).alias("avg_impact_score"),
-                      rank.cast("int").alias("risk_rank"))
+           .agg(*map(F.expr, ["count(1) AS incidents",
+                              exact_mean_decimal_sql("impact_score") + " AS mean"])))
+    return per.selectExpr("region", "industry", "incidents",
+                          round_sql("mean", 2) + " AS avg_impact_score",
+                          "CAST(rank() OVER (PARTITION BY region ORDER BY mean DESC) AS INT) AS risk_rank")
 
 
 def invalid_ip_addresses(incidents: DataFrame) -> DataFrame:
     """Address values that are not well-formed dotted-quad IPv4, per column."""
-    pairs = incidents.select("incident_id", F.inline(F.array(
-        F.struct(F.lit("source_ip").alias("column_name"), F.col("source_ip").alias("value")),
-        F.struct(F.lit("destination_ip").alias("column_name"), F.col("destination_ip").alias("value")))))
-    return (pairs.where(F.col("value").isNotNull() & ~is_ipv4(F.col("value")))
+    pairs = incidents.selectExpr("incident_id", "inline(array("
+                                 "named_struct('column_name', 'source_ip', 'value', source_ip), "
+                                 "named_struct('column_name', 'destination_ip', 'value', destination_ip)))")
+    return (pairs.where(f"value IS NOT NULL AND NOT ({is_ipv4_sql('value')})")
             .groupBy("column_name", "value")
-            .agg(F.count(F.lit(1)).alias("occurrences"),
-                 F.min("incident_id").alias("example_incident_id")))
+            .agg(*map(F.expr, ["count(1) AS occurrences", "min(incident_id) AS example_incident_id"])))
 
 
 def detection_source_profile(incidents: DataFrame) -> DataFrame:
     """Per (detected_by, incident_type): volume, critical share and mean resolution hours."""
     return (incidents.groupBy("detected_by", "incident_type")
-            .agg(F.count(F.lit(1)).alias("incidents"),
-                 F.count_if(is_critical()).alias("critical"),
-                 exact_mean(F.when(F.col("resolved"), F.col("resolution_time_hours")), 2)
-                 .alias("avg_resolution_hours"))
-            .select("detected_by", "incident_type", "incidents",
-                    percentage(F.col("critical"), F.col("incidents"), 2).alias("critical_pct"),
-                    "avg_resolution_hours"))
+            .agg(*map(F.expr, [
+                "count(1) AS incidents",
+                f"count_if({IS_CRITICAL}) AS critical",
+                exact_mean_sql("CASE WHEN resolved THEN resolution_time_hours END", 2)
+                + " AS avg_resolution_hours"]))
+            .selectExpr("detected_by", "incident_type", "incidents",
+                        percentage_sql("critical", "incidents", 2) + " AS critical_pct",
+                        "avg_resolution_hours"))
 
 
 def weekly_incident_anomalies(incidents: DataFrame, threshold: float = ANOMALY_Z) -> DataFrame:
     """Weeks in which a type's count is at least ``threshold`` deviations above its weekly mean."""
-    weekly = (incidents.where(F.col("incident_date").isNotNull() & F.col("incident_type").isNotNull())
-              .groupBy("incident_type", monday_of(F.col("incident_date")).alias("week_start"))
-              .agg(F.count(F.lit(1)).alias("incidents")))
-    per_type = Window.partitionBy("incident_type")
-    scored = weekly.select(
-        "*",
-        F.count(F.lit(1)).over(per_type).alias("weeks"),
-        F.avg("incidents").over(per_type).alias("mean"),
-        F.stddev_samp("incidents").over(per_type).alias("sd"))
-    z = (F.col("incidents") - F.col("mean")) / F.col("sd")
-    return (scored.where((F.col("weeks") >= 2) & (F.col("sd") > 0))
-            .withColumn("z", z)
-            .where(F.col("z") >= threshold)
-            .select("incident_type", "week_start", "incidents",
-                    F.round(F.col("z"), 2).alias("z_score")))
+    weekly = (incidents.where("incident_date IS NOT NULL AND incident_type IS NOT NULL")
+              .groupBy(F.col("incident_type"), F.expr(monday_of_sql("incident_date") + " AS week_start"))
+              .agg(F.expr("count(1) AS incidents")))
+    scored = weekly.selectExpr(
+        "*", "count(1) OVER (PARTITION BY incident_type) AS weeks",
+        "avg(incidents) OVER (PARTITION BY incident_type) AS mean",
+        "stddev_samp(incidents) OVER (PARTITION BY incident_type) AS sd")
+    return (scored.where("weeks >= 2 AND sd > 0")
+            .selectExpr("*", "(incidents - mean) / sd AS z")
+            .where(f"z >= {threshold}")
+            .selectExpr("incident_type", "week_start", "incidents", "round(z, 2) AS z_score"))
 
 
 def _on_incidents(transform):

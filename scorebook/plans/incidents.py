@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions import exact_mean, percentage
+from scorebook.functions import exact_mean_sql, percentage_sql
 from scorebook.plans.common import descending, write_report
 from scorebook.plans.staging import staged
 
 CRITICAL = "Critical"
+IS_CRITICAL = f"severity = '{CRITICAL}'"
 
 # Report sort keys, each descending with NULLs first.
 CRITICAL_INCIDENTS_ORDER = ("incident_date", "impact_score")
@@ -23,13 +24,13 @@ REGIONAL_ORDER = ("total_incidents",)
 
 def is_critical(severity: str = "severity"):
     """Severity exactly 'Critical'; other spellings and NULL are not critical."""
-    return F.col(severity) == F.lit(CRITICAL)
+    return F.expr(f"{severity} = '{CRITICAL}'")
 
 
 def critical_incidents(incidents: DataFrame) -> DataFrame:
     """Every critical incident, newest first, with impact and resolution state."""
     return (incidents
-            .where(is_critical())
+            .where(IS_CRITICAL)
             .select("incident_id", "incident_date", "incident_type", "severity",
                     "affected_systems", "impact_score", "resolved", "resolution_time_hours",
                     "region", "industry"))
@@ -37,29 +38,30 @@ def critical_incidents(incidents: DataFrame) -> DataFrame:
 
 def incident_summary_by_type(incidents: DataFrame) -> DataFrame:
     """Per incident type: volume, resolution counts, mean impact and hours, date span."""
-    resolved = F.col("resolved")
     return (incidents
             .groupBy("incident_type")
-            .agg(F.count(F.lit(1)).alias("total_incidents"),
-                 F.count_if(resolved).alias("resolved_incidents"),
-                 F.count_if(~resolved).alias("unresolved_incidents"),
-                 exact_mean("impact_score", 2).alias("avg_impact_score"),
-                 exact_mean(F.when(resolved, F.col("resolution_time_hours")), 2)
-                 .alias("avg_resolution_hours"),
-                 F.min("incident_date").alias("first_incident_date"),
-                 F.max("incident_date").alias("last_incident_date")))
+            .agg(*map(F.expr, [
+                "count(1) AS total_incidents",
+                "count_if(resolved) AS resolved_incidents",
+                "count_if(NOT resolved) AS unresolved_incidents",
+                exact_mean_sql("impact_score", 2) + " AS avg_impact_score",
+                exact_mean_sql("CASE WHEN resolved THEN resolution_time_hours END", 2)
+                + " AS avg_resolution_hours",
+                "min(incident_date) AS first_incident_date",
+                "max(incident_date) AS last_incident_date"])))
 
 
 def regional_analysis(incidents: DataFrame) -> DataFrame:
     """Per (region, industry): volume, mean impact, critical count, resolution rate."""
     return (incidents
             .groupBy("region", "industry")
-            .agg(F.count(F.lit(1)).alias("total_incidents"),
-                 exact_mean("impact_score", 2).alias("avg_impact_score"),
-                 F.count_if(is_critical()).alias("critical_incidents"),
-                 F.count_if(F.col("resolved")).alias("resolved_count"))
-            .withColumn("resolution_rate_pct",
-                        percentage(F.col("resolved_count"), F.col("total_incidents"), 2)))
+            .agg(*map(F.expr, [
+                "count(1) AS total_incidents",
+                exact_mean_sql("impact_score", 2) + " AS avg_impact_score",
+                f"count_if({IS_CRITICAL}) AS critical_incidents",
+                "count_if(resolved) AS resolved_count"]))
+            .selectExpr("*", percentage_sql("resolved_count", "total_incidents", 2)
+                        + " AS resolution_rate_pct"))
 
 
 def critical_incidents_job(spark: SparkSession, root: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.operators.checks import (
-    Rule, accepted_value_violations, not_null_counts, not_null_violations,
-    relationship_violations, rules_from_rows, unique_violations,
+    Rule, accepted_value_violations, not_null_violations, relationship_violations,
+    row_rule_failures, rules_from_rows, unique_violations,
 )
 from scorebook.plans.common import write_report
 from scorebook.plans.datasets import STAGING_NAMES, Datasets
@@ -81,19 +81,24 @@ _VALUE_DDL = "rule_id bigint, relation string, column_name string, value string,
 
 
 def rule_failures(data: Datasets, rules: list[Rule]) -> DataFrame:
-    """(rule_id, failures) for every rule that fails at least once.
+    """(rule_id, failures) for every rule, one row per rule.
 
     not_null: rows with NULL; unique: distinct repeated values; accepted_values:
     distinct values outside the list; relationship: child rows with no parent.
+    Row-level rules of a relation share one aggregate over it.
     """
-    frames = []
-    for relation, rs in _by_relation([r for r in rules if r.check_name == "not_null"]).items():
-        frames.append(not_null_counts(data[relation], rs))
-    per_value = [(unique_report, F.count(F.lit(1))), (accepted_values_report, F.count(F.lit(1))),
-                 (relationship_report, F.sum("occurrences"))]
-    for report, measure in per_value:
-        frames.append(report(data, rules).groupBy("rule_id").agg(measure.alias("failures")))
-    return _union(frames).groupBy("rule_id").agg(F.sum("failures").alias("failures"))
+    frames = [row_rule_failures(data[relation], rs)
+              for relation, rs in _by_relation(rules).items()]
+    for r in rules:
+        if r.check_name == "unique":
+            found = unique_violations(data[r.relation], r)
+            frames.append(found.agg(F.expr(f"CAST({r.rule_id} AS BIGINT) AS rule_id"),
+                                    F.expr("count(1) AS failures")))
+        elif r.check_name == "relationship":
+            found = relationship_violations(data[r.relation], data[r.parent_relation], r)
+            frames.append(found.agg(F.expr(f"CAST({r.rule_id} AS BIGINT) AS rule_id"),
+                                    F.expr("CAST(coalesce(sum(occurrences), 0) AS BIGINT) AS failures")))
+    return _union(frames)
 
 
 def quality_report(data: Datasets, check_rules: DataFrame, relations=None) -> DataFrame:
@@ -101,12 +106,14 @@ def quality_report(data: Datasets, check_rules: DataFrame, relations=None) -> Da
     rules = load_rules(check_rules, relations)
     failures = rule_failures(data, rules)
     ids = [r.rule_id for r in rules]
-    return (check_rules.where(F.col("rule_id").isin(ids))
-            .select("rule_id", "relation", "column_name", "check_name")
-            .join(failures, "rule_id", "left")
-            .withColumn("failures", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint"))
-            .withColumn("passed", F.col("failures") == 0)
-            .select(*QUALITY_COLUMNS))
+    declared = (check_rules.where(F.col("rule_id").isin(ids))
+                .select("rule_id", "relation", "column_name", "check_name"))
+    # The declarations are a small fixed table, so they are broadcast to the failure counts.
+    return (failures.join(F.broadcast(declared), "rule_id", "right")
+            .selectExpr("rule_id", "relation", "column_name", "check_name",
+                        "CAST(coalesce(failures, 0) AS BIGINT) AS failures",
+                        "coalesce(failures, 0) = 0 AS passed")
+            .orderBy("rule_id"))
 
 
 def _staging_check(spark: SparkSession, root: str, check_name: str, report) -> DataFrame:

@@ -9,25 +9,24 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.functions import match_outcome, percentage_or_zero
+from scorebook.functions import match_outcome_sql, percentage_or_zero_sql
 from scorebook.sources.schemas import INCIDENT_SCHEMA, MATCH_SCHEMA, PLAYER_STAT_SCHEMA
 from scorebook.sources.storage import publish_view
 from scorebook.sources.tables import INCIDENTS, MATCHES, PLAYER_STATS, read_table
 
 
-def load_timestamp(at: dt.datetime | None = None) -> Column:
+def load_timestamp_sql(at: dt.datetime | None = None) -> str:
     """Audit timestamp, one value for every row of a query."""
     if at is None:
-        return F.current_timestamp()
-    return F.lit(at).cast("timestamp")
+        return "current_timestamp() AS loaded_at"
+    return f"TIMESTAMP '{at.strftime('%Y-%m-%d %H:%M:%S.%f')}' AS loaded_at"
 
 
 def stage_incidents(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """The 14 incident columns unchanged, plus ``loaded_at``."""
-    return raw.select(*INCIDENT_SCHEMA.names, load_timestamp(loaded_at).alias("loaded_at"))
+    return raw.selectExpr(*INCIDENT_SCHEMA.names, load_timestamp_sql(loaded_at))
 
 
 def stage_matches(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
@@ -35,28 +34,27 @@ def stage_matches(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataF
 
     A NULL score makes the result a 'Draw' in both derived columns.
     """
-    home, away = F.col("home_score"), F.col("away_score")
-    return raw.select(
+    return raw.selectExpr(
         "match_id", "match_date", "season", "week", "home_team", "away_team",
         "home_score", "away_score",
-        (home + away).alias("total_goals"),
-        match_outcome(home, away, F.col("home_team"), F.col("away_team")).alias("winner"),
-        match_outcome(home, away, "Home Win", "Away Win").alias("result_type"),
+        "home_score + away_score AS total_goals",
+        match_outcome_sql("home_score", "away_score", "home_team", "away_team") + " AS winner",
+        match_outcome_sql("home_score", "away_score", "'Home Win'", "'Away Win'") + " AS result_type",
         "stadium", "attendance", "referee",
-        load_timestamp(loaded_at).alias("loaded_at"),
+        load_timestamp_sql(loaded_at),
     )
 
 
 def stage_player_stats(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Player lines with shot accuracy (0 without shots) and goal involvement."""
     names = PLAYER_STAT_SCHEMA.names
-    before, after = names[:names.index("shots_on_target") + 1], names[names.index("shots_on_target") + 1:]
-    return raw.select(
-        *before,
-        percentage_or_zero(F.col("shots_on_target"), F.col("shots"), 2).alias("shot_accuracy"),
-        *after,
-        (F.col("goals") + F.col("assists")).alias("goal_involvement"),
-        load_timestamp(loaded_at).alias("loaded_at"),
+    split = names.index("shots_on_target") + 1
+    return raw.selectExpr(
+        *names[:split],
+        percentage_or_zero_sql("shots_on_target", "shots", 2) + " AS shot_accuracy",
+        *names[split:],
+        "goals + assists AS goal_involvement",
+        load_timestamp_sql(loaded_at),
     )
 
 

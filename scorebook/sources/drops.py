@@ -29,49 +29,45 @@ from scorebook.sources.schemas import RAW_SCHEMAS, RawSchema
 DELIVERY = ["file_path", "received_at"]
 LINE_KEYS = ["file_path", "received_at", "line_no"]
 
-# Accepted spellings, anchored at both ends of the field.
-_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_INT = r"\A[+-]?[0-9]+\z"
-_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# Accepted spellings, anchored at both ends of the field (SQL string literals).
+_DATE = r"'\\A[0-9]{4}-[0-9]{2}-[0-9]{2}\\z'"
+_INT = r"'\\A[+-]?[0-9]+\\z'"
+_DECIMAL = r"'\\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\\z'"
 
-
-def _clean_line() -> Column:
-    line = F.col("line")
-    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
-
-
-def _clean_header(text: Column) -> Column:
-    """Drop one leading byte-order mark (U+FEFF)."""
-    return F.when(text.startswith("\ufeff"), text.substr(F.lit(2), F.length(text))).otherwise(text)
+# One trailing carriage return dropped from a line.
+_CLEAN_LINE = "CASE WHEN endswith(line, '\\r') THEN substr(line, 1, length(line) - 1) ELSE line END"
 
 
 def delivery_headers(drops: DataFrame) -> DataFrame:
-    """(file_path, received_at, header): the cleaned line 1 of each delivery."""
-    return (drops.where(F.col("line_no") == 1)
-            .select(*DELIVERY, _clean_header(_clean_line()).alias("header"))
+    """(file_path, received_at, header): the cleaned line 1 of each delivery.
+
+    One trailing carriage return and one leading byte-order mark (U+FEFF) are dropped.
+    """
+    return (drops.where("line_no = 1")
+            .selectExpr(*DELIVERY, f"{_CLEAN_LINE} AS t")
+            .selectExpr(*DELIVERY, "CASE WHEN startswith(t, '\\uFEFF') THEN substr(t, 2) ELSE t END AS header")
             .dropDuplicates(DELIVERY))
 
 
 def data_lines(drops: DataFrame) -> DataFrame:
     """Non-blank lines after line 1, with the cleaned text as ``text``."""
-    return (drops.where(F.col("line_no") > 1)
-            .withColumn("text", _clean_line())
-            .where(F.col("text") != ""))
+    return (drops.where("line_no > 1")
+            .selectExpr("*", f"{_CLEAN_LINE} AS text")
+            .where("text != ''"))
 
 
-def _typed(raw: Column, kind: str) -> Column:
-    """The parsed value of a non-missing field, or NULL when it does not parse."""
+def _typed(raw: str, kind: str) -> str:
+    """SQL for the parsed value of a non-missing field, NULL when it does not parse."""
     if kind == "string":
         return raw
     if kind == "date":
-        return F.when(raw.rlike(_DATE), F.try_to_date(raw, "yyyy-MM-dd"))
+        return f"CASE WHEN {raw} RLIKE {_DATE} THEN try_to_date({raw}, 'yyyy-MM-dd') END"
     if kind == "int":
-        return F.when(raw.rlike(_INT), raw.try_cast("int"))
+        return f"CASE WHEN {raw} RLIKE {_INT} THEN try_cast({raw} AS INT) END"
     if kind == "double":
-        return F.when(raw.rlike(_DECIMAL), raw.try_cast("double"))
+        return f"CASE WHEN {raw} RLIKE {_DECIMAL} THEN try_cast({raw} AS DOUBLE) END"
     if kind == "boolean":
-        low = F.lower(raw)
-        return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
+        return f"CASE lower({raw}) WHEN 'true' THEN true WHEN 'false' THEN false END"
     raise ValueError(kind)
 
 
@@ -81,26 +77,22 @@ def parse_lines(lines: DataFrame, schema: RawSchema) -> DataFrame:
     ``lines`` must carry ``text`` (cleaned line) and ``header`` (cleaned header
     of its delivery, NULL when the delivery has none).
     """
-    fields = F.split(F.col("text"), ",", -1)
-    raw = {c.name: F.get(fields, i) for i, c in enumerate(schema.columns)}
-    missing = {n: r.isNull() | (r == "NULL") | (r == "") for n, r in raw.items()}
-    typed = {c.name: F.when(~missing[c.name], _typed(raw[c.name], c.kind)) for c in schema.columns}
-    type_ok = [missing[c.name] | typed[c.name].isNotNull()
-               for c in schema.columns if c.kind != "string"]
-    width_ok = [missing[n] | (F.length(raw[n]) <= w) for n, w in schema.widths.items()]
-    reason = (F.when(F.col("header").isNull() | (F.col("header") != F.lit(schema.header)), "header")
-              .when(F.size(fields) != len(schema.columns), "field_count")
-              .when(~_and(type_ok), "type")
-              .when(~_and(width_ok), "width"))
-    return lines.select("*", reason.alias("reason"),
-                        *[typed[c.name].alias(c.name) for c in schema.columns])
-
-
-def _and(conds: list[Column]) -> Column:
-    out = F.lit(True)
-    for c in conds:
-        out = out & c
-    return out
+    split = lines.selectExpr("*", "split(text, ',', -1) AS _f")
+    raw = {c.name: f"get(_f, {i})" for i, c in enumerate(schema.columns)}
+    missing = {n: f"({r} IS NULL OR {r} = 'NULL' OR {r} = '')" for n, r in raw.items()}
+    typed = {c.name: f"CASE WHEN NOT {missing[c.name]} THEN {_typed(raw[c.name], c.kind)} END"
+             for c in schema.columns}
+    bad_type = " OR ".join(f"(NOT {missing[c.name]} AND ({typed[c.name]}) IS NULL)"
+                           for c in schema.columns if c.kind != "string") or "false"
+    too_wide = " OR ".join(f"(NOT {missing[n]} AND char_length({raw[n]}) > {w})"
+                           for n, w in schema.widths.items()) or "false"
+    reason = (f"CASE WHEN header IS NULL OR header != '{schema.header}' THEN 'header' "
+              f"WHEN size(_f) != {len(schema.columns)} THEN 'field_count' "
+              f"WHEN {bad_type} THEN 'type' "
+              f"WHEN {too_wide} THEN 'width' END AS reason")
+    return split.selectExpr(*[c for c in lines.columns], reason,
+                            *[f"{typed[c.name]} AS {c.name}" for c in schema.columns
+                              if c.name not in lines.columns])
 
 
 def parsed_drops(drops: DataFrame, schema: RawSchema,

@@ -150,7 +150,7 @@ def test_stage_player_stats_shot_accuracy(stat_df):
 
 def test_rounding_is_half_away_from_zero(spark):
     from scorebook.functions import ratio
-    row = spark.range(1).select(ratio(F.lit(23), F.lit(40), 2).alias("a"),
-                                ratio(F.lit(-1), F.lit(8), 2).alias("b")).first()
+    row = spark.range(1).select(ratio("23", "40", 2).alias("a"),
+                                ratio("-1", "8", 2).alias("b")).first()
     assert row.a == 0.58 and row.b == -0.13
     assert Decimal("0.575").quantize(Decimal("0.01"), rounding="ROUND_HALF_UP") == Decimal("0.58")
