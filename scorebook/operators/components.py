@@ -30,26 +30,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     Node values must be comparable (strings compare by code point).
     """
     checkpoint_root(nodes.sparkSession)
-    links = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-             .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-             .where(F.col("a") != F.col("b"))
+    links = (edges.selectExpr("src AS a", "dst AS b")
+             .unionByName(edges.selectExpr("dst AS a", "src AS b"))
+             .where("a != b")
              .distinct()
              .checkpoint())
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    labels = nodes.selectExpr("node").distinct().selectExpr("node", "node AS label").checkpoint()
     for _ in range(max_rounds):
-        offered = (links.join(labels.select(F.col("node").alias("a"), "label"), "a")
+        offered = (links.join(labels.selectExpr("node AS a", "label"), "a")
                    .groupBy(F.col("b").alias("node"))
-                   .agg(F.min("label").alias("offer")))
+                   .agg(F.expr("min(label) AS offer")))
         spread = (labels.join(offered, "node", "left")
-                  .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        jumped = (spread.alias("s")
-                  .join(spread.select(F.col("node").alias("target"), F.col("label").alias("far")),
-                        F.col("s.label") == F.col("target"), "left")
-                  .select("node", F.least("label", F.coalesce("far", "label")).alias("label"))
+                  .selectExpr("node", "label AS old", "least(label, coalesce(offer, label)) AS label"))
+        targets = spread.selectExpr("node AS target", "label AS far")
+        jumped = (spread.join(targets, spread["label"] == targets["target"], "left")
+                  .selectExpr("node", "old", "least(label, coalesce(far, label)) AS label")
                   .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        changed = jumped.where("label != old").limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     return labels.select("node", F.col("label").alias("component"))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorebook.plans import football
-from scorebook.plans.datasets import REPORTS, STAGING_NAMES, Datasets
+from scorebook.plans.datasets import REPORTS, STAGING_BUILDERS, STAGING_NAMES, Datasets
 from scorebook.plans.quality import load_rules, quality_report, rule_failures
 from scorebook.session import fresh_workspace
 from scorebook.sources.storage import ReportStore, publish_view
@@ -122,10 +123,19 @@ class Refresh:
         return self.store.read(QUALITY_TABLE)
 
     # -- results --
+    def row_counts(self, names: list[str]) -> dict[str, int]:
+        """Row counts of datasets, from one job. A staging relation has its raw table's rows."""
+        sources = {n: STAGING_BUILDERS[n][0] if n in STAGING_BUILDERS else n for n in names}
+        frames = [self.data[s].agg(F.expr(f"'{s}' AS dataset"), F.expr("count(1) AS n"))
+                  for s in sorted(set(sources.values()))]
+        counted = {r["dataset"]: int(r["n"]) for r in reduce(DataFrame.unionByName, frames).collect()}
+        return {n: counted[sources[n]] for n in names}
+
     def summary(self, selected: list[DatasetTag], quality: DataFrame) -> DataFrame:
-        failed = {r["relation"]: r["n"] for r in quality.where(F.col("failures") > 0)
-                  .groupBy("relation").agg(F.count(F.lit(1)).alias("n")).collect()}
-        rows = [(t.dataset, t.layer, int(self.data[t.dataset].count()),
+        failed = {r["relation"]: r["n"] for r in quality.where("failures > 0")
+                  .groupBy("relation").agg(F.expr("count(1) AS n")).collect()}
+        counts = self.row_counts([t.dataset for t in selected])
+        rows = [(t.dataset, t.layer, counts[t.dataset],
                  int(failed.get(t.dataset, 0)) if t.layer != "raw" else 0) for t in selected]
         return self.spark.createDataFrame(rows, RESULT_SCHEMA)
 
