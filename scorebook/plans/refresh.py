@@ -143,8 +143,12 @@ class Refresh:
         """Stage, write every report, write the quality report, then summarise."""
         self.publish_staging()
         reports = [t.dataset for t in self.tags if t.layer == "analytics"]
-        for name in reports:
-            self.write_report(name)
+        weeks = self.data.player_weeks.persist()  # feeds two reports; computed once
+        try:
+            for name in reports:
+                self.write_report(name)
+        finally:
+            weeks.unpersist()
         self.use_written(reports)
         quality = self.write_quality()
         return self.summary(self.tags, quality)

@@ -21,10 +21,11 @@ small and otherwise splits a skewed delivery (one very large file) across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.sources.schemas import RAW_SCHEMAS, RawSchema
+from scorebook.sources.tables import spread
 
 DELIVERY = ["file_path", "received_at"]
 LINE_KEYS = ["file_path", "received_at", "line_no"]
@@ -75,24 +76,25 @@ def parse_lines(lines: DataFrame, schema: RawSchema) -> DataFrame:
     """Add ``reason`` (NULL when valid) and the typed columns of ``schema``.
 
     ``lines`` must carry ``text`` (cleaned line) and ``header`` (cleaned header
-    of its delivery, NULL when the delivery has none).
+    of its delivery, NULL when the delivery has none). Each field is parsed
+    once; the reason is derived from the parsed values.
     """
-    split = lines.selectExpr("*", "split(text, ',', -1) AS _f")
-    raw = {c.name: f"get(_f, {i})" for i, c in enumerate(schema.columns)}
-    missing = {n: f"({r} IS NULL OR {r} = 'NULL' OR {r} = '')" for n, r in raw.items()}
-    typed = {c.name: f"CASE WHEN NOT {missing[c.name]} THEN {_typed(raw[c.name], c.kind)} END"
-             for c in schema.columns}
-    bad_type = " OR ".join(f"(NOT {missing[c.name]} AND ({typed[c.name]}) IS NULL)"
-                           for c in schema.columns if c.kind != "string") or "false"
-    too_wide = " OR ".join(f"(NOT {missing[n]} AND char_length({raw[n]}) > {w})"
-                           for n, w in schema.widths.items()) or "false"
+    columns = schema.columns
+    fields = lines.selectExpr("*", "split(text, ',', -1) AS _f").selectExpr(
+        "*", *[f"get(_f, {i}) AS _r{i}" for i in range(len(columns))])
+    missing = [f"(_r{i} IS NULL OR _r{i} = 'NULL' OR _r{i} = '')" for i in range(len(columns))]
+    typed = fields.selectExpr("*", *[
+        f"CASE WHEN NOT {missing[i]} THEN {_typed(f'_r{i}', c.kind)} END AS {c.name}"
+        for i, c in enumerate(columns)])
+    bad_type = " OR ".join(f"(NOT {missing[i]} AND {c.name} IS NULL)"
+                           for i, c in enumerate(columns) if c.kind != "string") or "false"
+    too_wide = " OR ".join(f"(NOT {missing[i]} AND char_length(_r{i}) > {c.width})"
+                           for i, c in enumerate(columns) if c.width) or "false"
     reason = (f"CASE WHEN header IS NULL OR header != '{schema.header}' THEN 'header' "
-              f"WHEN size(_f) != {len(schema.columns)} THEN 'field_count' "
+              f"WHEN size(_f) != {len(columns)} THEN 'field_count' "
               f"WHEN {bad_type} THEN 'type' "
               f"WHEN {too_wide} THEN 'width' END AS reason")
-    return split.selectExpr(*[c for c in lines.columns], reason,
-                            *[f"{typed[c.name]} AS {c.name}" for c in schema.columns
-                              if c.name not in lines.columns])
+    return typed.selectExpr(*lines.columns, reason, *schema.names)
 
 
 def parsed_drops(drops: DataFrame, schema: RawSchema,
@@ -102,7 +104,7 @@ def parsed_drops(drops: DataFrame, schema: RawSchema,
     ``known_headers`` (file_path, received_at, header) adds headers seen
     earlier, for lines whose header line was delivered in another batch.
     """
-    own = drops.where(F.col("source") == schema.source)
+    own = spread(drops.where(F.col("source") == schema.source))
     headers = delivery_headers(own)
     if known_headers is not None:
         headers = headers.unionByName(known_headers.select(*DELIVERY, "header")).dropDuplicates(DELIVERY)

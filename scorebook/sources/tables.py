@@ -81,3 +81,14 @@ class Inputs:
     @property
     def dataset_tags(self) -> DataFrame:
         return self.table(DATASET_TAGS)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's cores when its scan yields fewer partitions.
+
+    A small input stored as one file arrives as one partition, leaving heavy
+    per-row work to a single task. Large inputs already arrive in many
+    partitions and are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
