@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorebook.plans import football
+from scorebook.plans.common import descending
 from scorebook.plans.datasets import REPORTS, STAGING_BUILDERS, STAGING_NAMES, Datasets
 from scorebook.plans.quality import load_rules, quality_report, rule_failures
 from scorebook.session import fresh_workspace
@@ -278,9 +279,4 @@ def incremental_weekly_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     matches = read_table(spark, root, MATCHES)
     write_weekly_team_table(matches, path)
     return incremental_weekly_refresh(spark, matches, path, INCREMENTAL_FROM_WEEK).orderBy(
-        *football_order())
-
-
-def football_order():
-    from scorebook.plans.common import descending
-    return descending(football.TEAM_ORDER)
+        *descending(football.TEAM_ORDER))
