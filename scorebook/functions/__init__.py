@@ -8,7 +8,7 @@ from scorebook.functions.numeric import (
     band, band_sql, clamp, clamp_sql, exact_mean, exact_mean_decimal, exact_mean_decimal_sql,
     exact_mean_sql, percentage, percentage_or_zero, percentage_or_zero_sql, percentage_sql, ratio,
     ratio_decimal_sql, ratio_sql, round_half_up, round_sql, sum_null_as_zero, sum_null_as_zero_sql,
-    to_decimal,
+    to_decimal, utc_date_sql, utc_hour_sql,
 )
 
 __all__ = [
@@ -16,5 +16,5 @@ __all__ = [
     "exact_mean_decimal_sql", "exact_mean_sql", "is_ipv4_sql", "match_outcome_sql", "percentage",
     "percentage_or_zero", "percentage_or_zero_sql", "percentage_sql", "points_sql", "ratio",
     "ratio_decimal_sql", "ratio_sql", "round_half_up", "round_sql", "sum_null_as_zero",
-    "sum_null_as_zero_sql", "to_decimal",
+    "sum_null_as_zero_sql", "to_decimal", "utc_date_sql", "utc_hour_sql",
 ]

@@ -71,6 +71,17 @@ def band_sql(expr: str, thresholds: list[tuple[float, str]], default: str) -> st
     return f"CASE {cases} ELSE '{default}' END"
 
 
+def utc_date_sql(ts: str) -> str:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return f"to_date(to_utc_timestamp({ts}, current_timezone()))"
+
+
+def utc_hour_sql(ts: str) -> str:
+    """A timestamp truncated to its hour in UTC, whatever the session time zone."""
+    return (f"from_utc_timestamp(date_trunc('HOUR', to_utc_timestamp({ts}, current_timezone())), "
+            f"current_timezone())")
+
+
 def sum_null_as_zero_sql(*exprs: str) -> str:
     """Add values, treating NULL as 0."""
     return " + ".join(f"coalesce({e}, 0)" for e in exprs) or "0"

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorebook.functions import utc_hour_sql
 from scorebook.plans.football import weekly_team_performance
 from scorebook.plans.incidents import is_critical
 from scorebook.plans.loads import latest_by_id
@@ -168,7 +169,7 @@ def delivery_counts(job: DropsStreamJob) -> DataFrame:
         bad = rejected_lines(df, known).groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("rejected_lines"))
         per = (df.groupBy(*DELIVERY).agg(F.first("source").alias("source"))
                .join(data, DELIVERY, "left").join(bad, DELIVERY, "left")
-               .select("source", F.date_trunc("hour", "received_at").alias("hour_start"), *DELIVERY,
+               .select("source", F.expr(utc_hour_sql("received_at")).alias("hour_start"), *DELIVERY,
                        F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
                        F.coalesce("rejected_lines", F.lit(0)).alias("rejected_lines")))
         partials.write(per, epoch)
