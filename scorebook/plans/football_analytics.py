@@ -212,6 +212,41 @@ def player_season_totals(stats: DataFrame, matches: DataFrame) -> DataFrame:
                           ratio_sql("goals * 90", "minutes_played", 2) + " AS goals_per_90")
 
 
+def team_discipline_by_season(stats: DataFrame, matches: DataFrame) -> DataFrame:
+    """Cards per team and season from player lines: matches with lines, cards and cards per match.
+
+    Player lines pair with every match row of equal id (repeats multiply);
+    lines without a team or a known match drop.
+    """
+    lines = stats.where("team IS NOT NULL").join(matches.select("match_id", "season"), "match_id")
+    per = _agg(lines, "season", "team", exprs=[
+        "count(DISTINCT match_id) AS matches",
+        "CAST(coalesce(sum(yellow_cards), 0) AS BIGINT) AS yellow_cards",
+        "CAST(coalesce(sum(red_cards), 0) AS BIGINT) AS red_cards"])
+    return per.selectExpr("season", "team", "matches", "yellow_cards", "red_cards",
+                          ratio_sql("yellow_cards", "matches", 2) + " AS yellows_per_match",
+                          ratio_sql("red_cards", "matches", 2) + " AS reds_per_match")
+
+
+WORKLOAD_MATCHES = 2
+
+
+def player_weekly_workload(stats: DataFrame, matches: DataFrame,
+                           heavy_matches: int = WORKLOAD_MATCHES) -> DataFrame:
+    """Matches and minutes per player in each calendar week (Monday start) of match dates.
+
+    ``congested`` marks weeks with at least ``heavy_matches`` distinct matches,
+    a workload signal for squad rotation.
+    """
+    dated = matches.where("match_date IS NOT NULL").selectExpr(
+        "match_id", "date_sub(match_date, (dayofweek(match_date) + 5) % 7) AS week_start")
+    lines = stats.where("player_name IS NOT NULL").join(dated, "match_id")
+    per = _agg(lines, "player_name", "team", "position", "week_start", exprs=[
+        "count(DISTINCT match_id) AS matches",
+        "CAST(coalesce(sum(minutes_played), 0) AS BIGINT) AS minutes"])
+    return per.selectExpr("*", f"matches >= {heavy_matches} AS congested")
+
+
 def _matches(spark, root):
     return read_table(spark, root, MATCHES)
 
@@ -272,5 +307,13 @@ def attendance_by_stadium_job(spark: SparkSession, root: str) -> DataFrame:
     return attendance_by_stadium(_matches(spark, root))
 
 
+def team_discipline_by_season_job(spark: SparkSession, root: str) -> DataFrame:
+    return team_discipline_by_season(_stats(spark, root), _matches(spark, root))
+
+
+def player_weekly_workload_job(spark: SparkSession, root: str) -> DataFrame:
+    return player_weekly_workload(_stats(spark, root), _matches(spark, root))
+
+
 def player_season_totals_job(spark: SparkSession, root: str) -> DataFrame:
     return player_season_totals(_stats(spark, root), _matches(spark, root))
