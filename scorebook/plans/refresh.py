@@ -20,6 +20,7 @@ import datetime as dt
 import uuid
 from functools import reduce
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,7 @@ GATED_SCHEMA = T.StructType([
     T.StructField("blocking_rules", T.ArrayType(T.LongType())),
 ])
 QUALITY_TABLE = "quality_report"
+PARALLEL_WRITES = 4  # independent report writes submitted as concurrent Spark jobs
 
 
 class StepFailed(RuntimeError):
@@ -112,6 +114,20 @@ class Refresh:
     def write_report(self, name: str) -> None:
         self.step(f"write-{name}", lambda: self.store.write(self.data[name], name))
 
+    def write_reports(self, names: list[str]) -> None:
+        """Write independent reports as concurrent Spark jobs; raise the first failure.
+
+        Every write finishes (or fails) before this returns, so the journal
+        records each finished step even when another one failed.
+        """
+        if not names:
+            return
+        with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(names))) as pool:
+            futures = [pool.submit(self.write_report, name) for name in names]
+        errors = [f.exception() for f in futures if f.exception() is not None]
+        if errors:
+            raise errors[0]
+
     def use_written(self, names: Iterable[str]) -> None:
         """Later reads of these reports use their stored tables."""
         for name in names:
@@ -146,8 +162,7 @@ class Refresh:
         reports = [t.dataset for t in self.tags if t.layer == "analytics"]
         weeks = self.data.player_weeks.persist()  # feeds two reports; computed once
         try:
-            for name in reports:
-                self.write_report(name)
+            self.write_reports(reports)
         finally:
             weeks.unpersist()
         self.use_written(reports)
@@ -166,8 +181,7 @@ class Refresh:
         names = [t.dataset for t in selected]
         self.publish_staging([n for n in names if n in STAGING_NAMES])
         reports = [n for n in names if n in REPORTS]
-        for name in reports:
-            self.write_report(name)
+        self.write_reports(reports)
         self.use_written(reports)
         checked = [n for n in names if n in STAGING_NAMES or n in REPORTS]
         quality = (self.write_quality(checked) if checked
@@ -185,9 +199,8 @@ class Refresh:
         results = []
         for tag in (t for t in self.tags if t.layer == "analytics"):
             blocking = sorted(i for rel in tag.upstream for i in failing.get(rel, []))
-            if not blocking:
-                self.write_report(tag.dataset)
             results.append((tag.dataset, not blocking, blocking))
+        self.write_reports([name for name, refreshed, _ in results if refreshed])
         return self.spark.createDataFrame(results, GATED_SCHEMA)
 
 
