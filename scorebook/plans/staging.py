@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.functions import match_outcome_sql, percentage_or_zero_sql
-from scorebook.sources.schemas import INCIDENT_SCHEMA, MATCH_SCHEMA, PLAYER_STAT_SCHEMA
+from scorebook.sources.schemas import INCIDENT_SCHEMA, PLAYER_STAT_SCHEMA
 from scorebook.sources.storage import publish_view
 from scorebook.sources.tables import INCIDENTS, MATCHES, PLAYER_STATS, read_table
 
