@@ -110,6 +110,33 @@ def _team_results(matches: DataFrame, *keys: str) -> DataFrame:
     return side_records(scored, *keys).selectExpr("*", points_sql("own", "other") + " AS points")
 
 
+# Within a date: match id, then home before away; repeated rows of one side are
+# interchangeable and are taken in score order, so the result is the same on every run.
+SIDE_ORDER = "match_id, CASE WHEN side = 'home' THEN 0 ELSE 1 END, own, other"
+
+
+def team_sequence(results: DataFrame, measures: list[str]) -> DataFrame:
+    """Each appearance's 1-based position in its team's order and running totals.
+
+    Order is match_date, then ``SIDE_ORDER``. Adds ``ord`` and
+    ``<measure>_total`` (sum up to and including the appearance). No window
+    holds a whole team: totals per (team, date) get running sums over the
+    team's dates (at most one row per calendar day), and the appearances of one
+    team on one date are numbered inside that small group.
+    """
+    before = ("OVER (PARTITION BY team ORDER BY match_date "
+              "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+    days = (_agg(results, "team", "match_date", exprs=[
+                "count(1) AS day_n", *[f"sum({m}) AS day_{m}" for m in measures]])
+            .selectExpr("team", "match_date", f"coalesce(sum(day_n) {before}, 0) AS n_before",
+                        *[f"coalesce(sum(day_{m}) {before}, 0) AS {m}_before" for m in measures]))
+    within = (f"OVER (PARTITION BY team, match_date ORDER BY {SIDE_ORDER} "
+              "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
+    return (results.join(days, ["team", "match_date"])
+            .selectExpr(*results.columns, f"n_before + count(1) {within} AS ord",
+                        *[f"{m}_before + sum({m}) {within} AS {m}_total" for m in measures]))
+
+
 def season_standings(matches: DataFrame) -> DataFrame:
     """League table after every week of each season, positions shared on full ties."""
     results = _team_results(matches.where("season IS NOT NULL AND week IS NOT NULL"),
@@ -130,22 +157,33 @@ def season_standings(matches: DataFrame) -> DataFrame:
         f"sum(coalesce(w_points, 0)) {to_date} AS points",
         f"CAST(sum(coalesce(w_for, 0)) {to_date} AS BIGINT) AS goals_for",
         f"CAST(sum(coalesce(w_against, 0)) {to_date} AS BIGINT) AS goals_against")
-    return table.selectExpr(
-        "*", "goals_for - goals_against AS goal_difference",
-        "CAST(rank() OVER (PARTITION BY season, week ORDER BY points DESC, "
-        "goals_for - goals_against DESC, goals_for DESC) AS INT) AS position")
+    table = table.selectExpr("*", "goals_for - goals_against AS goal_difference")
+    # Position = 1 + teams strictly ahead, from counts per distinct standing; that
+    # table is bounded by the range of points and goals, not by the number of teams.
+    keys = ["season", "week", "points", "goal_difference", "goals_for"]
+    ahead = ("OVER (PARTITION BY season, week ORDER BY points DESC, goal_difference DESC, "
+             "goals_for DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+    positions = _agg(table, *keys, exprs=["count(1) AS n"]).selectExpr(
+        *keys, f"CAST(coalesce(sum(n) {ahead}, 0) + 1 AS INT) AS position")
+    return table.join(positions, keys).select(
+        "season", "week", "team", "played", "points", "goals_for", "goals_against",
+        "goal_difference", "position")
 
 
 def rolling_team_form(matches: DataFrame, window: int = ROLLING_MATCHES) -> DataFrame:
-    """Points over each appearance and the team's ``window - 1`` previous ones."""
+    """Points over each appearance and the team's ``window - 1`` previous ones.
+
+    The window sum is the difference of running totals at this appearance and
+    ``window`` appearances earlier, found by an equi-join on (team, position),
+    so no task has to hold a whole team's history.
+    """
     results = _team_results(matches.where("match_date IS NOT NULL"), "match_id", "match_date")
-    recent = (f"OVER (PARTITION BY team ORDER BY match_date, match_id, "
-              f"CASE WHEN side = 'home' THEN 0 ELSE 1 END "
-              f"ROWS BETWEEN {window - 1} PRECEDING AND CURRENT ROW)")
-    return results.selectExpr(
-        "team", "match_id", "match_date", "CAST(points AS INT) AS points",
-        f"CAST(sum(points) {recent} AS BIGINT) AS points_last5",
-        f"CAST(count(1) {recent} AS INT) AS matches_in_window")
+    seq = team_sequence(results, ["points"])
+    earlier = seq.selectExpr("team AS e_team", f"ord + {window} AS e_ord", "points_total AS e_total")
+    return (seq.join(earlier, F.expr("team = e_team AND ord = e_ord"), "left")
+            .selectExpr("team", "match_id", "match_date", "CAST(points AS INT) AS points",
+                        "CAST(points_total - coalesce(e_total, 0) AS BIGINT) AS points_last5",
+                        f"CAST(least(ord, {window}) AS INT) AS matches_in_window"))
 
 
 def head_to_head(matches: DataFrame) -> DataFrame:
