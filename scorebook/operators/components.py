@@ -1,8 +1,8 @@
 """Connected components of a large undirected graph, as DataFrame iterations.
 
-Every node starts labelled with itself. Each round (1) hands every node the
-least label among its neighbours and itself, then (2) jumps pointers: a node
-takes the label of its label. Labels only decrease, so the process ends when
+Every node starts labelled with the least of itself and its neighbours. Each
+round (1) hands every node the least label among its neighbours and itself,
+then (2) jumps pointers: a node takes the label of its label. Labels only decrease, so the process ends when
 a round changes nothing; pointer jumping makes long chains collapse in a
 logarithmic number of rounds. Each round's labels are checkpointed to the
 shared checkpoint folder, which cuts the plan lineage and survives the loss
@@ -35,7 +35,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
              .where("a != b")
              .distinct()
              .checkpoint())
-    labels = nodes.selectExpr("node").distinct().selectExpr("node", "node AS label").checkpoint()
+    nearest = links.groupBy(F.col("a").alias("node")).agg(F.expr("min(b) AS nearest"))
+    labels = (nodes.selectExpr("node").distinct().join(nearest, "node", "left")
+              .selectExpr("node", "least(node, coalesce(nearest, node)) AS label")
+              .checkpoint())
     for _ in range(max_rounds):
         offered = (links.join(labels.selectExpr("node AS a", "label"), "a")
                    .groupBy(F.col("b").alias("node"))
