@@ -8,10 +8,11 @@ from scorebook.sources.drops import valid_rows
 from scorebook.sources.schemas import INCIDENT_SCHEMA
 from scorebook.sources.tables import read_table
 from scorebook.streaming.drops import DropsStreamJob, earliest_delivery, ingest_incidents
+from tests.compare import normalized
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return normalized(df.collect())
 
 
 def test_ingest_resumes_without_loss_or_repeats(spark, sf0001, tmp_path):
@@ -31,3 +32,28 @@ def test_ingest_resumes_without_loss_or_repeats(spark, sf0001, tmp_path):
     assert 0 < len(first) <= len(final)
     assert final == expected
     assert again == final
+
+
+def test_upsert_and_weekly_table_streams_equal_their_batch_forms(spark, sf0001, tmp_path):
+    from scorebook.plans.football import weekly_team_performance
+    from scorebook.plans.loads import latest_by_id
+    from scorebook.sources.schemas import MATCH_SCHEMA
+    from scorebook.streaming.drops import upsert_incidents, weekly_team_table
+
+    drops = read_table(spark, sf0001, "csv_drops")
+    base = read_table(spark, sf0001, "incident_reports")
+    cut = drops.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    inputs = str(tmp_path / "landing")
+    target = os.path.join(inputs, "csv_drops.parquet")
+    drops.where(F.col("received_at") <= cut).write.parquet(target)
+    workspace = str(tmp_path / "work")
+    upsert_incidents(DropsStreamJob(spark, inputs, workspace), base).count()
+    weekly_team_table(DropsStreamJob(spark, inputs, workspace)).count()
+    drops.where(F.col("received_at") > cut).write.mode("append").parquet(target)
+
+    upserted = _rows(upsert_incidents(DropsStreamJob(spark, inputs, workspace), base))
+    assert upserted == _rows(latest_by_id(base, valid_rows(drops, INCIDENT_SCHEMA), INCIDENT_SCHEMA))
+    weekly = _rows(weekly_team_table(DropsStreamJob(spark, inputs, workspace)))
+    empty = spark.createDataFrame([], MATCH_SCHEMA.struct)
+    current = latest_by_id(empty, valid_rows(drops, MATCH_SCHEMA), MATCH_SCHEMA)
+    assert weekly == _rows(weekly_team_performance(current))
