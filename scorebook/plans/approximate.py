@@ -49,9 +49,9 @@ def approx_heavy_source_ips(incidents: DataFrame, share: float = HEAVY_SHARE,
     of the total; that is the cut. With 2000 counters an address below 0.9% of
     the total never reaches it, and every estimate is within 0.05% of the total.
     """
-    estimates, total = heavy_hitters(incidents.where(F.col("source_ip").isNotNull()),
-                                     "source_ip", counters)
-    t = total.first()["total"] or 0
+    sources = incidents.where("source_ip IS NOT NULL").select("source_ip")
+    estimates, _ = heavy_hitters(sources, "source_ip", counters)
+    t = sources.count()  # counted in the JVM, so the summary pass runs once
     floor = (share - 1.0 / (counters + 1)) * t
     return (estimates.where(F.col("estimate") >= F.lit(floor))
             .select(F.col("value").alias("source_ip"),
