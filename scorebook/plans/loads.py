@@ -31,6 +31,38 @@ def load_drops(drops: DataFrame, schema: RawSchema) -> DataFrame:
     return valid_rows(drops, schema)
 
 
+def versions(base: DataFrame | None, lines: DataFrame | None, schema: RawSchema) -> DataFrame:
+    """(_id, version) candidates: base rows with priority 0, delivered lines with priority 1.
+
+    ``version`` orders by (priority, received_at, file_path, line_no, values),
+    so its maximum per id is the latest delivered line, or else the greatest
+    base row. Rows with a NULL id are left out.
+    """
+    key = schema.names[0]
+    values = F.struct(*[F.col(c) for c in schema.names])
+    frames = []
+    if lines is not None:
+        frames.append(lines.where(F.col(key).isNotNull()).select(
+            F.col(key).alias("_id"),
+            F.struct(F.lit(1).alias("priority"), "received_at", "file_path", "line_no",
+                     values.alias("row")).alias("version")))
+    if base is not None:
+        frames.append(base.where(F.col(key).isNotNull()).select(
+            F.col(key).alias("_id"),
+            F.struct(F.lit(0).alias("priority"), F.lit(None).cast("timestamp").alias("received_at"),
+                     F.lit(None).cast("string").alias("file_path"),
+                     F.lit(None).cast("int").alias("line_no"), values.alias("row")).alias("version")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def newest_versions(candidates: DataFrame) -> DataFrame:
+    """(_id, version) with the greatest version per id; one aggregation, combined map-side."""
+    return candidates.groupBy("_id").agg(F.max("version").alias("version"))
+
+
 def latest_by_id(base: DataFrame, lines: DataFrame, schema: RawSchema) -> DataFrame:
     """Upsert: per non-NULL id, its latest delivered line, else one of its base rows.
 
@@ -38,21 +70,7 @@ def latest_by_id(base: DataFrame, lines: DataFrame, schema: RawSchema) -> DataFr
     Among base rows of one id, the greatest by value is kept, so the result is
     the same on every run.
     """
-    key = schema.names[0]
-    values = F.struct(*[F.col(c) for c in schema.names])
-    from_lines = lines.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("_id"),
-        F.struct(F.lit(1).alias("priority"), "received_at", "file_path", "line_no",
-                 values.alias("row")).alias("version"))
-    from_base = base.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("_id"),
-        F.struct(F.lit(0).alias("priority"), F.lit(None).cast("timestamp").alias("received_at"),
-                 F.lit(None).cast("string").alias("file_path"),
-                 F.lit(None).cast("int").alias("line_no"), values.alias("row")).alias("version"))
-    return (from_lines.unionByName(from_base)
-            .groupBy("_id")
-            .agg(F.max("version").alias("version"))
-            .select("version.row.*"))
+    return newest_versions(versions(base, lines, schema)).select("version.row.*")
 
 
 def _loaded(spark: SparkSession, root: str, schema: RawSchema) -> DataFrame:

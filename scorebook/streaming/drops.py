@@ -15,8 +15,8 @@ doubles lines. The current tables are folds of those logs:
     weekly teams    weekly team report over the latest line per match id
 
 Folding on read keeps every micro-batch an append; the fold is one
-aggregation with map-side combining, and a compaction job can fold old
-epochs into a snapshot when the log grows.
+aggregation with map-side combining. ``compact_upserts`` folds the upsert log
+into a snapshot, after which reads combine the snapshot with newer epochs only.
 """
 
 from __future__ import annotations
@@ -30,10 +30,11 @@ from pyspark.sql import types as T
 from scorebook.functions import utc_hour_sql
 from scorebook.plans.football import weekly_team_performance
 from scorebook.plans.incidents import is_critical
-from scorebook.plans.loads import latest_by_id
+from scorebook.plans.loads import latest_by_id, newest_versions, versions
 from scorebook.session import fresh_workspace
 from scorebook.sources.drops import DELIVERY, data_lines, delivery_headers, rejected_lines, valid_rows
 from scorebook.sources.schemas import INCIDENT_SCHEMA, MATCH_SCHEMA
+from scorebook.sources.storage import ReportStore
 from scorebook.sources.tables import CSV_DROPS, INCIDENTS, read_table, table_path
 
 DROPS_SCHEMA = T.StructType([
@@ -70,14 +71,27 @@ class ChangeLog:
     def write(self, df: DataFrame, epoch: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.folder}/epoch={epoch}")
 
-    def read(self) -> DataFrame:
+    def _scan(self) -> DataFrame:
         try:
-            return self.spark.read.schema(self.ddl).parquet(self.folder)
+            return (self.spark.read.schema(f"{self.ddl}, epoch BIGINT")
+                    .option("basePath", self.folder).parquet(self.folder))
         except Exception as error:  # no epoch written yet
             if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-                return self.spark.createDataFrame([], self.ddl)
+                return self.spark.createDataFrame([], f"{self.ddl}, epoch BIGINT")
             raise
 
+    def read(self, after: int | None = None) -> DataFrame:
+        """Logged rows, only of epochs after ``after`` when given (the others are pruned)."""
+        rows = self._scan()
+        if after is not None:
+            rows = rows.where(F.col("epoch") > F.lit(after))
+        return rows.drop("epoch")
+
+    def newest_epoch(self) -> int | None:
+        """The highest logged epoch (answered from folder names, without reading files)."""
+        newest = self._scan().agg(F.max("epoch")).first()[0]
+        return None if newest is None else int(newest)
+
 
 def _ddl(schema) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
@@ -151,13 +165,63 @@ def critical_alerts(job: DropsStreamJob) -> DataFrame:
     return earliest_delivery(alerts.read(), ALERT_COLUMNS)
 
 
+UPSERT_LOG = "incident_updates"
+UPSERT_STATE = "incident_upserts"
+
+
+def _upsert_log(job: DropsStreamJob) -> ChangeLog:
+    return job.log(UPSERT_LOG, _lines_ddl(INCIDENT_SCHEMA))
+
+
+def _state_store(job: DropsStreamJob) -> ReportStore:
+    return ReportStore(job.spark, f"{job.workspace}/state")
+
+
+def upsert_candidates(job: DropsStreamJob, base: DataFrame) -> DataFrame:
+    """(_id, version) candidates of the current incident table.
+
+    With a compacted snapshot: the snapshot plus lines of later epochs; else the
+    base table plus every logged line. Snapshot versions keep their ordering key,
+    so a late file with older lines still cannot override them.
+    """
+    log, store = _upsert_log(job), _state_store(job)
+    marker = f"{UPSERT_STATE}.epoch"
+    if store.exists(UPSERT_STATE) and store.marked(marker):
+        folded = int(store.read_mark(marker))
+        return store.read(UPSERT_STATE).unionByName(
+            versions(None, log.read(after=folded), INCIDENT_SCHEMA))
+    return versions(base, log.read(), INCIDENT_SCHEMA)
+
+
+def current_incidents(job: DropsStreamJob, base: DataFrame) -> DataFrame:
+    """The incident table as of every logged update."""
+    return newest_versions(upsert_candidates(job, base)).select("version.row.*")
+
+
+def compact_upserts(job: DropsStreamJob, base: DataFrame) -> int | None:
+    """Fold the upsert log up to its newest epoch into a snapshot; returns that epoch.
+
+    The snapshot is written before the marker naming its epoch, so a stop in
+    between leaves a marker that is older than the snapshot, and re-reading the
+    epochs after it changes nothing (taking the newest version is idempotent).
+    """
+    newest = _upsert_log(job).newest_epoch()
+    if newest is None:
+        return None
+    store = _state_store(job)
+    candidates = upsert_candidates(job, base)
+    store.write(newest_versions(candidates), UPSERT_STATE)
+    store.mark(f"{UPSERT_STATE}.epoch", str(newest))
+    return newest
+
+
 def upsert_incidents(job: DropsStreamJob, base: DataFrame) -> DataFrame:
-    lines = job.log("incident_updates", _lines_ddl(INCIDENT_SCHEMA))
+    lines = _upsert_log(job)
 
     def handle(df, epoch, known):
         lines.write(valid_rows(df, INCIDENT_SCHEMA, known), epoch)
     job.run("incident_upsert", handle)
-    return latest_by_id(base, lines.read(), INCIDENT_SCHEMA)
+    return current_incidents(job, base)
 
 
 def delivery_counts(job: DropsStreamJob) -> DataFrame:

@@ -57,3 +57,26 @@ def test_upsert_and_weekly_table_streams_equal_their_batch_forms(spark, sf0001,
     empty = spark.createDataFrame([], MATCH_SCHEMA.struct)
     current = latest_by_id(empty, valid_rows(drops, MATCH_SCHEMA), MATCH_SCHEMA)
     assert weekly == _rows(weekly_team_performance(current))
+
+
+def test_compacted_upserts_equal_the_uncompacted_fold(spark, sf0001, tmp_path):
+    from scorebook.plans.loads import latest_by_id
+    from scorebook.streaming.drops import compact_upserts, upsert_incidents
+
+    drops = read_table(spark, sf0001, "csv_drops")
+    base = read_table(spark, sf0001, "incident_reports")
+    cut = drops.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    inputs = str(tmp_path / "landing")
+    target = os.path.join(inputs, "csv_drops.parquet")
+    drops.where(F.col("received_at") <= cut).write.parquet(target)
+    workspace = str(tmp_path / "work")
+    before = _rows(upsert_incidents(DropsStreamJob(spark, inputs, workspace), base))
+    assert compact_upserts(DropsStreamJob(spark, inputs, workspace), base) is not None
+    assert _rows(upsert_incidents(DropsStreamJob(spark, inputs, workspace), base)) == before
+
+    drops.where(F.col("received_at") > cut).write.mode("append").parquet(target)
+    after = _rows(upsert_incidents(DropsStreamJob(spark, inputs, workspace), base))
+    assert after == _rows(latest_by_id(base, valid_rows(drops, INCIDENT_SCHEMA), INCIDENT_SCHEMA))
+    compact_upserts(DropsStreamJob(spark, inputs, workspace), base)
+    compact_upserts(DropsStreamJob(spark, inputs, workspace), base)
+    assert _rows(upsert_incidents(DropsStreamJob(spark, inputs, workspace), base)) == after
