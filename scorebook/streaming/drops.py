@@ -15,8 +15,9 @@ doubles lines. The current tables are folds of those logs:
     weekly teams    weekly team report over the latest line per match id
 
 Folding on read keeps every micro-batch an append; the fold is one
-aggregation with map-side combining. ``compact_upserts`` folds the upsert log
-into a snapshot, after which reads combine the snapshot with newer epochs only.
+aggregation with map-side combining. ``compact_upserts`` and
+``compact_match_lines`` fold a latest-version log into a snapshot, after which
+reads combine the snapshot with newer epochs only.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 from scorebook.functions import utc_hour_sql
 from scorebook.plans.football import weekly_team_performance
 from scorebook.plans.incidents import is_critical
-from scorebook.plans.loads import latest_by_id, newest_versions, versions
+from scorebook.plans.loads import newest_versions, versions
 from scorebook.session import fresh_workspace
 from scorebook.sources.drops import DELIVERY, data_lines, delivery_headers, rejected_lines, valid_rows
 from scorebook.sources.schemas import INCIDENT_SCHEMA, MATCH_SCHEMA
@@ -166,57 +167,62 @@ def critical_alerts(job: DropsStreamJob) -> DataFrame:
 
 
 UPSERT_LOG = "incident_updates"
-UPSERT_STATE = "incident_upserts"
-
-
-def _upsert_log(job: DropsStreamJob) -> ChangeLog:
-    return job.log(UPSERT_LOG, _lines_ddl(INCIDENT_SCHEMA))
+MATCH_LOG = "match_lines"
 
 
 def _state_store(job: DropsStreamJob) -> ReportStore:
     return ReportStore(job.spark, f"{job.workspace}/state")
 
 
-def upsert_candidates(job: DropsStreamJob, base: DataFrame) -> DataFrame:
-    """(_id, version) candidates of the current incident table.
+def latest_candidates(job: DropsStreamJob, log_name: str, schema, base: DataFrame | None) -> DataFrame:
+    """(_id, version) candidates of a latest-version table fed by the log ``log_name``.
 
     With a compacted snapshot: the snapshot plus lines of later epochs; else the
-    base table plus every logged line. Snapshot versions keep their ordering key,
-    so a late file with older lines still cannot override them.
+    base table (if any) plus every logged line. Snapshot versions keep their
+    ordering key, so a late file with older lines still cannot override them.
     """
-    log, store = _upsert_log(job), _state_store(job)
-    marker = f"{UPSERT_STATE}.epoch"
-    if store.exists(UPSERT_STATE) and store.marked(marker):
+    log, store = job.log(log_name, _lines_ddl(schema)), _state_store(job)
+    marker = f"{log_name}.epoch"
+    if store.exists(log_name) and store.marked(marker):
         folded = int(store.read_mark(marker))
-        return store.read(UPSERT_STATE).unionByName(
-            versions(None, log.read(after=folded), INCIDENT_SCHEMA))
-    return versions(base, log.read(), INCIDENT_SCHEMA)
-
-
-def current_incidents(job: DropsStreamJob, base: DataFrame) -> DataFrame:
-    """The incident table as of every logged update."""
-    return newest_versions(upsert_candidates(job, base)).select("version.row.*")
+        return store.read(log_name).unionByName(versions(None, log.read(after=folded), schema))
+    return versions(base, log.read(), schema)
 
 
-def compact_upserts(job: DropsStreamJob, base: DataFrame) -> int | None:
-    """Fold the upsert log up to its newest epoch into a snapshot; returns that epoch.
+def compact_latest(job: DropsStreamJob, log_name: str, schema, base: DataFrame | None) -> int | None:
+    """Fold a latest-version log up to its newest epoch into a snapshot; returns that epoch.
 
     The snapshot is written before the marker naming its epoch, so a stop in
     between leaves a marker that is older than the snapshot, and re-reading the
     epochs after it changes nothing (taking the newest version is idempotent).
     """
-    newest = _upsert_log(job).newest_epoch()
+    newest = job.log(log_name, _lines_ddl(schema)).newest_epoch()
     if newest is None:
         return None
     store = _state_store(job)
-    candidates = upsert_candidates(job, base)
-    store.write(newest_versions(candidates), UPSERT_STATE)
-    store.mark(f"{UPSERT_STATE}.epoch", str(newest))
+    store.write(newest_versions(latest_candidates(job, log_name, schema, base)), log_name)
+    store.mark(f"{log_name}.epoch", str(newest))
     return newest
 
 
+def current_incidents(job: DropsStreamJob, base: DataFrame) -> DataFrame:
+    """The incident table as of every logged update."""
+    return newest_versions(latest_candidates(job, UPSERT_LOG, INCIDENT_SCHEMA, base)).select(
+        "version.row.*")
+
+
+def compact_upserts(job: DropsStreamJob, base: DataFrame) -> int | None:
+    """Fold the incident update log into a snapshot."""
+    return compact_latest(job, UPSERT_LOG, INCIDENT_SCHEMA, base)
+
+
+def compact_match_lines(job: DropsStreamJob) -> int | None:
+    """Fold the delivered match line log into a snapshot of the current match set."""
+    return compact_latest(job, MATCH_LOG, MATCH_SCHEMA, None)
+
+
 def upsert_incidents(job: DropsStreamJob, base: DataFrame) -> DataFrame:
-    lines = _upsert_log(job)
+    lines = job.log(UPSERT_LOG, _lines_ddl(INCIDENT_SCHEMA))
 
     def handle(df, epoch, known):
         lines.write(valid_rows(df, INCIDENT_SCHEMA, known), epoch)
@@ -245,13 +251,13 @@ def delivery_counts(job: DropsStreamJob) -> DataFrame:
 
 
 def weekly_team_table(job: DropsStreamJob) -> DataFrame:
-    lines = job.log("match_lines", _lines_ddl(MATCH_SCHEMA))
+    lines = job.log(MATCH_LOG, _lines_ddl(MATCH_SCHEMA))
 
     def handle(df, epoch, known):
         lines.write(valid_rows(df, MATCH_SCHEMA, known), epoch)
     job.run("weekly_team_table", handle)
-    empty = job.spark.createDataFrame([], MATCH_SCHEMA.struct)
-    return weekly_team_performance(latest_by_id(empty, lines.read(), MATCH_SCHEMA))
+    current = newest_versions(latest_candidates(job, MATCH_LOG, MATCH_SCHEMA, None))
+    return weekly_team_performance(current.select("version.row.*"))
 
 
 def _new_stream(spark: SparkSession, root: str, label: str) -> DropsStreamJob:

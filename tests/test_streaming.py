@@ -80,3 +80,20 @@ def test_compacted_upserts_equal_the_uncompacted_fold(spark, sf0001, tmp_path):
     compact_upserts(DropsStreamJob(spark, inputs, workspace), base)
     compact_upserts(DropsStreamJob(spark, inputs, workspace), base)
     assert _rows(upsert_incidents(DropsStreamJob(spark, inputs, workspace), base)) == after
+
+
+def test_compacted_match_lines_give_the_same_weekly_table(spark, sf0001, tmp_path):
+    from scorebook.streaming.drops import compact_match_lines, weekly_team_table
+
+    drops = read_table(spark, sf0001, "csv_drops")
+    cut = drops.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    inputs = str(tmp_path / "landing")
+    target = os.path.join(inputs, "csv_drops.parquet")
+    drops.where(F.col("received_at") <= cut).write.parquet(target)
+    workspace = str(tmp_path / "work")
+    weekly_team_table(DropsStreamJob(spark, inputs, workspace)).count()
+    compact_match_lines(DropsStreamJob(spark, inputs, workspace))
+    drops.where(F.col("received_at") > cut).write.mode("append").parquet(target)
+    compacted = _rows(weekly_team_table(DropsStreamJob(spark, inputs, workspace)))
+    fresh = _rows(weekly_team_table(DropsStreamJob(spark, str(tmp_path / "landing"), str(tmp_path / "other"))))
+    assert compacted == fresh
