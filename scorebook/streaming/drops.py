@@ -145,8 +145,34 @@ def earliest_delivery(lines: DataFrame, columns: list[str]) -> DataFrame:
 ALERT_COLUMNS = ["incident_id", "incident_date", "incident_type", "impact_score", "region"]
 
 
+INGEST_LOG = "incident_lines"
+ALERT_LOG = "alerts"
+
+
+def earliest_candidates(job: DropsStreamJob, log_name: str, ddl: str) -> DataFrame:
+    """Logged lines of an earliest-delivery table: a compacted snapshot plus newer epochs."""
+    log, store = job.log(log_name, ddl), _state_store(job)
+    marker = f"{log_name}.epoch"
+    if store.exists(log_name) and store.marked(marker):
+        folded = int(store.read_mark(marker))
+        return store.read(log_name).unionByName(log.read(after=folded), allowMissingColumns=True)
+    return log.read()
+
+
+def compact_earliest(job: DropsStreamJob, log_name: str, ddl: str, columns: list[str]) -> int | None:
+    """Fold an earliest-delivery log up to its newest epoch into a snapshot; returns that epoch."""
+    newest = job.log(log_name, ddl).newest_epoch()
+    if newest is None:
+        return None
+    store = _state_store(job)
+    store.write(earliest_delivery(earliest_candidates(job, log_name, ddl), columns), log_name)
+    store.mark(f"{log_name}.epoch", str(newest))
+    return newest
+
+
 def ingest_incidents(job: DropsStreamJob) -> DataFrame:
-    lines = job.log("incident_lines", _lines_ddl(INCIDENT_SCHEMA))
+    ddl = _lines_ddl(INCIDENT_SCHEMA)
+    lines = job.log(INGEST_LOG, ddl)
     quarantine = job.log("quarantine", "source string, file_path string, received_at timestamp, "
                                        "line_no int, reason string, line string")
 
@@ -154,16 +180,27 @@ def ingest_incidents(job: DropsStreamJob) -> DataFrame:
         lines.write(valid_rows(df, INCIDENT_SCHEMA, known), epoch)
         quarantine.write(rejected_lines(df.where(F.col("source") == INCIDENT_SCHEMA.source), known), epoch)
     job.run("incident_ingest", handle)
-    return earliest_delivery(lines.read(), INCIDENT_SCHEMA.names)
+    return earliest_delivery(earliest_candidates(job, INGEST_LOG, ddl), INCIDENT_SCHEMA.names)
+
+
+def compact_ingested(job: DropsStreamJob) -> int | None:
+    """Fold the ingested incident lines into a snapshot of earliest deliveries."""
+    return compact_earliest(job, INGEST_LOG, _lines_ddl(INCIDENT_SCHEMA), INCIDENT_SCHEMA.names)
 
 
 def critical_alerts(job: DropsStreamJob) -> DataFrame:
-    alerts = job.log("alerts", _lines_ddl(INCIDENT_SCHEMA))
+    ddl = _lines_ddl(INCIDENT_SCHEMA)
+    alerts = job.log(ALERT_LOG, ddl)
 
     def handle(df, epoch, known):
         alerts.write(valid_rows(df, INCIDENT_SCHEMA, known).where(is_critical()), epoch)
     job.run("critical_alerts", handle)
-    return earliest_delivery(alerts.read(), ALERT_COLUMNS)
+    return earliest_delivery(earliest_candidates(job, ALERT_LOG, ddl), ALERT_COLUMNS)
+
+
+def compact_alerts(job: DropsStreamJob) -> int | None:
+    """Fold the alert log into a snapshot of earliest deliveries."""
+    return compact_earliest(job, ALERT_LOG, _lines_ddl(INCIDENT_SCHEMA), ALERT_COLUMNS)
 
 
 UPSERT_LOG = "incident_updates"

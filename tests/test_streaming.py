@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from scorebook.sources.drops import valid_rows
 from scorebook.sources.schemas import INCIDENT_SCHEMA
 from scorebook.sources.tables import read_table
-from scorebook.streaming.drops import DropsStreamJob, earliest_delivery, ingest_incidents
+from scorebook.streaming.drops import (
+    DropsStreamJob, compact_ingested, earliest_delivery, ingest_incidents,
+)
 from tests.compare import normalized
 
 
@@ -24,6 +26,8 @@ def test_ingest_resumes_without_loss_or_repeats(spark, sf0001, tmp_path):
     workspace = str(tmp_path / "work")
 
     first = _rows(ingest_incidents(DropsStreamJob(spark, inputs, workspace)))
+    compact_ingested(DropsStreamJob(spark, inputs, workspace))
+    assert _rows(ingest_incidents(DropsStreamJob(spark, inputs, workspace))) == first
     drops.where(F.col("received_at") > cut).write.mode("append").parquet(target)
     final = _rows(ingest_incidents(DropsStreamJob(spark, inputs, workspace)))
     again = _rows(ingest_incidents(DropsStreamJob(spark, inputs, workspace)))
