@@ -1,56 +1,79 @@
 """Connected components of a large undirected graph, as DataFrame iterations.
 
-Every node starts labelled with the least of itself and its neighbours. Each
-round (1) hands every node the least label among its neighbours and itself,
-then (2) jumps pointers: a node takes the label of its label. Labels only decrease, so the process ends when
-a round changes nothing; pointer jumping makes long chains collapse in a
-logarithmic number of rounds. Each round's labels are checkpointed to the
-shared checkpoint folder, which cuts the plan lineage and survives the loss
-of an executor.
-
-The neighbour step is an equi-join of edges with labels followed by a
-``min`` aggregation; a node with very many edges is a skewed join key, which
-adaptive execution splits, and the aggregation combines map-side.
+Alternating star steps rewire the edges until every node points straight at
+the least node of its component. A large-star step links each node's greater
+neighbours to the least node around it; a small-star step links the lesser
+ones. Both keep the components, and neither needs a node's neighbours in one
+place: the least neighbour is a ``min`` over numbers, which combines before
+the shuffle, and joining it back is an equi-join that adaptive execution can
+split at a hub. Long chains shrink by more than half in a round, so the loop
+runs until a round changes nothing, without a limit on rounds.
+
+Each round is checkpointed to the shared checkpoint folder, which cuts the
+lineage and survives the loss of an executor.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scorebook.session import checkpoint_root
 
-MAX_ROUNDS = 100
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.selectExpr("hi AS u", "lo AS v").unionByName(links.selectExpr("lo AS u", "hi AS v"))
+    least = both.groupBy("u").agg({"v": "min"}).toDF("u", "m").selectExpr("u", "least(u, m) AS m")
+    return both.join(least, "u").where("v > u").selectExpr("v AS hi", "m AS lo")
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("hi").agg({"lo": "min"}).toDF("hi", "m")
+    moved = links.join(least, "hi").where("lo != m").selectExpr("lo AS hi", "m AS lo")
+    return moved.unionByName(least.selectExpr("hi", "m AS lo")).distinct()
+
+
+def _state(links: DataFrame) -> tuple:
+    """Number and checksum of the links, to see whether a round changed any."""
+    return tuple(links.selectExpr(
+        "count(*)", "bit_xor(xxhash64(hi, lo))", "sum(CAST(lo AS DECIMAL(38, 0)))").first())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node on an edge to another node.
+
+    ``edges`` has numeric columns ``src`` and ``dst``; repeated edges, loops and
+    NULLs do no harm. ``component`` is the least node of the component. Nodes
+    without such an edge are their own component and are not returned.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = (edges.where("src != dst")
+             .selectExpr("greatest(src, dst) AS hi", "least(src, dst) AS lo")
+             .distinct().checkpoint())
+    state = _state(links)
+    while True:
+        links = _small_star(_large_star(links)).checkpoint()
+        before, state = state, _state(links)
+        if state == before:
+            break
+    return (links.selectExpr("hi AS node", "lo AS component")
+            .unionByName(links.selectExpr("lo AS node", "lo AS component").distinct()))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): ``component`` is the least node of the node's component.
 
-    ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``.
-    Node values must be comparable (strings compare by code point).
+    ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``. Values
+    may be of any comparable type: each gets a number once, the iterations run on
+    the numbers, and the least value of each component is looked up at the end.
     """
     checkpoint_root(nodes.sparkSession)
-    links = (edges.selectExpr("src AS a", "dst AS b")
-             .unionByName(edges.selectExpr("dst AS a", "src AS b"))
-             .where("a != b")
-             .distinct()
-             .checkpoint())
-    nearest = links.groupBy(F.col("a").alias("node")).agg(F.expr("min(b) AS nearest"))
-    labels = (nodes.selectExpr("node").distinct().join(nearest, "node", "left")
-              .selectExpr("node", "least(node, coalesce(nearest, node)) AS label")
-              .checkpoint())
-    for _ in range(max_rounds):
-        offered = (links.join(labels.selectExpr("node AS a", "label"), "a")
-                   .groupBy(F.col("b").alias("node"))
-                   .agg(F.expr("min(label) AS offer")))
-        spread = (labels.join(offered, "node", "left")
-                  .selectExpr("node", "label AS old", "least(label, coalesce(offer, label)) AS label"))
-        targets = spread.selectExpr("node AS target", "label AS far")
-        jumped = (spread.join(targets, spread["label"] == targets["target"], "left")
-                  .selectExpr("node", "old", "least(label, coalesce(far, label)) AS label")
-                  .checkpoint())
-        changed = jumped.where("label != old").limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    numbered = (nodes.selectExpr("node").distinct()
+                .selectExpr("node", "monotonically_increasing_id() AS id").checkpoint())
+    links = (edges.select("src", "dst").distinct()
+             .join(numbered.selectExpr("node AS src", "id AS a"), "src")
+             .join(numbered.selectExpr("node AS dst", "id AS b"), "dst"))
+    labels = component_labels(links.selectExpr("a AS src", "b AS dst"))
+    placed = (numbered.join(labels.withColumnRenamed("node", "id"), "id", "left")
+              .selectExpr("node", "coalesce(component, id) AS c"))
+    least = placed.groupBy("c").agg({"node": "min"}).toDF("c", "component")
+    return placed.join(least, "c").select("node", "component")
