@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import re
-from functools import cached_property
+from functools import cache, cached_property
 
 import ahocorasick
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +18,14 @@ from sentencepiece import SentencePieceProcessor
 from scorebook.llm.common import add_text_columns, read
 
 SPACE = "▁"
-REMEMBERED = 400_000
+# Words kept in a Python worker's memory; it starts anew when that many are held.
+REMEMBERED = 1_000_000
 # How far below the worst piece a character outside the vocabulary scores.
 UNKNOWN_PENALTY = 10.0
 
 
 class PieceCounts(dict):
-    """Maps a stretch of text to its number of tokens.
+    """Maps a word behind a space, or a line break and a stretch of text, to its number of tokens.
 
     Ties go as in the tokenizers that define such vocabularies: a path replaces
     another only if it scores higher, and longer last pieces are tried first. A
@@ -43,12 +44,12 @@ class PieceCounts(dict):
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in pieces)
         self.by_line = not any("\n" in p for p in pieces)
 
-    def __missing__(self, stretch: str) -> int:
-        count = self.best_path(stretch)[1]
-        if len(stretch) < 100:
+    def __missing__(self, word: str) -> int:
+        count = self.best_path(word[1:] if word[:1] == "\n" else SPACE + word)[1]
+        if len(word) < 100:
             if len(self) >= REMEMBERED:
                 self.clear()
-            self[stretch] = count
+            self[word] = count
         return count
 
     def best_path(self, text: str) -> tuple[float, int]:
@@ -79,23 +80,24 @@ class PieceCounts(dict):
 
     @cached_property
     def _line_break(self) -> int:
-        return self["\n"]
+        return self.best_path("\n")[1]
 
     def count(self, text: str) -> int:
         """Number of tokens of ``text``, which gets a space in front as in training."""
         if not text:
             return 0
         text = SPACE + text.replace(" ", SPACE)
-        lines = text.split("\n") if self.by_line else [text]
-        total = (len(lines) - 1) * self._line_break if len(lines) > 1 else 0
+        if not (self.by_word and self.by_line):
+            return self.best_path(text)[1]
+        lines = text.split("\n")
+        total = (len(lines) - 1) * self._line_break
         for line in lines:
-            if not self.by_word:
-                total += self[line]
-            elif SPACE * 2 in line:
-                total += sum(map(self.__getitem__, re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", line)))
+            if SPACE * 2 in line:
+                found = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", line)
+                total += sum(self[s[1:] if s[0] == SPACE else "\n" + s] for s in found)
             elif line:
                 first, *rest = line.split(SPACE)
-                total += sum([self[SPACE + word] for word in rest], self[first] if first else 0)
+                total += sum(map(self.__getitem__, rest), self["\n" + first] if first else 0)
         return total
 
 
@@ -106,6 +108,12 @@ def read_pieces(path: str) -> dict[str, float]:
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
 
 
+@cache
+def piece_counts(path: str) -> PieceCounts:
+    """The counts of ``path``, remembered from task to task of a Python worker."""
+    return PieceCounts(read_pieces(path))
+
+
 def count_tokens(rows: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """``rows`` with ``n_tokens``, the number of tokens of the column ``text``.
 
@@ -113,7 +121,7 @@ def count_tokens(rows: DataFrame, vocabulary: str, text: str = "text") -> DataFr
     empty texts have no tokens. A column named ``n_tokens`` is replaced.
     """
     def start():
-        counts = PieceCounts(read_pieces(vocabulary))
+        counts = piece_counts(vocabulary)
         return lambda texts: [[counts.count(t.decode()) for t in texts]]
 
     return add_text_columns(rows, text, "n_tokens LONG", start)
