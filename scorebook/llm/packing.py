@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from scorebook.llm.common import SLICE, read
-from scorebook.llm.word_tokens import WordTokens
+from scorebook.llm.word_tokens import word_tokens
 
 WINDOW = 2048
 OPEN_WINDOWS = 1000
@@ -116,7 +116,7 @@ def pack(rows: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = WordTokens(tokenizer), LevelPacker(window)
+        words, packer = word_tokens(tokenizer), LevelPacker(window)
         sequence = TaskContext.get().partitionId() << 36
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):

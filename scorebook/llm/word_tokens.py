@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import re
 from array import array
+from functools import cache
 
 from tokenizers import Tokenizer
 
-# Words kept in a task's memory; it starts anew when that many are held.
-REMEMBERED = 400_000
+# Words kept in a Python worker's memory; it starts anew when that many are held.
+REMEMBERED = 1_000_000
 
 # Letters below this code point have one lower-case form and no other spelling.
 _SIMPLE = "İ"
-_WORD = re.compile(r"([^\W\d_]+)([.,]?)")
+# Marks that are tokens of their own behind a word.
+_STOPS = (".", ",")
 
 
 def _byte_letters() -> list[str]:
@@ -36,15 +37,17 @@ class WordTokens(dict):
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
+        self._stops = {stop: self._encode(stop) for stop in _STOPS}
 
     def __missing__(self, stretch: str) -> bytes:
-        plain = _WORD.fullmatch(stretch)
-        if plain and plain[1].isalpha() and max(stretch) < _SIMPLE:
-            if plain[2]:
-                ids = self[plain[1]] + self._encode(plain[2])
-            else:
-                word = "".join([self._letters[b] for b in stretch.lower().encode()])
-                ids = array("I", [t.id for t in self._model.tokenize(word)]).tobytes()
+        end = stretch[-1:]
+        if end in _STOPS and stretch[:-1].isalpha():
+            ids = self[stretch[:-1]] + self._stops[end]
+        elif stretch.isalpha() and (stretch.isascii() or max(stretch) < _SIMPLE):
+            word = stretch.lower()
+            if not word.isascii():
+                word = "".join([self._letters[b] for b in word.encode()])
+            ids = array("I", [t.id for t in self._model.tokenize(word)]).tobytes()
         else:
             ids = self._encode(stretch)
         if len(stretch) < 100:
@@ -59,3 +62,9 @@ class WordTokens(dict):
     def ids(self, text: str) -> bytes:
         """The ids of ``text``, four little-endian bytes each."""
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """The words of ``path``, remembered from task to task of a Python worker."""
+    return WordTokens(path)
