@@ -80,6 +80,8 @@ def findings_by_path(versions: DataFrame, ledger: DataFrame, text: str = "text",
     found = (ledger.where(f"concat(rule, '@', version) IN ({current}) AND size(spans) > 0").distinct()
              .groupBy("blob").agg(F.flatten(F.collect_list(F.expr(
                  "transform(spans, s -> named_struct('kind', rule, 'start', s.start, 'end', s.end))"))).alias("secrets")))
+    # Written out, so that the join can split content that very many paths hold.
+    found = stored(found, "secrets-by-content")
     versions = without(versions, "secrets", "blob")
     names = [n for n in versions.columns if n != text]
     return (versions.selectExpr(*[f"`{n}`" for n in names], f"{_blob(text)} AS blob").join(found, "blob", "left")
