@@ -28,6 +28,8 @@ MOST_REPEATED = 0.2
 CORE = 0.75
 # Chance that a document of a normally spread group is rejected.
 REJECTED = 1e-9
+# Parts into which a group is split where its rows are joined, as one may hold much of the corpus.
+SPLITS = 64
 # A determinant falls as long as its logarithm falls by more than this.
 STEADY = 0.01
 
@@ -122,7 +124,7 @@ def _distances(points: DataFrame, models: DataFrame) -> DataFrame:
 def peer_models(points: DataFrame) -> DataFrame:
     """Centre and factored covariance of each group of peers.
 
-    ``points`` has peers and x0, x1, ... Groups of any size get a model, since no
+    ``points`` has peers, split and x0, x1, ... Groups of any size get a model, since no
     feature's spread goes below its least one.
     """
     floors = [least ** 2 for _, least in FEATURES.values()]
@@ -134,8 +136,9 @@ def peer_models(points: DataFrame) -> DataFrame:
     first = True
     while True:
         measured = stored(_distances(points, models), "peer-distances")
-        core = measured.groupBy("peers").agg(F.percentile_approx("distance", CORE).alias("cut"))
-        moments = measured.join(core, "peers").where("distance <= cut").groupBy("peers").agg(
+        core = measured.groupBy("peers").agg(F.percentile_approx("distance", CORE).alias("cut")).selectExpr(
+            "peers", "cut", f"explode(sequence(0L, {SPLITS - 1}L)) AS split")
+        moments = measured.join(core, ["peers", "split"]).where("distance <= cut").groupBy("peers").agg(
             *(F.avg(f"x{i}").alias(f"m{i}") for i in range(_SIZE)),
             *((F.covar_pop(f"x{i}", f"x{j}") * _core_inflation() + F.lit(floors[i] if i == j else 0.0)).alias(f"c{i}{j}")
               for i in range(_SIZE) for j in range(i + 1)))
@@ -160,7 +163,8 @@ def judge(rows: DataFrame, language: str = "lang", source: str = "source") -> Da
     rows = without(rows, "base_failed", "distance", "kept", "peers", *(f"x{i}" for i in range(_SIZE)))
     failed = f"n_words < {LEAST_WORDS} OR 100 * n_repeat_words > {round(100 * MOST_REPEATED)} * n_words"
     counted = _with_peers(rows.selectExpr("*", f"{failed} AS base_failed"), language, source)
-    points = counted.where("NOT base_failed").selectExpr("peers", *(f"x{i}" for i in range(_SIZE)))
+    points = counted.where("NOT base_failed").selectExpr(
+        "peers", f"monotonically_increasing_id() % {SPLITS} AS split", *(f"x{i}" for i in range(_SIZE)))
     models = peer_models(stored(points, "peer-points"))
     return _distances(counted, models).selectExpr(
         *[f"`{n}`" for n in rows.columns], "base_failed", "distance",
