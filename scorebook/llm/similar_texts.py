@@ -221,13 +221,14 @@ def keep_first(rows: DataFrame, key: str = "doc_id", text: str = "text", similar
 
     Rows without words all stay, but for exact repeats of key and text.
     """
-    rows = without(rows, "text_md5")
+    rows = without(rows, "row_md5")
     names = rows.columns
+    row_md5 = "md5(concat_ws(' ', coalesce(CAST({} AS STRING), ''), {})) AS row_md5"
     first = similar_texts(rows, key, text, similarity).where("first_of_class").selectExpr(
-        f"`{key}` AS first_key", "coalesce(text_md5, X'') AS first_md5")
-    once = rows.selectExpr("*", f"coalesce(unhex(md5({text})), X'') AS text_md5").dropDuplicates([key, "text_md5"])
-    return once.join(first, once[key].eqNullSafe(first["first_key"]) & (once["text_md5"] == first["first_md5"]),
-                     "left_semi").select(*names)
+        row_md5.format(f"`{key}`", "hex(text_md5)"))
+    # One column names a row, so that its text is shuffled once for both steps.
+    once = rows.selectExpr("*", row_md5.format(key, f"upper(md5({text}))")).dropDuplicates(["row_md5"])
+    return once.join(first, "row_md5", "left_semi").select(*names)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
