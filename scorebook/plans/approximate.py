@@ -22,7 +22,8 @@ HEAVY_COUNTERS = 2000          # estimates within total / 2001 of the truth
 
 def approx_distinct_sources_by_region(incidents: DataFrame) -> DataFrame:
     """Per region: exact incident count and estimated distinct source addresses."""
-    sketch = F.theta_sketch_agg(F.col("source_ip"), THETA_LG_ENTRIES)
+    # Sketches skip empty strings, so every address gets a letter in front.
+    sketch = F.theta_sketch_agg(F.expr("concat('a', source_ip)"), THETA_LG_ENTRIES)
     return (incidents.groupBy("region")
             .agg(F.count(F.lit(1)).alias("incidents"),
                  F.theta_sketch_estimate(sketch).cast("double").alias("distinct_sources")))

@@ -108,8 +108,7 @@ def quality_report(data: Datasets, check_rules: DataFrame, relations=None) -> Da
     ids = [r.rule_id for r in rules]
     declared = (check_rules.where(F.col("rule_id").isin(ids))
                 .select("rule_id", "relation", "column_name", "check_name"))
-    # The declarations are a small fixed table, so they are broadcast to the failure counts.
-    return (failures.join(F.broadcast(declared), "rule_id", "right")
+    return (failures.join(declared, "rule_id", "right")
             .selectExpr("rule_id", "relation", "column_name", "check_name",
                         "CAST(coalesce(failures, 0) AS BIGINT) AS failures",
                         "coalesce(failures, 0) = 0 AS passed")

@@ -254,29 +254,25 @@ def refresh_restart_job(spark: SparkSession, root: str) -> DataFrame:
 
 # -- incremental weekly team report --
 
-def weekly_team_table(store_root: str) -> str:
-    return f"{store_root.rstrip('/')}/weekly_team_performance_by_week"
+WEEKLY_TABLE = "weekly_team_performance"
 
 
-def write_weekly_team_table(matches: DataFrame, path: str) -> None:
-    """Full build of the weekly team report, stored partitioned by week."""
-    (football.weekly_team_performance(matches)
-     .write.mode("overwrite").partitionBy("week").parquet(path))
+def write_weekly_team_table(matches: DataFrame, store: ReportStore) -> None:
+    """Full build of the weekly team report."""
+    store.write(football.weekly_team_performance(matches), WEEKLY_TABLE, partition_by=["week"])
 
 
-def incremental_weekly_refresh(spark: SparkSession, matches: DataFrame, path: str,
-                               from_week: int) -> DataFrame:
-    """Replace the stored weeks >= ``from_week`` with a recomputation from all matches.
+def incremental_weekly_refresh(store: ReportStore, matches: DataFrame, from_week: int) -> DataFrame:
+    """Replace the stored weeks from ``from_week`` on with a recomputation from all matches.
 
-    Dynamic partition overwrite rewrites only the week partitions present in
-    the recomputed rows; weeks below ``from_week`` and the NULL week stay.
+    Earlier weeks and the NULL week are carried over as stored. Both parts become
+    one new version of the table, so a week that has no matches any more is gone.
     """
+    stored = store.read(WEEKLY_TABLE)
     fresh = football.weekly_team_performance(matches).where(F.col("week") >= from_week)
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("week").parquet(path))
-    columns = ["week", "team", "total_matches", "wins", "draws", "losses", "win_percentage",
-               "goals_scored", "goals_conceded", "goal_difference", "points", "points_per_game"]
-    return spark.read.parquet(path).select(*columns)
+    kept = stored.where(F.col("week").isNull() | (F.col("week") < from_week)).select(*fresh.columns)
+    store.write(kept.unionByName(fresh), WEEKLY_TABLE, partition_by=["week"])
+    return store.read(WEEKLY_TABLE).select(*fresh.columns)
 
 
 # Week from which the registered incremental refresh recomputes.
@@ -284,8 +280,8 @@ INCREMENTAL_FROM_WEEK = 20
 
 
 def incremental_weekly_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    path = weekly_team_table(fresh_workspace(spark, "weekly-team"))
+    store = _store(spark, "weekly-team")
     matches = read_table(spark, root, MATCHES)
-    write_weekly_team_table(matches, path)
-    return incremental_weekly_refresh(spark, matches, path, INCREMENTAL_FROM_WEEK).orderBy(
+    write_weekly_team_table(matches, store)
+    return incremental_weekly_refresh(store, matches, INCREMENTAL_FROM_WEEK).orderBy(
         *descending(football.TEAM_ORDER))

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.functions import match_outcome_sql, percentage_or_zero_sql
 from scorebook.sources.schemas import INCIDENT_SCHEMA, PLAYER_STAT_SCHEMA
-from scorebook.sources.storage import publish_view
-from scorebook.sources.tables import INCIDENTS, MATCHES, PLAYER_STATS, read_table
+from scorebook.sources.tables import INCIDENTS, MATCHES, PLAYER_STATS, read_table, table_path
 
 
 def load_timestamp_sql(at: dt.datetime | None = None) -> str:
@@ -24,17 +23,17 @@ def load_timestamp_sql(at: dt.datetime | None = None) -> str:
     return f"TIMESTAMP '{at.strftime('%Y-%m-%d %H:%M:%S.%f')}' AS loaded_at"
 
 
+def incident_columns(loaded_at: dt.datetime | None = None) -> list[str]:
+    return [*INCIDENT_SCHEMA.names, load_timestamp_sql(loaded_at)]
+
+
 def stage_incidents(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """The 14 incident columns unchanged, plus ``loaded_at``."""
-    return raw.selectExpr(*INCIDENT_SCHEMA.names, load_timestamp_sql(loaded_at))
-
+    return raw.selectExpr(*incident_columns(loaded_at))
 
-def stage_matches(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Matches with total goals, winner and result type.
 
-    A NULL score makes the result a 'Draw' in both derived columns.
-    """
-    return raw.selectExpr(
+def match_columns(loaded_at: dt.datetime | None = None) -> list[str]:
+    return [
         "match_id", "match_date", "season", "week", "home_team", "away_team",
         "home_score", "away_score",
         "home_score + away_score AS total_goals",
@@ -42,20 +41,32 @@ def stage_matches(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataF
         match_outcome_sql("home_score", "away_score", "'Home Win'", "'Away Win'") + " AS result_type",
         "stadium", "attendance", "referee",
         load_timestamp_sql(loaded_at),
-    )
+    ]
 
 
-def stage_player_stats(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Player lines with shot accuracy (0 without shots) and goal involvement."""
+def stage_matches(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Matches with total goals, winner and result type.
+
+    A NULL score makes the result a 'Draw' in both derived columns.
+    """
+    return raw.selectExpr(*match_columns(loaded_at))
+
+
+def player_stat_columns(loaded_at: dt.datetime | None = None) -> list[str]:
     names = PLAYER_STAT_SCHEMA.names
     split = names.index("shots_on_target") + 1
-    return raw.selectExpr(
+    return [
         *names[:split],
         percentage_or_zero_sql("shots_on_target", "shots", 2) + " AS shot_accuracy",
         *names[split:],
         "goals + assists AS goal_involvement",
         load_timestamp_sql(loaded_at),
-    )
+    ]
+
+
+def stage_player_stats(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Player lines with shot accuracy (0 without shots) and goal involvement."""
+    return raw.selectExpr(*player_stat_columns(loaded_at))
 
 
 STAGING = {
@@ -65,12 +76,23 @@ STAGING = {
 }
 
 
+STAGED_COLUMNS = {
+    "stage_incidents": incident_columns,
+    "stage_matches": match_columns,
+    "stage_player_stats": player_stat_columns,
+}
+
+
 def staged(spark: SparkSession, root: str, name: str,
            loaded_at: dt.datetime | None = None, publish: bool = True) -> DataFrame:
     """Build staging relation ``name`` from the raw table under ``root``."""
     raw_name, build = STAGING[name]
-    df = build(read_table(spark, root, raw_name), loaded_at)
-    return publish_view(df, name) if publish else df
+    if not publish:
+        return build(read_table(spark, root, raw_name), loaded_at)
+    # A view made from text finds the raw table's files anew each time it is read.
+    columns = ", ".join(STAGED_COLUMNS[name](loaded_at))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {columns} FROM parquet.`{table_path(root, raw_name)}`")
+    return spark.table(name)
 
 
 def stage_incidents_job(spark: SparkSession, root: str) -> DataFrame:

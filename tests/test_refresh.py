@@ -86,20 +86,29 @@ def test_stopped_refresh_resumes_to_the_uninterrupted_result(spark, sf0001, tmp_
 
 def test_incremental_weekly_refresh_equals_full_rebuild(spark, sf001, tmp_path):
     matches = read_table(spark, sf001, "match_results")
-    path = str(tmp_path / "weekly")
-    write_weekly_team_table(matches, path)
-    once = normalized(incremental_weekly_refresh(spark, matches, path, 20).collect())
-    twice = normalized(incremental_weekly_refresh(spark, matches, path, 20).collect())
+    store = ReportStore(spark, str(tmp_path))
+    write_weekly_team_table(matches, store)
+    once = normalized(incremental_weekly_refresh(store, matches, 20).collect())
+    twice = normalized(incremental_weekly_refresh(store, matches, 20).collect())
     full = normalized(football.weekly_team_performance(matches).collect())
     assert once == full and twice == full
 
 
 def test_incremental_refresh_replaces_only_later_weeks(spark, sf001, tmp_path):
     matches = read_table(spark, sf001, "match_results")
-    path = str(tmp_path / "weekly")
-    write_weekly_team_table(matches.where("week < 10 OR week IS NULL"), path)
-    result = incremental_weekly_refresh(spark, matches, path, 10)
+    store = ReportStore(spark, str(tmp_path))
+    write_weekly_team_table(matches.where("week < 10 OR week IS NULL"), store)
+    result = incremental_weekly_refresh(store, matches, 10)
     full = football.weekly_team_performance(matches)
     assert normalized(result.where("week >= 10").collect()) == \
         normalized(full.where("week >= 10").collect())
     assert result.where(F.col("week") < 10).count() == full.where(F.col("week") < 10).count()
+
+
+def test_a_week_without_matches_leaves_the_stored_report(spark, sf0001, tmp_path):
+    matches = read_table(spark, sf0001, "match_results")
+    store = ReportStore(spark, str(tmp_path))
+    write_weekly_team_table(matches, store)
+    result = incremental_weekly_refresh(store, matches.where("week != 25"), 20)
+    assert result.where("week = 25").count() == 0
+    assert result.where("week = 12").count() == football.weekly_team_performance(matches).where("week = 12").count()
