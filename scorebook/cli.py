@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--reports", help="folder of the report tables (default: under the checkpoint folder)")
     run.add_argument("--tags", nargs="*", default=[], help="refresh only datasets carrying all these tags")
     run.add_argument("--exclude", nargs="*", default=[], help="skip datasets carrying any of these tags")
+    run.add_argument("--names", nargs="*", default=[], help="refresh only these datasets and what they are built from")
     run.add_argument("--gated", action="store_true", help="keep reports whose inputs fail a check")
     run.add_argument("--run-id", help="resume the run with this id")
     run.add_argument("--master", help="Spark master, when not set by spark-submit")
@@ -51,6 +52,8 @@ def main(argv: list[str] | None = None) -> int:
     refresh = Refresh(spark, args.inputs, store, **options)
     if args.gated:
         result = refresh.run_gated()
+    elif args.names:
+        result = refresh.run_named(args.names)
     elif args.tags:
         result = refresh.run_selected(args.tags, args.exclude)
     else:

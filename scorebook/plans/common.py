@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.session import fresh_workspace
+from scorebook.session import checkpoint_root
 from scorebook.sources.storage import ReportStore
 
 
@@ -18,8 +18,8 @@ def write_report(spark: SparkSession, df: DataFrame, name: str, order_by: list[C
                  store: ReportStore | None = None) -> DataFrame:
     """Write ``df`` as report table ``name`` and return the stored rows in report order.
 
-    Without a store, a fresh folder under the shared checkpoint root is used.
+    Without a store, the table replaces the previous one in the shared report folder.
     """
-    store = store or ReportStore(spark, fresh_workspace(spark, name))
+    store = store or ReportStore(spark, f"{checkpoint_root(spark)}/scorebook/reports")
     store.write(df, name)
     return store.read(name).orderBy(*order_by)

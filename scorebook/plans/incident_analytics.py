@@ -148,6 +148,25 @@ def weekly_incident_anomalies(incidents: DataFrame, threshold: float = ANOMALY_Z
             .selectExpr("incident_type", "week_start", "incidents", "round(z, 2) AS z_score"))
 
 
+def source_ip_first_seen(incidents: DataFrame) -> DataFrame:
+    """First and last sighting of every source address as written, with its regions in order."""
+    return (incidents.where("source_ip IS NOT NULL").groupBy("source_ip")
+            .agg(F.min("incident_date").alias("first_seen"), F.max("incident_date").alias("last_seen"),
+                 F.sort_array(F.collect_set("region")).alias("regions")))
+
+
+def affected_system_exposure(incidents: DataFrame) -> DataFrame:
+    """Per affected system: incidents that name it, critical ones and mean impact.
+
+    An incident counts once for a system that its list names several times.
+    """
+    named = incidents.selectExpr("severity", "impact_score", """explode(array_distinct(filter(
+        transform(split(affected_systems, ';'), s -> trim(BOTH ' ' FROM s)), s -> s != ''))) AS system""")
+    return named.groupBy("system").agg(
+        F.expr("count(1) AS total_incidents"), F.expr("count_if(severity = 'Critical') AS critical_incidents"),
+        F.expr(exact_mean_sql("impact_score", 2) + " AS avg_impact_score"))
+
+
 def _on_incidents(transform):
     def run(spark: SparkSession, root: str) -> DataFrame:
         return transform(read_table(spark, root, INCIDENTS))
@@ -164,4 +183,6 @@ attack_campaigns_job = _on_incidents(attack_campaigns)
 industry_risk_rank_job = _on_incidents(industry_risk_rank)
 invalid_ip_addresses_job = _on_incidents(invalid_ip_addresses)
 detection_source_profile_job = _on_incidents(detection_source_profile)
+source_ip_first_seen_job = _on_incidents(source_ip_first_seen)
+affected_system_exposure_job = _on_incidents(affected_system_exposure)
 weekly_incident_anomalies_job = _on_incidents(weekly_incident_anomalies)

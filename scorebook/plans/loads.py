@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.plans.common import write_report
-from scorebook.session import fresh_workspace
+from scorebook.session import checkpoint_root
 from scorebook.sources.drops import LINE_KEYS, rejected_lines, valid_rows
 from scorebook.sources.schemas import (
     INCIDENT_SCHEMA, MATCH_SCHEMA, PLAYER_STAT_SCHEMA, RawSchema,
@@ -100,7 +100,7 @@ def _merged(spark: SparkSession, root: str, schema: RawSchema) -> DataFrame:
     base = read_table(spark, root, schema.table)
     lines = valid_rows(read_table(spark, root, CSV_DROPS), schema)
     merged = latest_by_id(base, lines, schema)
-    store = ReportStore(spark, fresh_workspace(spark, f"merge-{schema.table}"))
+    store = ReportStore(spark, f"{checkpoint_root(spark)}/scorebook/merged")
     return write_report(spark, merged, schema.table, [F.asc(schema.names[0])], store)
 
 

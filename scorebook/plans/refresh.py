@@ -174,6 +174,24 @@ class Refresh:
                     if required <= set(t.tags) and not (excluded & set(t.tags))]
         if not selected:
             return self.spark.createDataFrame([], RESULT_SCHEMA)
+        return self._run(selected)
+
+    def run_named(self, wanted: Iterable[str]) -> DataFrame:
+        """Refresh the named datasets and all that they are built from; other reports stay as stored."""
+        declared = {t.dataset: t for t in self.tags}
+        unknown = set(wanted) - declared.keys()
+        if unknown:
+            raise ValueError(f"no such datasets: {', '.join(sorted(unknown))}")
+        selected, open_names = set(), list(wanted)
+        while open_names:
+            name = open_names.pop()
+            if name in declared and name not in selected:
+                selected.add(name)
+                open_names += declared[name].upstream
+        return self._run([t for t in self.tags if t.dataset in selected])
+
+    def _run(self, selected: list[DatasetTag]) -> DataFrame:
+        """Stage, write and check the selected datasets only."""
         names = [t.dataset for t in selected]
         self.publish_staging([n for n in names if n in STAGING_NAMES])
         reports = [n for n in names if n in REPORTS]
@@ -252,6 +270,15 @@ def refresh_restart_job(spark: SparkSession, root: str) -> DataFrame:
     return resumed.run_all()
 
 
+# Dataset refreshed by name when none is given.
+DEFAULT_NAMES = ("critical_incidents",)
+
+
+def refresh_by_name_job(spark: SparkSession, root: str, names: Iterable[str] = DEFAULT_NAMES) -> DataFrame:
+    """Refresh the named datasets with everything they are built from."""
+    return Refresh(spark, root, _store(spark, "refresh-by-name")).run_named(names)
+
+
 # -- incremental weekly team report --
 
 WEEKLY_TABLE = "weekly_team_performance"
