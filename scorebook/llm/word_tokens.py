@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from array import array
 from functools import cache
+from unicodedata import normalize
 
 from tokenizers import Tokenizer
 
@@ -23,6 +24,11 @@ def _byte_letters() -> list[str]:
     return [chr(b) if b in visible else chr(next(hidden)) for b in range(256)]
 
 
+def _stays_letter(letter: str) -> bool:
+    """Whether the text clean-up leaves no mark behind ``letter``, which would join a stop after it."""
+    return normalize("NFC", letter).lower().isalpha()
+
+
 class WordTokens(dict):
     """Maps a stretch of text without spaces to its ids as little-endian 32-bit bytes.
 
@@ -41,7 +47,7 @@ class WordTokens(dict):
 
     def __missing__(self, stretch: str) -> bytes:
         end = stretch[-1:]
-        if end in _STOPS and stretch[:-1].isalpha():
+        if end in _STOPS and stretch[:-1].isalpha() and _stays_letter(stretch[-2]):
             ids = self[stretch[:-1]] + self._stops[end]
         elif stretch.isalpha() and (stretch.isascii() or max(stretch) < _SIMPLE):
             word = stretch.lower()
