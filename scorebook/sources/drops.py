@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.sources.schemas import RAW_SCHEMAS, RawSchema
-from scorebook.sources.tables import spread
 
 DELIVERY = ["file_path", "received_at"]
+# A delivery holds the lines of one source.
+SOURCE_DELIVERY = ["source", *DELIVERY]
 LINE_KEYS = ["file_path", "received_at", "line_no"]
 
 # Accepted spellings, anchored at both ends of the field (SQL string literals).
@@ -40,14 +41,14 @@ _CLEAN_LINE = "CASE WHEN endswith(line, '\\r') THEN substr(line, 1, length(line)
 
 
 def delivery_headers(drops: DataFrame) -> DataFrame:
-    """(file_path, received_at, header): the cleaned line 1 of each delivery.
+    """(source, file_path, received_at, header): the cleaned line 1 of each delivery.
 
     One trailing carriage return and one leading byte-order mark (U+FEFF) are dropped.
     """
     return (drops.where("line_no = 1")
-            .selectExpr(*DELIVERY, f"{_CLEAN_LINE} AS t")
-            .selectExpr(*DELIVERY, "CASE WHEN startswith(t, '\\uFEFF') THEN substr(t, 2) ELSE t END AS header")
-            .dropDuplicates(DELIVERY))
+            .selectExpr(*SOURCE_DELIVERY, f"{_CLEAN_LINE} AS t")
+            .selectExpr(*SOURCE_DELIVERY, "CASE WHEN startswith(t, '\\uFEFF') THEN substr(t, 2) ELSE t END AS header")
+            .dropDuplicates(SOURCE_DELIVERY))
 
 
 def data_lines(drops: DataFrame) -> DataFrame:
@@ -57,6 +58,15 @@ def data_lines(drops: DataFrame) -> DataFrame:
             .where("text != ''"))
 
 
+def headed_lines(drops: DataFrame) -> DataFrame:
+    """The data lines of ``drops`` with the ``header`` of their delivery, NULL when it has none."""
+    return data_lines(drops).join(delivery_headers(drops), SOURCE_DELIVERY, "left")
+
+
+def _missing(field: int) -> str:
+    return f"(_r{field} IS NULL OR _r{field} = 'NULL' OR _r{field} = '')"
+
+
 def _typed(raw: str, kind: str) -> str:
     """SQL for the parsed value of a non-missing field, NULL when it does not parse."""
     if kind == "string":
@@ -72,60 +82,48 @@ def _typed(raw: str, kind: str) -> str:
     raise ValueError(kind)
 
 
-def parse_lines(lines: DataFrame, schema: RawSchema) -> DataFrame:
-    """Add ``reason`` (NULL when valid) and the typed columns of ``schema``.
+def _reason(schema: RawSchema, values: list[str]) -> str:
+    """SQL for the first test that a line of ``schema`` fails; ``values`` are its parsed fields."""
+    bad_type = " OR ".join(f"(NOT {_missing(i)} AND {values[i]} IS NULL)"
+                           for i, c in enumerate(schema.columns) if c.kind != "string") or "false"
+    too_wide = " OR ".join(f"(NOT {_missing(i)} AND char_length(_r{i}) > {c.width})"
+                           for i, c in enumerate(schema.columns) if c.width) or "false"
+    return (f"CASE WHEN header IS NULL OR header != '{schema.header}' THEN 'header' "
+            f"WHEN size(_f) != {len(schema.columns)} THEN 'field_count' "
+            f"WHEN {bad_type} THEN 'type' WHEN {too_wide} THEN 'width' END")
 
-    ``lines`` must carry ``text`` (cleaned line) and ``header`` (cleaned header
-    of its delivery, NULL when the delivery has none). Each field is parsed
-    once; the reason is derived from the parsed values.
-    """
+
+def _split_fields(lines: DataFrame, count: int) -> DataFrame:
+    return lines.selectExpr("*", "split(text, ',', -1) AS _f").selectExpr(
+        "*", *[f"get(_f, {i}) AS _r{i}" for i in range(count)])
+
+
+def valid_lines(lines: DataFrame, schema: RawSchema) -> DataFrame:
+    """Typed rows of the valid ones among headed ``lines``, plus file_path, line_no and received_at."""
     columns = schema.columns
-    fields = lines.selectExpr("*", "split(text, ',', -1) AS _f").selectExpr(
-        "*", *[f"get(_f, {i}) AS _r{i}" for i in range(len(columns))])
-    missing = [f"(_r{i} IS NULL OR _r{i} = 'NULL' OR _r{i} = '')" for i in range(len(columns))]
-    typed = fields.selectExpr("*", *[
-        f"CASE WHEN NOT {missing[i]} THEN {_typed(f'_r{i}', c.kind)} END AS {c.name}"
+    own = lines.where(F.col("source") == schema.source)
+    typed = _split_fields(own, len(columns)).selectExpr("*", *[
+        f"CASE WHEN NOT {_missing(i)} THEN {_typed(f'_r{i}', c.kind)} END AS {c.name}"
         for i, c in enumerate(columns)])
-    bad_type = " OR ".join(f"(NOT {missing[i]} AND {c.name} IS NULL)"
-                           for i, c in enumerate(columns) if c.kind != "string") or "false"
-    too_wide = " OR ".join(f"(NOT {missing[i]} AND char_length(_r{i}) > {c.width})"
-                           for i, c in enumerate(columns) if c.width) or "false"
-    reason = (f"CASE WHEN header IS NULL OR header != '{schema.header}' THEN 'header' "
-              f"WHEN size(_f) != {len(columns)} THEN 'field_count' "
-              f"WHEN {bad_type} THEN 'type' "
-              f"WHEN {too_wide} THEN 'width' END AS reason")
-    return typed.selectExpr(*lines.columns, reason, *schema.names)
-
-
-def parsed_drops(drops: DataFrame, schema: RawSchema,
-                 known_headers: DataFrame | None = None) -> DataFrame:
-    """Every data line of ``schema``'s source, parsed, with its reason (NULL if valid).
-
-    ``known_headers`` (file_path, received_at, header) adds headers seen
-    earlier, for lines whose header line was delivered in another batch.
-    """
-    own = spread(drops.where(F.col("source") == schema.source))
-    headers = delivery_headers(own)
-    if known_headers is not None:
-        headers = headers.unionByName(known_headers.select(*DELIVERY, "header")).dropDuplicates(DELIVERY)
-    lines = data_lines(own).join(headers, DELIVERY, "left")
-    return parse_lines(lines, schema)
-
-
-def valid_rows(drops: DataFrame, schema: RawSchema,
-               known_headers: DataFrame | None = None) -> DataFrame:
-    """Typed rows of the valid lines, plus file_path, line_no and received_at."""
-    return (parsed_drops(drops, schema, known_headers)
-            .where(F.col("reason").isNull())
+    return (typed.where(f"{_reason(schema, schema.names)} IS NULL")
             .select(*schema.names, "file_path", "line_no", "received_at"))
 
 
-def rejected_lines(drops: DataFrame, known_headers: DataFrame | None = None) -> DataFrame:
-    """(source, file_path, received_at, line_no, reason, line) for every rejected data line."""
-    frames = [parsed_drops(drops, s, known_headers).where(F.col("reason").isNotNull())
-              .select("source", "file_path", "received_at", "line_no", "reason", "line")
-              for s in RAW_SCHEMAS]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def invalid_lines(lines: DataFrame) -> DataFrame:
+    """(source, file_path, received_at, line_no, reason, line) for the others, of all sources in one pass."""
+    cases = " ".join(
+        f"WHEN '{s.source}' THEN {_reason(s, [_typed(f'_r{i}', c.kind) for i, c in enumerate(s.columns)])}"
+        for s in RAW_SCHEMAS)
+    return (_split_fields(lines, max(len(s.columns) for s in RAW_SCHEMAS))
+            .selectExpr("source", *DELIVERY, "line_no", f"CASE source {cases} END AS reason", "line")
+            .where("reason IS NOT NULL"))
+
+
+def valid_rows(drops: DataFrame, schema: RawSchema) -> DataFrame:
+    """Typed rows of the valid delivered lines of ``schema``'s source."""
+    return valid_lines(headed_lines(drops.where(F.col("source") == schema.source)), schema)
+
+
+def rejected_lines(drops: DataFrame) -> DataFrame:
+    """Every delivered data line that no load takes, with its reason."""
+    return invalid_lines(headed_lines(drops))

@@ -46,49 +46,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     schema = _stored_schema(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(table_path(root, name))
-
-
-class Inputs:
-    """The tables of one input folder, read on first use."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
-
-    @property
-    def incidents(self) -> DataFrame:
-        return self.table(INCIDENTS)
-
-    @property
-    def matches(self) -> DataFrame:
-        return self.table(MATCHES)
-
-    @property
-    def player_stats(self) -> DataFrame:
-        return self.table(PLAYER_STATS)
-
-    @property
-    def csv_drops(self) -> DataFrame:
-        return self.table(CSV_DROPS)
-
-    @property
-    def check_rules(self) -> DataFrame:
-        return self.table(CHECK_RULES)
-
-    @property
-    def dataset_tags(self) -> DataFrame:
-        return self.table(DATASET_TAGS)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the cluster's cores when its scan yields fewer partitions.
-
-    A small input stored as one file arrives as one partition, leaving heavy
-    per-row work to a single task. Large inputs already arrive in many
-    partitions and are returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

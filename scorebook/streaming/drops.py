@@ -6,12 +6,15 @@ files were processed. Each micro-batch is parsed with the same expressions as
 the batch loads (:mod:`scorebook.sources.drops`) and written by
 ``foreachBatch`` into an epoch-keyed folder of a change log. A replayed epoch
 overwrites its own folder, so a restart after a failure neither loses nor
-doubles lines. The current tables are folds of those logs:
+doubles lines. A data line may land before the header of its delivery: it then
+waits in a log of its own and is parsed in the epoch that brings the header.
+The current tables are folds of those logs:
 
     ingested lines  earliest delivery per (file_path, line_no)
     alerts          the same, limited to severity exactly 'Critical'
     incident table  latest line per incident id over the base table (upsert)
     delivery counts per (source, hour): deliveries, data lines, rejected lines
+    rejected counts per (source, reason, hour), lines still without a header included
     weekly teams    weekly team report over the latest line per match id
 
 Folding on read keeps every micro-batch an append; the fold is one
@@ -22,7 +25,7 @@ reads combine the snapshot with newer epochs only.
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +36,9 @@ from scorebook.plans.football import weekly_team_performance
 from scorebook.plans.incidents import is_critical
 from scorebook.plans.loads import newest_versions, versions
 from scorebook.session import fresh_workspace
-from scorebook.sources.drops import DELIVERY, data_lines, delivery_headers, rejected_lines, valid_rows
+from scorebook.sources.drops import (
+    DELIVERY, SOURCE_DELIVERY, data_lines, delivery_headers, invalid_lines, valid_lines,
+)
 from scorebook.sources.schemas import INCIDENT_SCHEMA, MATCH_SCHEMA
 from scorebook.sources.storage import ReportStore
 from scorebook.sources.tables import CSV_DROPS, INCIDENTS, read_table, table_path
@@ -45,7 +50,8 @@ DROPS_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampType()),
     T.StructField("line", T.StringType()),
 ])
-HEADER_DDL = "file_path string, received_at timestamp, source string, header string"
+HEADER_DDL = "source string, file_path string, received_at timestamp, header string"
+WAITING_DDL = "file_path string, source string, line_no int, received_at timestamp, line string, text string"
 
 
 def drops_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -57,10 +63,10 @@ def drops_stream(spark: SparkSession, root: str, files_per_batch: int | None = N
     reader = spark.readStream.schema(DROPS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(root, CSV_DROPS)
-    if os.path.isdir(path) or "://" in path:
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, CSV_DROPS))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(path.toString())
+    return reader.option("pathGlobFilter", path.getName()).parquet(root)
 
 
 class ChangeLog:
@@ -81,11 +87,13 @@ class ChangeLog:
                 return self.spark.createDataFrame([], f"{self.ddl}, epoch BIGINT")
             raise
 
-    def read(self, after: int | None = None) -> DataFrame:
-        """Logged rows, only of epochs after ``after`` when given (the others are pruned)."""
+    def read(self, after: int | None = None, before: int | None = None) -> DataFrame:
+        """Logged rows, only of epochs after ``after`` and before ``before`` when given (the others are pruned)."""
         rows = self._scan()
         if after is not None:
             rows = rows.where(F.col("epoch") > F.lit(after))
+        if before is not None:
+            rows = rows.where(F.col("epoch") < F.lit(before))
         return rows.drop("epoch")
 
     def newest_epoch(self) -> int | None:
@@ -109,20 +117,42 @@ class DropsStreamJob:
                  files_per_batch: int | None = None):
         self.spark, self.inputs, self.workspace = spark, inputs, workspace.rstrip("/")
         self.files_per_batch = files_per_batch
-        self.headers = self.log("headers", HEADER_DDL)
 
     def log(self, name: str, ddl: str) -> ChangeLog:
         return ChangeLog(self.spark, f"{self.workspace}/logs/{name}", ddl)
 
-    def run(self, name: str, handle) -> None:
-        """Process every available input, then stop; progress survives restarts."""
-        def batch(df: DataFrame, epoch: int) -> None:
-            df = df.persist()
-            known = self.headers.read()
-            handle(df, epoch, known)
-            self.headers.write(delivery_headers(df).join(
-                df.select(*DELIVERY, "source").dropDuplicates(DELIVERY), DELIVERY), epoch)
-            df.unpersist()
+    def _headers(self, name: str) -> ChangeLog:
+        return self.log(f"{name}_headers", HEADER_DDL)
+
+    def _waiting(self, name: str) -> ChangeLog:
+        return self.log(f"{name}_waiting", WAITING_DDL)
+
+    def run(self, name: str, handle: Callable[[DataFrame, DataFrame, int], None]) -> None:
+        """Process every available input, then stop; progress survives restarts.
+
+        ``handle`` gets, once per micro-batch, the data lines whose header is known
+        by then, the rows as they landed, and the epoch. Every line with a header is
+        handed over in exactly one epoch.
+        """
+        headers, waiting = self._headers(name), self._waiting(name)
+
+        def batch(landed: DataFrame, epoch: int) -> None:
+            landed = landed.persist()
+            # The logs are read only where deliveries of this batch can be.
+            low, high = landed.selectExpr("min(unix_micros(received_at))", "max(unix_micros(received_at))").first()
+            if low is None:
+                low, high = 0, -1
+            nearby = f"received_at BETWEEN timestamp_micros({low}) AND timestamp_micros({high})"
+            known = headers.read(before=epoch).where(nearby)
+            arrived = delivery_headers(landed).join(known, SOURCE_DELIVERY, "left_anti").persist()
+            released = waiting.read(before=epoch).where(nearby).join(arrived, SOURCE_DELIVERY, "left_semi")
+            lines = (data_lines(landed).unionByName(released)
+                     .join(known.unionByName(arrived), SOURCE_DELIVERY, "left")).persist()
+            handle(lines.where("header IS NOT NULL"), landed, epoch)
+            waiting.write(lines.where("header IS NULL").drop("header"), epoch)
+            headers.write(arrived, epoch)
+            for rows in (lines, arrived, landed):
+                rows.unpersist()
         query = (drops_stream(self.spark, self.inputs, self.files_per_batch)
                  .writeStream.foreachBatch(batch)
                  .option("checkpointLocation", f"{self.workspace}/progress/{name}")
@@ -130,6 +160,10 @@ class DropsStreamJob:
                  .start())
         query.awaitTermination()
 
+    def headless(self, name: str) -> DataFrame:
+        """Lines of the stream ``name`` whose header has not landed, which counts as rejected."""
+        return self._waiting(name).read().join(self._headers(name).read(), SOURCE_DELIVERY, "left_anti")
+
 
 # -- folds of the logs --
 
@@ -176,9 +210,9 @@ def ingest_incidents(job: DropsStreamJob) -> DataFrame:
     quarantine = job.log("quarantine", "source string, file_path string, received_at timestamp, "
                                        "line_no int, reason string, line string")
 
-    def handle(df, epoch, known):
-        lines.write(valid_rows(df, INCIDENT_SCHEMA, known), epoch)
-        quarantine.write(rejected_lines(df.where(F.col("source") == INCIDENT_SCHEMA.source), known), epoch)
+    def handle(headed, landed, epoch):
+        lines.write(valid_lines(headed, INCIDENT_SCHEMA), epoch)
+        quarantine.write(invalid_lines(headed.where(F.col("source") == INCIDENT_SCHEMA.source)), epoch)
     job.run("incident_ingest", handle)
     return earliest_delivery(earliest_candidates(job, INGEST_LOG, ddl), INCIDENT_SCHEMA.names)
 
@@ -192,8 +226,8 @@ def critical_alerts(job: DropsStreamJob) -> DataFrame:
     ddl = _lines_ddl(INCIDENT_SCHEMA)
     alerts = job.log(ALERT_LOG, ddl)
 
-    def handle(df, epoch, known):
-        alerts.write(valid_rows(df, INCIDENT_SCHEMA, known).where(is_critical()), epoch)
+    def handle(headed, landed, epoch):
+        alerts.write(valid_lines(headed, INCIDENT_SCHEMA).where(is_critical()), epoch)
     job.run("critical_alerts", handle)
     return earliest_delivery(earliest_candidates(job, ALERT_LOG, ddl), ALERT_COLUMNS)
 
@@ -261,37 +295,56 @@ def compact_match_lines(job: DropsStreamJob) -> int | None:
 def upsert_incidents(job: DropsStreamJob, base: DataFrame) -> DataFrame:
     lines = job.log(UPSERT_LOG, _lines_ddl(INCIDENT_SCHEMA))
 
-    def handle(df, epoch, known):
-        lines.write(valid_rows(df, INCIDENT_SCHEMA, known), epoch)
+    def handle(headed, landed, epoch):
+        lines.write(valid_lines(headed, INCIDENT_SCHEMA), epoch)
     job.run("incident_upsert", handle)
     return current_incidents(job, base)
 
 
+_HOUR = f"{utc_hour_sql('received_at')} AS hour_start"
+
+
 def delivery_counts(job: DropsStreamJob) -> DataFrame:
+    """Deliveries, data lines and rejected lines per source and hour of arrival."""
     partials = job.log("delivery_counts", "source string, hour_start timestamp, file_path string, "
                                           "received_at timestamp, data_lines bigint, rejected_lines bigint")
 
-    def handle(df, epoch, known):
-        data = data_lines(df).groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("data_lines"))
-        bad = rejected_lines(df, known).groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("rejected_lines"))
-        per = (df.groupBy(*DELIVERY).agg(F.first("source").alias("source"))
-               .join(data, DELIVERY, "left").join(bad, DELIVERY, "left")
-               .select("source", F.expr(utc_hour_sql("received_at")).alias("hour_start"), *DELIVERY,
-                       F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
-                       F.coalesce("rejected_lines", F.lit(0)).alias("rejected_lines")))
-        partials.write(per, epoch)
+    def counted(rows: DataFrame, data: str, rejected: str) -> DataFrame:
+        return rows.groupBy("source", *DELIVERY).agg(
+            F.expr(f"{data} AS data_lines"), F.expr(f"{rejected} AS rejected_lines")).selectExpr(
+            "source", _HOUR, *DELIVERY, "data_lines", "rejected_lines")
+
+    def handle(headed, landed, epoch):
+        is_data = "line_no > 1 AND line NOT IN ('', '\\r')"
+        partials.write(counted(landed, f"count_if({is_data})", "0L").unionByName(
+            counted(invalid_lines(headed), "0L", "count(1)")), epoch)
     job.run("delivery_counts", handle)
-    return (partials.read().groupBy("source", "hour_start")
+    headless = counted(job.headless("delivery_counts"), "0L", "count(1)")
+    return (partials.read().unionByName(headless).groupBy("source", "hour_start")
             .agg(F.count_distinct(*DELIVERY).alias("deliveries"),
                  F.sum("data_lines").alias("data_lines"),
                  F.sum("rejected_lines").alias("rejected_lines")))
 
 
+def quarantine_counts(job: DropsStreamJob) -> DataFrame:
+    """Rejected lines per source, reason and hour of arrival."""
+    partials = job.log("quarantine_counts", "source string, reason string, hour_start timestamp, "
+                                            "rejected_lines bigint")
+    keys = ["source", "reason", "hour_start"]
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("source", "reason", _HOUR).groupBy(*keys).agg(F.expr("count(1) AS rejected_lines"))
+
+    job.run("quarantine_counts", lambda headed, landed, epoch: partials.write(counted(invalid_lines(headed)), epoch))
+    headless = counted(invalid_lines(job.headless("quarantine_counts").selectExpr("*", "CAST(NULL AS STRING) AS header")))
+    return partials.read().unionByName(headless).groupBy(*keys).agg(F.sum("rejected_lines").alias("rejected_lines"))
+
+
 def weekly_team_table(job: DropsStreamJob) -> DataFrame:
     lines = job.log(MATCH_LOG, _lines_ddl(MATCH_SCHEMA))
 
-    def handle(df, epoch, known):
-        lines.write(valid_rows(df, MATCH_SCHEMA, known), epoch)
+    def handle(headed, landed, epoch):
+        lines.write(valid_lines(headed, MATCH_SCHEMA), epoch)
     job.run("weekly_team_table", handle)
     current = newest_versions(latest_candidates(job, MATCH_LOG, MATCH_SCHEMA, None))
     return weekly_team_performance(current.select("version.row.*"))
@@ -317,5 +370,9 @@ def stream_delivery_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return delivery_counts(_new_stream(spark, root, "stream-counts"))
 
 
+def stream_quarantine_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return quarantine_counts(_new_stream(spark, root, "stream-quarantine"))
+
+
 def stream_weekly_team_table_job(spark: SparkSession, root: str) -> DataFrame:
     return weekly_team_table(_new_stream(spark, root, "stream-weekly"))

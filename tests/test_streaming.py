@@ -1,5 +1,6 @@
 """Streaming jobs: files landing in two phases, with a restart in between."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from scorebook.sources.drops import valid_rows
 from scorebook.sources.schemas import INCIDENT_SCHEMA
 from scorebook.sources.tables import read_table
 from scorebook.streaming.drops import (
-    DropsStreamJob, compact_ingested, earliest_delivery, ingest_incidents,
+    DROPS_SCHEMA, DropsStreamJob, compact_ingested, earliest_delivery, ingest_incidents,
 )
 from tests.compare import normalized
 
@@ -101,3 +102,28 @@ def test_compacted_match_lines_give_the_same_weekly_table(spark, sf0001, tmp_pat
     compacted = _rows(weekly_team_table(DropsStreamJob(spark, inputs, workspace)))
     fresh = _rows(weekly_team_table(DropsStreamJob(spark, str(tmp_path / "landing"), str(tmp_path / "other"))))
     assert compacted == fresh
+
+
+def test_lines_that_land_before_their_header_are_not_lost(spark, tmp_path):
+    from scorebook.sources.drops import rejected_lines
+    from scorebook.streaming.drops import critical_alerts, delivery_counts, quarantine_counts
+
+    # Invented deliveries: a.csv's lines land one file before its header, b.csv never gets one.
+    at = dt.datetime(2024, 3, 5, 10, 30)
+    good = "I1,2024-03-02,Phishing,Critical,mail,1.1.1.1,2.2.2.2,link,5.5,TRUE,NULL,SIEM,EU,Retail"
+    lines = [("a.csv", "incidents", 2, at, good), ("a.csv", "incidents", 3, at, "I2,2024-03-02"),
+             ("b.csv", "incidents", 2, at, good)]
+    header = [("a.csv", "incidents", 1, at, INCIDENT_SCHEMA.header)]
+    inputs = str(tmp_path / "landing")
+    jobs = {f: DropsStreamJob(spark, inputs, str(tmp_path / "work"))
+            for f in (ingest_incidents, critical_alerts, delivery_counts, quarantine_counts)}
+    for rows in (lines, header, header):  # the header is delivered twice
+        frame = spark.createDataFrame(rows, DROPS_SCHEMA)
+        frame.coalesce(1).write.mode("append").parquet(os.path.join(inputs, "csv_drops.parquet"))
+        found = {f.__name__: sorted(map(tuple, f(job).collect())) for f, job in jobs.items()}
+    drops = spark.createDataFrame(lines + header, DROPS_SCHEMA)
+    assert [r[0] for r in found["ingest_incidents"]] == ["I1"] == [r[0] for r in found["critical_alerts"]]
+    hour = at.replace(minute=0)
+    assert found["delivery_counts"] == [("incidents", hour, 2, 3, 2)]
+    assert found["quarantine_counts"] == [("incidents", "field_count", hour, 1), ("incidents", "header", hour, 1)]
+    assert sorted(r.reason for r in rejected_lines(drops).collect()) == ["field_count", "header"]
