@@ -37,24 +37,24 @@ def _tag_sql(rule: Rule) -> list[str]:
             f"'{rule.column_name}' AS column_name"]
 
 
-def _quoted(values) -> str:
+def quoted(values) -> str:
     return ", ".join("'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'" for v in values)
 
 
-def _broken_sql(rule: Rule) -> str:
+def broken_sql(rule: Rule) -> str:
     """SQL condition true when a row breaks a row-level rule."""
     c = f"`{rule.column_name}`"
     if rule.check_name == "not_null":
         return f"{c} IS NULL"
     if rule.check_name == "accepted_values":
-        listed = _quoted(rule.accepted_values or ())
+        listed = quoted(rule.accepted_values or ())
         return f"{c} IS NOT NULL AND NOT ({c} IN ({listed}))" if listed else f"{c} IS NOT NULL"
     raise ValueError(rule.check_name)
 
 
 def _explode_broken(df: DataFrame, rules: list[Rule], payload) -> DataFrame:
     """Rows (rule_id, payload) for every rule a row breaks, in one pass over ``df``."""
-    hits = ", ".join(f"CASE WHEN {_broken_sql(r)} THEN named_struct('rule_id', CAST({r.rule_id} AS BIGINT), "
+    hits = ", ".join(f"CASE WHEN {broken_sql(r)} THEN named_struct('rule_id', CAST({r.rule_id} AS BIGINT), "
                      f"'payload', CAST({payload(r)} AS STRING)) END" for r in rules)
     return df.selectExpr(f"explode(filter(array({hits}), x -> x IS NOT NULL)) AS hit").selectExpr(
         "hit.rule_id", "hit.payload")
@@ -124,9 +124,9 @@ def row_rule_failures(df: DataFrame, rules: list[Rule]) -> DataFrame | None:
     measures: dict[int, str] = {}
     for r in rules:
         if r.check_name == "not_null":
-            measures[r.rule_id] = f"count_if({_broken_sql(r)})"
+            measures[r.rule_id] = f"count_if({broken_sql(r)})"
         elif r.check_name == "accepted_values":
-            measures[r.rule_id] = f"count(DISTINCT CASE WHEN {_broken_sql(r)} THEN `{r.column_name}` END)"
+            measures[r.rule_id] = f"count(DISTINCT CASE WHEN {broken_sql(r)} THEN `{r.column_name}` END)"
     if not measures:
         return None
     stacked = "inline(array(" + ", ".join(

@@ -44,6 +44,8 @@ def _solve(damping: float):
                 x = nxt
                 if done:
                     break
+            else:
+                raise ArithmeticError(f"scores did not settle in {MAX_ITERATIONS} iterations")
         return pd.DataFrame({"node": names, "x": x})
     return solve
 

@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from scorebook.plans.common import write_report
 from scorebook.session import checkpoint_root
 from scorebook.sources.drops import LINE_KEYS, rejected_lines, valid_rows
 from scorebook.sources.schemas import (
-    INCIDENT_SCHEMA, MATCH_SCHEMA, PLAYER_STAT_SCHEMA, RawSchema,
+    INCIDENT_SCHEMA, MATCH_SCHEMA, PLAYER_STAT_SCHEMA, RAW_SCHEMAS, RawSchema,
 )
 from scorebook.sources.storage import ReportStore
 from scorebook.sources.tables import CSV_DROPS, read_table
@@ -79,6 +80,20 @@ def _loaded(spark: SparkSession, root: str, schema: RawSchema) -> DataFrame:
     return write_report(spark, rows, schema.table, [F.asc(c) for c in LINE_KEYS])
 
 
+QUARANTINE_TABLE = "quarantine"
+
+
+def replace_raw_tables(drops: DataFrame, store: ReportStore) -> dict[str, DataFrame]:
+    """Replace the three raw tables in ``store`` by the valid delivered lines; returns them by name.
+
+    They get the declared columns only. Rejected lines go to the quarantine table.
+    """
+    for schema in RAW_SCHEMAS:
+        store.write(load_drops(drops, schema).select(*schema.names), schema.table)
+    store.write(rejected_lines(drops), QUARANTINE_TABLE)
+    return {schema.table: store.read(schema.table) for schema in RAW_SCHEMAS}
+
+
 def load_incident_drops_job(spark: SparkSession, root: str) -> DataFrame:
     return _loaded(spark, root, INCIDENT_SCHEMA)
 
@@ -93,7 +108,7 @@ def load_player_stat_drops_job(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_lines_job(spark: SparkSession, root: str) -> DataFrame:
     bad = rejected_lines(read_table(spark, root, CSV_DROPS))
-    return write_report(spark, bad, "quarantine", [F.asc(c) for c in LINE_KEYS])
+    return write_report(spark, bad, QUARANTINE_TABLE, [F.asc(c) for c in LINE_KEYS])
 
 
 def _merged(spark: SparkSession, root: str, schema: RawSchema) -> DataFrame:
@@ -114,3 +129,30 @@ def merge_match_corrections_job(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_player_stat_drops_job(spark: SparkSession, root: str) -> DataFrame:
     return _merged(spark, root, PLAYER_STAT_SCHEMA)
+
+
+def incident_version_history(incidents: DataFrame, drops: DataFrame) -> DataFrame:
+    """Every version of each incident with the time from which and until which it was current.
+
+    Stored incidents are the oldest versions and have no ``valid_from``. A delivered
+    line starts a version if its values differ from the line before it; of lines that
+    arrived at one time the last counts. Lines are reduced to one per id and arrival
+    first, so a window holds at most as many rows as there were deliveries.
+    """
+    key, names = INCIDENT_SCHEMA.names[0], INCIDENT_SCHEMA.names
+    by_arrival = Window.partitionBy(key).orderBy("received_at")
+    counted = (valid_rows(drops, INCIDENT_SCHEMA).where(F.col(key).isNotNull())
+               .groupBy(key, "received_at")
+               .agg(F.max(F.struct("file_path", "line_no", F.struct(*names).alias("row"))).alias("last"))
+               .select(key, "received_at", "last.row"))
+    started = counted.withColumn("before", F.lag("row").over(by_arrival)).where("NOT row <=> before")
+    delivered = started.select(F.col("row.*"), F.col("received_at").alias("valid_from"),
+                               F.lead("received_at").over(by_arrival).alias("valid_to"))
+    first = counted.groupBy(key).agg(F.min("received_at").alias("valid_to"))
+    stored = (incidents.select(*names).distinct().join(first, key, "left")
+              .selectExpr(*names, "CAST(NULL AS TIMESTAMP) AS valid_from", "valid_to"))
+    return stored.unionByName(delivered)
+
+
+def incident_version_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return incident_version_history(read_table(spark, root, INCIDENT_SCHEMA.table), read_table(spark, root, CSV_DROPS))

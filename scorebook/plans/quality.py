@@ -16,9 +16,12 @@ from scorebook.operators.checks import (
     Rule, accepted_value_violations, not_null_violations, relationship_violations,
     row_rule_failures, rules_from_rows, unique_violations,
 )
-from scorebook.plans.common import write_report
+from scorebook.plans.common import report_store, write_report
 from scorebook.plans.datasets import STAGING_NAMES, Datasets
-from scorebook.sources.tables import CHECK_RULES, read_table
+from scorebook.plans.loads import replace_raw_tables
+from scorebook.session import fresh_workspace
+from scorebook.sources.storage import ReportStore
+from scorebook.sources.tables import CHECK_RULES, CSV_DROPS, read_table
 
 QUALITY_COLUMNS = ["rule_id", "relation", "column_name", "check_name", "failures", "passed"]
 
@@ -140,3 +143,24 @@ def check_relationship_job(spark: SparkSession, root: str) -> DataFrame:
 def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     report = quality_report(Datasets(spark, root), read_table(spark, root, CHECK_RULES))
     return write_report(spark, report, "quality_report", [F.asc("rule_id")])
+
+
+def check_notifications(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Rules that newly fail, still fail or have recovered between two quality reports."""
+    before = previous.selectExpr("rule_id", "failures AS previous_failures")
+    return (current.select("rule_id", "relation", "column_name", "check_name", "failures").join(before, "rule_id")
+            .where("failures > 0 OR previous_failures > 0")
+            .selectExpr("rule_id", "relation", "column_name", "check_name",
+                        """CASE WHEN previous_failures = 0 THEN 'new' WHEN failures = 0 THEN 'recovered'
+                                ELSE 'ongoing' END AS state""", "previous_failures", "failures"))
+
+
+def check_notifications_job(spark: SparkSession, root: str) -> DataFrame:
+    """Notifications for a load of the delivered lines over the stored raw tables."""
+    rules = read_table(spark, root, CHECK_RULES)
+    raw = replace_raw_tables(read_table(spark, root, CSV_DROPS), ReportStore(spark, fresh_workspace(spark, "loaded")))
+    previous = quality_report(Datasets(spark, root), rules)
+    current = quality_report(Datasets(spark, overrides=raw), rules)
+    # Kept for comparison with the next load.
+    current = write_report(spark, current, "last_check_results", [F.asc("rule_id")], report_store(spark))
+    return check_notifications(previous, current)

@@ -28,12 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorebook.plans import football
-from scorebook.plans.common import descending
+from scorebook.plans.common import descending, report_store
 from scorebook.plans.datasets import REPORTS, STAGING_BUILDERS, STAGING_NAMES, Datasets
+from scorebook.plans.loads import replace_raw_tables
 from scorebook.plans.quality import load_rules, quality_report, rule_failures
 from scorebook.session import fresh_workspace
 from scorebook.sources.storage import ReportStore, publish_view
-from scorebook.sources.tables import CHECK_RULES, DATASET_TAGS, MATCHES, read_table
+from scorebook.sources.tables import CHECK_RULES, CSV_DROPS, DATASET_TAGS, MATCHES, read_table
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType()),
@@ -79,9 +80,10 @@ class Refresh:
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
     max_retries: int = 2
     before_step: Callable[[str, int], None] | None = None
+    raw: dict[str, DataFrame] | None = None  # read in place of the raw tables under ``inputs``
 
     def __post_init__(self):
-        self.data = Datasets(self.spark, self.inputs, self.loaded_at)
+        self.data = Datasets(self.spark, self.inputs, self.loaded_at, self.raw)
         self.check_rules = read_table(self.spark, self.inputs, CHECK_RULES)
         self.tags = read_tags(read_table(self.spark, self.inputs, DATASET_TAGS))
 
@@ -223,7 +225,42 @@ def _store(spark: SparkSession, label: str) -> ReportStore:
 
 
 def refresh_all_job(spark: SparkSession, root: str) -> DataFrame:
-    return Refresh(spark, root, _store(spark, "refresh")).run_all()
+    return Refresh(spark, root, report_store(spark)).run_all()
+
+
+def refresh_from_drops_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the delivered lines into the raw tables, then stage, report and check those."""
+    store = report_store(spark)
+    raw = replace_raw_tables(read_table(spark, root, CSV_DROPS), store)
+    return Refresh(spark, root, store, raw=raw).run_all()
+
+
+# -- history of runs --
+
+HISTORY_TABLE = "_history"
+
+
+def record_refresh(refresh: Refresh) -> DataFrame:
+    """Run ``refresh``, append its outcome to the history in its store and return the whole history.
+
+    Each run has a folder of its own in the history, so earlier rows never change.
+    ``report_version`` grows from one write of a report to the next.
+    """
+    store = refresh.store
+    result = refresh.run_all()
+    written = [(t.dataset, store.version_number(t.dataset)) for t in refresh.tags if t.layer == "analytics"]
+    versions = refresh.spark.createDataFrame(written, "dataset STRING, report_version BIGINT")
+    rows = result.join(versions, "dataset", "left").select("dataset", "rows", "failed_rules", "report_version")
+    folder = store.table_folder(HISTORY_TABLE)
+    rows.write.parquet(f"{folder}/run={len(store.children(folder)) + 1}")
+    return refresh.spark.read.option("basePath", folder).parquet(folder).select("run", *rows.columns)
+
+
+def refresh_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """The history after two runs over the same inputs into a new store."""
+    store = _store(spark, "refresh-history")
+    record_refresh(Refresh(spark, root, store))
+    return record_refresh(Refresh(spark, root, store))
 
 
 # Tags used by the registered selective refresh: the football reports and raw tables.
@@ -232,12 +269,12 @@ EXCLUDED_TAGS = ("staging",)
 
 
 def refresh_by_tags_job(spark: SparkSession, root: str) -> DataFrame:
-    return Refresh(spark, root, _store(spark, "refresh-tags")).run_selected(
+    return Refresh(spark, root, report_store(spark)).run_selected(
         SELECTED_TAGS, EXCLUDED_TAGS)
 
 
 def refresh_gated_job(spark: SparkSession, root: str) -> DataFrame:
-    return Refresh(spark, root, _store(spark, "refresh-gated")).run_gated()
+    return Refresh(spark, root, report_store(spark)).run_gated()
 
 
 class _StopOnce:
@@ -258,7 +295,7 @@ def refresh_restart_job(spark: SparkSession, root: str) -> DataFrame:
     The first run stops during the write of a report with no retries left;
     the second run with the same run id resumes, retrying a failing step.
     """
-    store = _store(spark, "refresh-restart")
+    store = report_store(spark)
     first = Refresh(spark, root, store, max_retries=0,
                     before_step=_StopOnce("write-weekly_team_performance"))
     try:
@@ -276,7 +313,7 @@ DEFAULT_NAMES = ("critical_incidents",)
 
 def refresh_by_name_job(spark: SparkSession, root: str, names: Iterable[str] = DEFAULT_NAMES) -> DataFrame:
     """Refresh the named datasets with everything they are built from."""
-    return Refresh(spark, root, _store(spark, "refresh-by-name")).run_named(names)
+    return Refresh(spark, root, report_store(spark)).run_named(names)
 
 
 # -- incremental weekly team report --

@@ -36,7 +36,8 @@ class ReportStore:
         fs, hpath = self._fs_path(path)
         return fs.exists(hpath)
 
-    def _children(self, path: str) -> list[str]:
+    def children(self, path: str) -> list[str]:
+        """Names of the files and folders in ``path``, in order; none if it does not exist."""
         fs, hpath = self._fs_path(path)
         if not fs.exists(hpath):
             return []
@@ -49,11 +50,16 @@ class ReportStore:
     def current_version(self, name: str) -> str | None:
         """Folder of the newest committed version of ``name``, or None."""
         folder = self.table_folder(name)
-        for child in reversed(self._children(folder)):
+        for child in reversed(self.children(folder)):
             if child.startswith(_PREFIX) and self._exists(f"{folder}/{child}/{_MARKER}"):
                 return f"{folder}/{child}"
         return None
 
+    def version_number(self, name: str) -> int | None:
+        """Time of the current version of ``name`` in milliseconds, which grows with every write."""
+        version = self.current_version(name)
+        return None if version is None else int(version.rsplit("/", 1)[1].removeprefix(_PREFIX).split("-")[0])
+
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scorebook.plans import football
 from scorebook.plans.refresh import (
-    Refresh, StepFailed, incremental_weekly_refresh, write_weekly_team_table,
+    Refresh, StepFailed, incremental_weekly_refresh, record_refresh, write_weekly_team_table,
 )
 from scorebook.sources.schemas import INCIDENT_SCHEMA, MATCH_SCHEMA, PLAYER_STAT_SCHEMA
 from scorebook.sources.storage import ReportStore
@@ -112,3 +112,14 @@ def test_a_week_without_matches_leaves_the_stored_report(spark, sf0001, tmp_path
     result = incremental_weekly_refresh(store, matches.where("week != 25"), 20)
     assert result.where("week = 25").count() == 0
     assert result.where("week = 12").count() == football.weekly_team_performance(matches).where("week = 12").count()
+
+
+def test_history_grows_by_one_run_and_versions_rise(spark, sf0001, tmp_path):
+    inputs = _clean_inputs(spark, str(tmp_path / "in"), sf0001)
+    store = ReportStore(spark, str(tmp_path / "reports"))
+    first = {tuple(r) for r in record_refresh(Refresh(spark, inputs, store)).collect()}
+    both = {tuple(r) for r in record_refresh(Refresh(spark, inputs, store)).collect()}
+    second = both - first
+    assert first < both and {r[0] for r in first} == {1} and {r[0] for r in second} == {2}
+    versions = [{name: version for _, name, _, _, version in run if version} for run in (first, second)]
+    assert len(versions[0]) == 6 and all(versions[0][n] < versions[1][n] for n in versions[0])
