@@ -7,14 +7,15 @@ them. A byte not seen after the longest context escapes to the next shorter one,
 where the bytes already ruled out are excluded. The score of a text is the log10
 probability of its bytes and its end.
 
-Word counts grow with the corpus and stay in a table. Tasks hold the most
-frequent words only; all other words are looked up with a join.
+Word and context counts grow with the corpus and stay in a table. Tasks hold the
+most frequent words and three-byte contexts only; all others are looked up with a
+join, so the scores do not depend on what is held.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,10 @@ from scorebook.llm.frequent import frequency_floor
 
 # Words whose counts each task holds in memory.
 HELD_WORDS = 200_000
-# Longest-context entries of the byte trie; what is rarer counts for shorter contexts only.
+# Entries of three-byte contexts that each task holds in memory, a context with all of its entries or none.
 HELD_GRAMS = 300_000
+# Contexts whose 256 probabilities a task works out at one time.
+CONTEXTS_AT_ONCE = 1000
 # Distinct words that a counting task gathers before it hands them on.
 GATHERED_WORDS = 400_000
 
@@ -36,7 +39,8 @@ EDGE = 0xFF
 _EDGES = bytes([EDGE] * 3)
 
 GATHERED = "kind STRING, key BINARY, n LONG"
-FIELDS = "n_tokens LONG, held_known LONG, held_score DOUBLE, rare ARRAY<BINARY>, score DOUBLE"
+FIELDS = ("n_tokens LONG, held_known LONG, held_score DOUBLE, rare ARRAY<BINARY>, score DOUBLE, "
+          "rare_grams ARRAY<LONG>")
 
 
 def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +97,9 @@ class ByteTrie:
     """Next-byte log10 probabilities after each context of three bytes or fewer.
 
     ``grams`` are numbers of two to four bytes whose last byte is the predicted
-    one, given per context length (3, 2) with their counts.
+    one, given per context length (3, 2) with their counts. Those of length 2 sum
+    up the three-byte contexts that are not held; ``corrections`` has what these
+    add to the scores.
     """
 
     def __init__(self, longest: tuple[np.ndarray, np.ndarray], shorter: tuple[np.ndarray, np.ndarray]):
@@ -117,6 +123,7 @@ class ByteTrie:
             rows.append((contexts, below))
         self.contexts = [c.astype(np.uint32) for c, _ in rows]
         self.rows = np.log10(np.concatenate([r for _, r in rows]))
+        self.complete = len(shorter[0]) == 0
         self._index = None
 
     @staticmethod
@@ -160,16 +167,67 @@ class ByteTrie:
         each[~_in_text(grams, starts)] = 0
         return np.add.reduceat(each, starts)
 
+    def not_held(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Grams of each text that ``score`` predicted from a shorter context, as theirs is not held."""
+        if self.complete:
+            return [np.empty(0, np.int64)] * len(texts)
+        grams, starts = _grams(texts)
+        held = sum(map(len, self.contexts[:3]))
+        short = (self.index()[grams >> 8] < held) & _in_text(grams, starts)
+        return np.split(grams[short].astype(np.int64), np.searchsorted(np.flatnonzero(short), starts[1:]))
+
+    def corrections(self, contexts: np.ndarray, owner: np.ndarray, following: np.ndarray,
+                    n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What three-byte contexts that are not held add to the log10 probability of a byte.
+
+        The byte ``following[i]`` came ``n[i]`` times after ``contexts[owner[i]]``.
+        Returns the addition for each of these, and for all other bytes of each context.
+        """
+        counts = np.zeros((len(contexts), 256))
+        counts[owner, following] = n
+        first = len(self.contexts[0]) + len(self.contexts[1])
+        shorter = self.rows[first + np.searchsorted(self.contexts[2], contexts & 0xFFFF)].astype(np.float64)
+        added = np.log10(np.maximum(self._level(counts, 10 ** shorter, np.arange(len(contexts))), 1e-300)) - shorter
+        return added[owner, following], added[np.arange(len(contexts)), counts.argmin(1)]
+
 
-def _trie(counts: DataFrame) -> ByteTrie:
+def _contexts(counts: DataFrame) -> tuple[DataFrame, int]:
+    """(context, n, following) of all three-byte contexts, and the least n of those that tasks hold."""
     grams = counts.where("kind = 'gram'").selectExpr("CAST(conv(hex(key), 16, 10) AS BIGINT) AS code", "n")
-    floor = frequency_floor(grams, HELD_GRAMS)
-    longest = grams.where(F.col("n") >= floor)
-    shorter = grams.where(F.col("n") < floor).groupBy((F.col("code") % (1 << 24)).alias("code")).agg(F.sum("n").alias("n"))
+    contexts = stored(grams.groupBy(F.expr("code DIV 256 AS context")).agg(
+        F.sum("n").alias("n"), F.expr("collect_list(struct(code % 256 AS byte, n)) AS following")), "byte-contexts")
+    return contexts, frequency_floor(contexts.selectExpr("n", "explode(following)"), HELD_GRAMS)
+
+
+def _trie(contexts: DataFrame, floor: int) -> ByteTrie:
+    grams = contexts.selectExpr("context", "n AS total", "inline(following)").selectExpr(
+        "total", "context * 256 + byte AS code", "n")
+    longest = grams.where(F.col("total") >= floor).select("code", "n")
+    shorter = (grams.where(F.col("total") < floor).groupBy((F.col("code") % (1 << 24)).alias("code"))
+               .agg(F.sum("n").alias("n")))
     arrays = [rows.toArrow() for rows in (longest, shorter)]
     return ByteTrie(*[(a["code"].to_numpy(), a["n"].to_numpy()) for a in arrays])
 
 
+def _corrections(contexts: DataFrame, trie: Callable[[], ByteTrie]) -> DataFrame:
+    """(context, seen, other): what each context adds for the bytes seen after it and for any other."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, CONTEXTS_AT_ONCE):
+                part = batch.slice(at, CONTEXTS_AT_ONCE)
+                following = part.column("following")
+                sizes = following.value_lengths().to_numpy()
+                byte, n = (c.to_numpy() for c in following.flatten().flatten())
+                seen, other = trie().corrections(
+                    part.column("context").to_numpy(), np.repeat(np.arange(len(sizes)), sizes), byte, n)
+                ends = pa.array(np.concatenate([[0], sizes.cumsum()]), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("context"), pa.MapArray.from_arrays(ends, pa.array(byte), pa.array(seen)), pa.array(other)],
+                    names=["context", "seen", "other"])
+
+    return contexts.select("context", "following").mapInArrow(run, "context LONG, seen MAP<LONG, DOUBLE>, other DOUBLE")
+
+
 def score_texts(rows: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
     """``rows`` with n_tokens, n_known, train_tokens, base_score and score.
 
@@ -179,7 +237,8 @@ def score_texts(rows: DataFrame, training: DataFrame, text: str = "text") -> Dat
     column ``text``; a NULL or empty text is an end alone. Columns of these names
     are replaced; without training texts every byte is as likely as any other.
     """
-    rows = without(rows, "n_tokens", "n_known", "train_tokens", "base_score", "score", "held_known", "held_score", "rare")
+    rows = without(rows, "n_tokens", "n_known", "train_tokens", "base_score", "score", "held_known", "held_score", "rare",
+                   "rare_grams")
     names = rows.columns
     spark = rows.sparkSession
     counts = stored(training.select(text).mapInArrow(_gather, GATHERED)
@@ -192,7 +251,9 @@ def score_texts(rows: DataFrame, training: DataFrame, text: str = "text") -> Dat
     floor = frequency_floor(vocabulary, HELD_WORDS)
     held = vocabulary.where(F.col("n") >= floor).select("key", "n").toArrow()
     shares = np.log10((held["n"].to_numpy() + 1) / whole)
-    model = spark.sparkContext.broadcast((held["key"].to_pylist(), shares, _trie(counts)))
+    contexts, context_floor = _contexts(counts)
+    trie = _trie(contexts, context_floor)
+    model = spark.sparkContext.broadcast((held["key"].to_pylist(), shares, trie))
     end_share = float(np.log10((ends + 1) / whole))
 
     def start():
@@ -208,7 +269,7 @@ def score_texts(rows: DataFrame, training: DataFrame, text: str = "text") -> Dat
                 known.append(len(found) + (ends > 0))
                 scores.append(sum(found) + end_share)
                 rare.append([w for w in words if w not in share] if len(found) < len(words) else [])
-            return [tokens, known, scores, rare, trie.score(texts)]
+            return [tokens, known, scores, rare, trie.score(texts), trie.not_held(texts)]
 
         return compute
 
@@ -216,12 +277,21 @@ def score_texts(rows: DataFrame, training: DataFrame, text: str = "text") -> Dat
                     .selectExpr("monotonically_increasing_id() AS row_id", "*"), "text-scores")
     rest = (scored.selectExpr("row_id", "explode(rare) AS key").groupBy("row_id", "key").agg(F.count("key").alias("times"))
             .join(vocabulary.where(F.col("n") < floor), "key", "left")
-            .groupBy("row_id").agg(
-                F.expr("sum(times) FILTER (WHERE n > 0) AS rare_known"),
-                F.expr(f"sum(times * log10((coalesce(n, 0) + 1) / {whole}D)) AS rare_score")))
+            .selectExpr("row_id", "IF(n > 0, times, 0L) AS known",
+                        f"times * log10((coalesce(n, 0) + 1) / {whole}D) AS word_score", "0D AS byte_score"))
+    if not trie.complete:
+        added = _corrections(contexts.where(F.col("n") < context_floor), lambda: model.value[2])
+        rest = rest.unionByName(
+            scored.selectExpr("row_id", "explode(rare_grams) AS code").groupBy("row_id", "code")
+            .agg(F.count("code").alias("times")).withColumn("context", F.expr("code DIV 256")).join(added, "context")
+            .selectExpr("row_id", "0L AS known", "0D AS word_score",
+                        "times * coalesce(try_element_at(seen, code % 256), other) AS byte_score"))
+    rest = rest.groupBy("row_id").agg(F.sum("known").alias("rare_known"), F.sum("word_score").alias("rare_score"),
+                                      F.sum("byte_score").alias("byte_score"))
     return scored.join(rest, "row_id", "left").selectExpr(
         *[f"`{n}`" for n in names], "n_tokens", "held_known + coalesce(rare_known, 0) AS n_known",
-        f"{total}L AS train_tokens", "held_score + coalesce(rare_score, 0) AS base_score", "score")
+        f"{total}L AS train_tokens", "held_score + coalesce(rare_score, 0) AS base_score",
+        "score + coalesce(byte_score, 0) AS score")
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

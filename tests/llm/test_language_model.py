@@ -47,6 +47,17 @@ def test_every_context_has_a_proper_distribution_and_escapes_exclude_seen_bytes(
     assert math.isclose(trie.score([b"ab", b""])[1], trie.rows[trie.index()[0xFFFFFF], 0xFF], rel_tol=1e-6)
 
 
+@pytest.mark.parametrize("held", [0, 12])
+def test_scores_do_not_depend_on_the_contexts_that_tasks_hold(documents, monkeypatch, held):
+    rows = documents(list(enumerate(TEXTS * 3 + ["the new cat", "\u4e2d\u6587 cat"])))
+    training = rows.where("doc_id % 4 != 0 AND doc_id < 24")
+    expected = {r.doc_id: r.score for r in score_texts(rows, training).collect()}
+    monkeypatch.setattr(language_model, "HELD_GRAMS", held)
+    found = {r.doc_id: r.score for r in score_texts(rows, training).collect()}
+    assert found.keys() == expected.keys()
+    assert all(math.isclose(found[i], expected[i], rel_tol=1e-5) for i in expected)
+
+
 def test_real_word_order_scores_above_shuffled_letters(documents):
     rng = random.Random(8)
     words = ["other", "house", "river", "stone", "garden"]
