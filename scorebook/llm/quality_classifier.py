@@ -6,8 +6,8 @@ corpus. A document is described by its words' vectors: their mean, their spread
 and how much they change from word to word. A small two-layer network turns that
 into a probability, whose temperature is set on labelled rows kept out of the fit.
 
-Words share a fixed number of vectors by hash, so the table of vectors has the
-same size for every corpus.
+Every word has its own vector, in a table that grows with the corpus. Tasks hold
+those of the most frequent words; the others are joined to the texts they are in.
 """
 
 from __future__ import annotations
@@ -17,12 +17,18 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scorebook.llm.common import SLICE, add_text_columns, read, stored, without
+from scorebook.llm.frequent import frequency_floor
 
-WORD_VECTORS = 1 << 15
+# Words whose vectors each task holds in memory.
+HELD_WORDS = 200_000
+# Distinct words that a summing task gathers before it hands them on.
+GATHERED_WORDS = 200_000
 WIDTH = 32
 SIGNS = 2
 REACH = 2  # words on either side that shape a word's vector
@@ -32,69 +38,175 @@ HIDDEN = 32
 EPOCHS = 60
 
 
-def _word_numbers(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Vector number of each word, with one blank word behind each text, and the texts' word counts."""
-    words = [t.lower().split() for t in texts]
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    numbers = np.full(sizes.sum() + len(words), WORD_VECTORS, np.int64)
-    inside = np.ones(len(numbers), bool)
-    inside[(sizes + 1).cumsum() - 1] = False
-    numbers[inside] = np.fromiter((crc32(w) % WORD_VECTORS for ws in words for w in ws), np.int64, sizes.sum())
-    return numbers, sizes
+SUMS = "word BINARY, n LONG, sums BINARY"
+PARTS = "n_words LONG, parts ARRAY<FLOAT>, rare ARRAY<BINARY>, pairs ARRAY<INT>"
 
 
-def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """Places and signs of the entries of each word's random vector; the blank word has none."""
-    random = np.random.default_rng(7)
-    places = random.integers(0, WIDTH, (WORD_VECTORS + 1, SIGNS))
-    signs = random.choice([-1.0, 1.0], (WORD_VECTORS + 1, SIGNS))
-    signs[WORD_VECTORS] = 0
-    return places, signs
+def _index_vectors() -> np.ndarray:
+    """All vectors with two random signs, of which a word's hash picks one, and zeros for the blank word."""
+    codes = np.arange(4 * WIDTH ** SIGNS)
+    vectors = np.zeros((len(codes) + 1, WIDTH), np.int16)
+    for k in range(SIGNS):
+        vectors[codes, codes // WIDTH ** k % WIDTH] += (1 - 2 * (codes // WIDTH ** SIGNS >> k & 1)).astype(np.int16)
+    return vectors
+
+
+def _packed(words: list[bytes], n: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of words with their sums in one byte each where they fit, else in eight."""
+    small = np.abs(sums).max(1, initial=0) < 128
+    keys = pa.array(words, pa.binary())
+    for rows, kind in ((small, np.int8), (~small, np.int64)):
+        data = np.ascontiguousarray(sums[rows], kind)
+        packed = pa.FixedSizeBinaryArray.from_buffers(
+            pa.binary(WIDTH * data.itemsize), len(data), [None, pa.py_buffer(data.tobytes())])
+        yield pa.RecordBatch.from_arrays(
+            [keys.filter(pa.array(rows)), pa.array(n[rows], pa.int64()), packed.cast(pa.binary())],
+            names=["word", "n", "sums"])
+
+
+def _unpacked(packed: list[bytes]) -> np.ndarray:
+    sums = np.empty((len(packed), WIDTH), np.int64)
+    small = np.fromiter((len(p) == WIDTH for p in packed), bool, len(packed))
+    for rows, kind in ((small, np.int8), (~small, np.int64)):
+        sums[rows] = np.frombuffer(b"".join([packed[i] for i in np.flatnonzero(rows)]), kind).reshape(-1, WIDTH)
+    return sums
 
 
 def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    places, signs = _index_vectors()
-    sums = np.zeros((WORD_VECTORS + 1) * WIDTH)
+    signs = _index_vectors()
+    blank = len(signs) - 1
+    numbers: dict[bytes, int] = {}
+    codes, totals, counts = [], np.zeros((0, WIDTH), np.int64), np.zeros(0, np.int64)
     for batch in batches:
         for at in range(0, batch.num_rows, SLICE):
-            numbers, _ = _word_numbers([t or b"" for t in batch.slice(at, SLICE).column(0).cast(pa.binary()).to_pylist()])
+            places, near = [], [blank] * REACH
+            for text in batch.slice(at, SLICE).column(0).cast(pa.binary()).to_pylist():
+                words = (text or b"").lower().split()
+                for word in words:
+                    if word not in numbers:
+                        numbers[word] = len(numbers)
+                        codes.append(crc32(word) % blank)
+                found = [numbers[w] for w in words]
+                places += [*found, *[-1] * REACH]
+                near += [*[codes[f] for f in found], *[blank] * REACH]
+            places, around = np.array(places, np.int64), signs[near]
+            size = len(places)
+            sums = np.zeros((size, WIDTH), np.int16)
             for apart in range(1, REACH + 1):
-                left, right = numbers[:-apart], numbers[apart:]
-                for word, near in ((left, right), (right, left)):
-                    for k in range(SIGNS):
-                        sums += np.bincount(word * WIDTH + places[near, k], signs[near, k], len(sums))
-    sums = sums.reshape(-1, WIDTH)[:WORD_VECTORS].astype(np.int64)
-    used = np.flatnonzero(sums.any(1))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(used), *(pa.array(sums[used, k]) for k in range(WIDTH))], names=["word", *_dims()])
-
-
-def _dims() -> list[str]:
-    return [f"d{k}" for k in range(WIDTH)]
-
-
-def word_vectors(texts: DataFrame) -> np.ndarray:
-    """Unit vectors of all word numbers, summed over every text of the one-column table."""
-    sums = (texts.mapInArrow(_sum_contexts, ", ".join(["word LONG", *(f"{d} LONG" for d in _dims())]))
-            .groupBy("word").agg(*(F.sum(d).alias(d) for d in _dims())).toArrow())
-    vectors = np.zeros((WORD_VECTORS + 1, WIDTH), np.float32)
-    if sums.num_rows:
-        vectors[sums["word"].to_numpy()] = np.stack([sums[d].to_numpy() for d in _dims()], 1)
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
-
-
-def pool(texts: list[bytes], vectors: np.ndarray) -> np.ndarray:
-    """Mean, spread and mean change of the word vectors of each text; zeros without words."""
-    numbers, sizes = _word_numbers(texts)
-    starts = np.concatenate([[0], (sizes + 1).cumsum()[:-1]])
-    words = vectors[numbers]
-    change = np.abs(np.diff(words, axis=0, append=words[-1:]))
-    change[numbers == WORD_VECTORS] = 0
-    change[np.maximum(starts + sizes - 1, 0)] = 0  # the last word has no next one
-    count = np.maximum(sizes, 1)[:, None]
-    mean = np.add.reduceat(words, starts) / count
-    spread = np.sqrt(np.maximum(np.add.reduceat(words ** 2, starts) / count - mean ** 2, 0))
-    return np.hstack([mean, spread, np.add.reduceat(change, starts) / count]).astype(np.float32)
+                sums += around[REACH - apart:REACH - apart + size]
+                sums[:size - apart] += around[REACH + apart:]
+            order = np.argsort(places, kind="stable")
+            order = order[np.searchsorted(places[order], 0):]
+            if len(order):
+                found, starts, times = np.unique(places[order], return_index=True, return_counts=True)
+                more = len(numbers) - len(totals)
+                totals, counts = np.pad(totals, ((0, more), (0, 0))), np.pad(counts, (0, more))
+                totals[found] += np.add.reduceat(sums[order], starts, axis=0, dtype=np.int64)
+                counts[found] += times
+            if len(numbers) > GATHERED_WORDS:
+                yield from _packed(list(numbers), counts, totals)
+                numbers, codes, totals, counts = {}, [], totals[:0], counts[:0]
+    yield from _packed(list(numbers), counts, totals)
+
+
+def _sum_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each word of the sorted rows."""
+    words, n, sums = pa.array([], pa.binary()), np.zeros(0, np.int64), np.zeros((0, WIDTH), np.int64)
+    for batch in batches:
+        if batch.num_rows:
+            words = pa.concat_arrays([words, batch.column("word")])
+            n = np.concatenate([n, batch.column("n").to_numpy()])
+            sums = np.concatenate([sums, _unpacked(batch.column("sums").to_pylist())])
+            fresh = pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(np.concatenate([[True], fresh]))
+            words, n, sums = words.take(pa.array(starts)), np.add.reduceat(n, starts), np.add.reduceat(sums, starts, axis=0)
+            yield from _packed(words[:-1].to_pylist(), n[:-1], sums[:-1])
+            words, n, sums = words[-1:], n[-1:], sums[-1:]  # the next batch may go on with this word
+    yield from _packed(words.to_pylist(), n, sums)
+
+
+def word_sums(texts: DataFrame) -> DataFrame:
+    """(word, n, sums): how often each word occurs in the one-column table, and its packed vector."""
+    return stored(texts.mapInArrow(_sum_contexts, SUMS).repartition("word").sortWithinPartitions("word")
+                  .mapInArrow(_sum_words, SUMS), "word-vectors")
+
+
+def unit_vectors(packed: list[bytes]) -> np.ndarray:
+    sums = _unpacked(packed).astype(np.float64)
+    return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)).astype(np.float32)
+
+
+def pool_held(texts: list[bytes], held: dict[bytes, int], vectors: np.ndarray) -> list[list]:
+    """Word count of each text, its sums over held words, its other words, and the pairs these are in.
+
+    The last of ``vectors`` is zero, for the blank behind a text. The other words of
+    a text are numbered on from there. A pair is a word and the next one.
+    """
+    blank = len(vectors) - 1
+    out: list[list] = [[], [], [], []]
+    for text in texts:
+        words = text.lower().split()
+        rare: dict[bytes, int] = {}
+        numbers = [held[w] if w in held else rare.setdefault(w, blank + 1 + len(rare)) for w in words]
+        left = np.array(numbers, np.int32)
+        right = np.array([*numbers[1:], blank][:len(words)], np.int32)
+        here = vectors[np.minimum(left, blank)]
+        change = np.abs(here[:-1] - here[1:])[(left[:-1] < blank) & (right[:-1] < blank)]
+        open_pairs = (left > blank) | (right > blank)
+        for values, value in zip(out, (
+                len(words), np.concatenate([here.sum(0), (here ** 2).sum(0), change.sum(0)]),
+                list(rare), np.stack([left[open_pairs], right[open_pairs]], 1).ravel())):
+            values.append(value)
+    return out
+
+
+def pool_rest(n_words: int, parts: np.ndarray, pairs: np.ndarray, rare: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Mean, spread and mean change of a text's word vectors, given those of its other words; zeros without words."""
+    blank = len(vectors) - 1
+    if len(pairs):
+        pairs = pairs.reshape(-1, 2)
+        both = vectors[np.minimum(pairs, blank)]
+        both[pairs > blank] = rare[pairs[pairs > blank] - blank - 1]
+        own = both[pairs[:, 0] > blank, 0]
+        change = np.abs(both[:, 0] - both[:, 1])[pairs[:, 1] != blank]
+        parts = parts + np.concatenate([own.sum(0), (own ** 2).sum(0), change.sum(0)])
+    mean, square, change = (parts / max(n_words, 1)).reshape(3, WIDTH)
+    return np.concatenate([mean, np.sqrt(np.maximum(square - mean ** 2, 0)), change]).astype(np.float32)
+
+
+def pool_texts(rows: DataFrame, text: str) -> DataFrame:
+    """``rows`` with ``pooled``, what their words' vectors say about them, instead of the text."""
+    names = [c for c in rows.columns if c.lower() != text.lower()]
+    sums = word_sums(rows.select(text))
+    floor = frequency_floor(sums, HELD_WORDS)
+    frequent = sums.where(F.col("n") >= floor).select("word", "sums").toArrow()
+    held = rows.sparkSession.sparkContext.broadcast((frequent["word"].to_pylist(), np.concatenate(
+        [unit_vectors(frequent["sums"].to_pylist()), np.zeros((1, WIDTH), np.float32)])))
+
+    def start_pooling():
+        words, vectors = held.value
+        numbers = {w: k for k, w in enumerate(words)}
+        return lambda texts: pool_held(texts, numbers, vectors)
+
+    begun = stored(add_text_columns(rows.select(F.struct(*names).alias("row"), text), text, PARTS, start_pooling).drop(text)
+                   .selectExpr("monotonically_increasing_id() AS row_id", "*"), "begun-texts")
+    rest = (begun.selectExpr("row_id", "posexplode(rare) AS (place, word)")
+            .join(sums.where(F.col("n") < floor).select("word", "sums"), "word")
+            .groupBy("row_id").agg(F.expr("sort_array(collect_list(struct(place, sums))).sums AS found")))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors = held.value[1]
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE):
+                part = batch.slice(at, SLICE)
+                pooled = [pool_rest(n.as_py(), p.values.to_numpy(), q.values.to_numpy(), unit_vectors(f.as_py() or []), vectors)
+                          for n, p, q, f in zip(*(part.column(c) for c in ("n_words", "parts", "pairs", "found")))]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("row"), pa.array(pooled, pa.list_(pa.float32()))], names=["row", "pooled"])
+
+    joined = begun.drop("rare").join(rest, "row_id", "left").select("row", "n_words", "parts", "pairs", "found")
+    schema = joined.select("row").schema.add("pooled", T.ArrayType(T.FloatType()))
+    return stored(joined.mapInArrow(finish, schema).select("row.*", "pooled"), "pooled-texts")
 
 
 class Network:
@@ -160,12 +272,7 @@ def score_quality(rows: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     Columns named ``score`` or ``pooled`` are replaced.
     """
     rows = without(rows, "score", "pooled")
-    vectors = rows.sparkSession.sparkContext.broadcast(word_vectors(rows.select(text)))
-
-    def start_pooling():
-        return lambda texts: [list(pool(texts, vectors.value))]
-
-    pooled = stored(add_text_columns(rows, text, "pooled ARRAY<FLOAT>", start_pooling).drop(text), "pooled-texts")
+    pooled = pool_texts(rows, text)
     known = labels.where(f"{label} IS NOT NULL").groupBy(key).agg(F.min(label).alias("label"))
     fitted = (pooled.select(key, "pooled").join(known, key)
               .orderBy(F.xxhash64(key), key).limit(FITTED_ROWS).select("pooled", "label").toArrow())

@@ -1,10 +1,13 @@
 import math
 import os
+from collections import defaultdict
 from zlib import crc32
 
 import numpy as np
+import pytest
 
-from scorebook.llm.quality_classifier import WORD_VECTORS, Network, document_quality, pool, score_quality
+from scorebook.llm import quality_classifier
+from scorebook.llm.quality_classifier import Network, document_quality, score_quality
 
 
 def test_held_out_documents_are_ranked_by_quality(spark, data_dir):
@@ -22,15 +25,23 @@ def test_held_out_documents_are_ranked_by_quality(spark, data_dir):
     assert loss < 0.5 * -(share * math.log(share) + (1 - share) * math.log(1 - share))
 
 
-def test_pooling_equals_a_loop_over_words():
-    vectors = np.random.default_rng(2).normal(size=(WORD_VECTORS + 1, 32)).astype(np.float32)
-    vectors[-1] = 0
-    texts = [b"A b a c", b"", b"one", b"x x x"]
-    for text, found in zip(texts, pool(texts, vectors)):
-        words = np.array([vectors[crc32(w) % WORD_VECTORS] for w in text.lower().split()]).reshape(-1, 32)
+@pytest.mark.parametrize("held", [200_000, 2, 0])
+def test_pooling_equals_a_loop_over_words_with_a_vector_each(documents, monkeypatch, held):
+    monkeypatch.setattr(quality_classifier, "HELD_WORDS", held)
+    texts = ["A b a c", "", "one", "x x x", None, "b c d e a b", "a b a a"]
+    signs, sums = quality_classifier._index_vectors(), defaultdict(lambda: np.zeros(32))
+    split = [(t or "").lower().encode().split() for t in texts]
+    for words in split:
+        for i, word in enumerate(words):
+            for near in [*words[max(i - 2, 0):i], *words[i + 1:i + 3]]:
+                sums[word] += signs[crc32(near) % 4096]
+    found = {r.doc_id: r.pooled for r in quality_classifier.pool_texts(documents(list(enumerate(texts))), "text").collect()}
+    for k, words in enumerate(split):
+        vectors = np.array([sums[w] / max(np.linalg.norm(sums[w]), 1) for w in words]).reshape(-1, 32)
         n = max(len(words), 1)
-        expected = [words.sum(0) / n, words.std(0) if len(words) else np.zeros(32), np.abs(np.diff(words, axis=0)).sum(0) / n]
-        assert np.allclose(found, np.hstack(expected), atol=1e-3)
+        expected = [vectors.sum(0) / n, vectors.std(0) if len(words) else np.zeros(32),
+                    np.abs(np.diff(vectors, axis=0)).sum(0) / n]
+        assert np.allclose(found[k], np.hstack(expected), atol=1e-3)
 
 
 def test_labels_that_cannot_be_learnt_from(spark, documents):
