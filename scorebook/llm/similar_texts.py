@@ -1,9 +1,9 @@
 """Joining texts that share most of their five-word shingles.
 
-Candidates come from a MinHash forest. Each text has a signature for every tree;
-a tree is the sorted trie of its signatures, and two texts meet where they share
-a prefix. Prefixes start at full length and are shortened until a pair at the
-wanted similarity meets in some tree with the target recall.
+Candidates come from MinHash banding. Each text has a signature for every tree, and
+two texts meet where they share its prefix. All prefixes have one length, the longest
+at which a pair at the wanted similarity meets in some tree with the target recall.
+It follows from these two numbers and not from the matches found.
 
 Texts that meet, directly or through others, form a candidate group. All pairs
 within a group are then compared on their whole shingle sets, in blocks of
