@@ -106,8 +106,8 @@ class Merges:
                     at += 1
         return done, kept
 
-    def encode(self, words: list[str]) -> Iterator[np.ndarray]:
-        """The symbols of each of ``words`` after all merges."""
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of ``words`` in a row after all merges, and where each word ends."""
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
         ends = np.cumsum([len(w) for w in words])
         symbols, places = self.symbols[codes], np.arange(len(codes))
@@ -117,10 +117,15 @@ class Merges:
         first = np.concatenate([[True], self.touching[at] != keys])
         first[ends[:-1]] = True
 
+        ranks, merged = np.empty((2, len(symbols)), np.int64)
+        changed = np.ones(len(symbols), bool)
         finished = []
         while len(symbols):
-            ranks, merged = self.find(symbols, np.append(symbols[1:], 0))
+            # Only pairs with a merged symbol on either side have another rank than before.
+            at = np.flatnonzero(changed | np.append(changed[1:], False))
+            ranks[at], merged[at] = self.find(symbols[at], symbols[np.minimum(at + 1, len(symbols) - 1)])
             ranks[np.append(first[1:], True)] = NEVER
+            changed[:] = False
             heads = np.flatnonzero(first)
             least = np.minimum.reduceat(ranks, heads)
             sizes = np.diff(np.append(heads, len(symbols)))
@@ -140,6 +145,7 @@ class Merges:
                 symbols[start:start + len(done)] = done
                 places[start:start + len(done)] = kept
                 remaining[start + len(done):start + size] = False
+                changed[own] = True
             hit = hit[~by_turns[word]]
             if len(hit):
                 # Of hits in a row, every other one is free to merge.
@@ -148,11 +154,13 @@ class Merges:
                 hit = hit[in_row % 2 == 0]
                 symbols[hit] = merged[hit]
                 remaining[hit + 1] = False
-            symbols, places, first = symbols[remaining], places[remaining], first[remaining]
+                changed[hit] = True
+            symbols, places, first, ranks, merged, changed = (
+                column[remaining] for column in (symbols, places, first, ranks, merged, changed))
 
         places, symbols = (np.concatenate(part) for part in zip(*finished))
         order = np.argsort(places)
-        return iter(np.split(symbols[order], np.searchsorted(places[order], ends[:-1])))
+        return symbols[order], np.searchsorted(places[order], ends)
 
 
 class PieceTokens(dict):
@@ -162,7 +170,7 @@ class PieceTokens(dict):
         super().__init__()
         model = SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
-        pieces, self.bytes, self.texts = {}, [0] * 256, []
+        pieces, self.bytes, self.texts = {}, np.zeros(256, np.int64), []
         for number in range(size):
             piece = model.id_to_piece(number)
             if model.is_byte(number):
@@ -184,14 +192,16 @@ class PieceTokens(dict):
         self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+" if not any(
             SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in pieces) else "(?s).+")
 
-    def _ids(self, symbols: np.ndarray) -> bytes:
-        if symbols.max() < self.merges.offset:
-            return symbols.astype("<u4").tobytes()
-        ids = []
-        for symbol in symbols.tolist():
-            foreign = symbol - self.merges.offset
-            ids += [symbol] if foreign < 0 else [self.bytes[b] for b in chr(foreign).encode()]
-        return np.array(ids, "<u4").tobytes()
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        symbols, ends = self.merges.encode(words)
+        foreign = symbols - self.merges.offset
+        sizes = 1 + sum((foreign >= start).astype(np.int64) for start in (0x80, 0x800, 0x10000))
+        ids = np.repeat(symbols, sizes)
+        characters = foreign[foreign >= 0].astype("<u4").tobytes().decode("utf-32-le")
+        ids[ids >= self.merges.offset] = self.bytes[np.frombuffer(characters.encode(), np.uint8)]
+        row = ids.astype("<u4").tobytes()
+        bounds = [0, *(4 * np.cumsum(sizes)[ends - 1]).tolist()]
+        return [row[start:end] for start, end in zip(bounds, bounds[1:])]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -201,7 +211,7 @@ class PieceTokens(dict):
             self.held = 0
         new = list(set().union(*found).difference(self))
         if new:
-            self.update(zip(new, map(self._ids, self.merges.encode(new))))
+            self.update(zip(new, self._encode_words(new)))
             self.held += sum(map(len, new))
         return [np.frombuffer(b"".join(map(self.__getitem__, words)), "<i4") for words in found]
 
