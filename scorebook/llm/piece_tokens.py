@@ -12,7 +12,7 @@ import codecs
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, cached_property
 from itertools import groupby
 
 import numpy as np
@@ -26,7 +26,7 @@ from scorebook.llm.common import SLICE, add_text_columns, read, without
 
 SPACE = "▁"
 # Characters of words whose ids a Python worker remembers; it starts anew beyond them.
-REMEMBERED = 20_000_000
+REMEMBERED = 8_000_000
 CODE_POINTS = 0x110000
 NEVER = np.iinfo(np.int32).max
 
@@ -184,7 +184,7 @@ class PieceTokens(dict):
             else:
                 pieces[piece] = number, model.get_score(number)
                 self.texts.append(piece.replace(SPACE, " ").encode())
-        self.merges = Merges(pieces, size)
+        self.pieces = pieces
         self.opening = {number for piece, (number, _) in pieces.items() if piece[0] == SPACE}
         self.silent = {number for number in range(size) if model.is_control(number)}
         self.held = 0
@@ -192,6 +192,10 @@ class PieceTokens(dict):
         self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+" if not any(
             SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in pieces) else "(?s).+")
 
+    @cached_property
+    def merges(self) -> Merges:
+        return Merges(self.pieces, len(self.texts))
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         symbols, ends = self.merges.encode(words)
         foreign = symbols - self.merges.offset
