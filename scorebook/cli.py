@@ -2,7 +2,7 @@
 
     python -m scorebook load --csv /data/matches.csv --table match_results --tables /shared/raw
     python -m scorebook refresh --inputs /data/raw [--tags weekly --exclude staging]
-                                [--gated] [--run-id ID] [--reports /shared/reports]
+                                [--gated | --changed] [--run-id ID] [--reports /shared/reports]
 
 ``load`` replaces a raw table by the rows of header CSV files and prints its name and
 row count. ``refresh`` prints one line per dataset. Run under ``spark-submit`` on a cluster; the
@@ -16,6 +16,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from scorebook.plans.changes import refresh_changed
 from scorebook.plans.refresh import Refresh
 from scorebook.session import RECOMMENDED_CONF, fresh_workspace
 from scorebook.sources.csv_files import load_raw_table
@@ -46,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--exclude", nargs="*", default=[], help="skip datasets carrying any of these tags")
     run.add_argument("--names", nargs="*", default=[], help="refresh only these datasets and what they are built from")
     run.add_argument("--gated", action="store_true", help="keep reports whose inputs fail a check")
+    run.add_argument("--changed", action="store_true",
+                     help="rebuild only what changed since the last such run into --reports, and all built from it")
     run.add_argument("--run-id", help="resume the run with this id")
     load = commands.add_parser("load", help="replace a raw table by the rows of header CSV files")
     load.add_argument("--csv", required=True, help="CSV file or folder of files")
@@ -64,10 +67,11 @@ def main(argv: list[str] | None = None) -> int:
     store = ReportStore(spark, args.reports or fresh_workspace(spark, "reports"))
     options = {"run_id": args.run_id} if args.run_id else {}
     if args.raw_tables:
-        loaded = ReportStore(spark, args.raw_tables)
-        options["raw"] = {name: loaded.read(name) for name in SCHEMA_BY_TABLE if loaded.exists(name)}
+        options["loaded"] = ReportStore(spark, args.raw_tables)
     refresh = Refresh(spark, args.inputs, store, **options)
-    if args.gated:
+    if args.changed:
+        result = refresh_changed(refresh)
+    elif args.gated:
         result = refresh.run_gated()
     elif args.names:
         result = refresh.run_named(args.names)

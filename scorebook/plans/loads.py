@@ -13,18 +13,20 @@ task before the shuffle, so an id delivered many times moves once per task.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from scorebook.plans.common import write_report
+from scorebook.plans.common import report_store, write_report
 from scorebook.session import checkpoint_root
 from scorebook.sources.drops import LINE_KEYS, rejected_lines, valid_rows
 from scorebook.sources.schemas import (
-    INCIDENT_SCHEMA, MATCH_SCHEMA, PLAYER_STAT_SCHEMA, RAW_SCHEMAS, RawSchema,
+    INCIDENT_SCHEMA, MATCH_SCHEMA, PLAYER_STAT_SCHEMA, SCHEMA_BY_TABLE, RawSchema,
 )
 from scorebook.sources.storage import ReportStore
-from scorebook.sources.tables import CSV_DROPS, read_table
+from scorebook.sources.tables import CSV_DROPS, RAW_TABLES, read_table
 
 
 def load_drops(drops: DataFrame, schema: RawSchema) -> DataFrame:
@@ -76,22 +78,26 @@ def latest_by_id(base: DataFrame, lines: DataFrame, schema: RawSchema) -> DataFr
 
 def _loaded(spark: SparkSession, root: str, schema: RawSchema) -> DataFrame:
     drops = read_table(spark, root, CSV_DROPS)
-    rows = load_drops(drops, schema)
-    return write_report(spark, rows, schema.table, [F.asc(c) for c in LINE_KEYS])
+    store = report_store(spark)
+    loaded = write_report(spark, load_drops(drops, schema), schema.table, [F.asc(c) for c in LINE_KEYS], store)
+    store.publish(schema.table)
+    return loaded
 
 
 QUARANTINE_TABLE = "quarantine"
 
 
-def replace_raw_tables(drops: DataFrame, store: ReportStore) -> dict[str, DataFrame]:
-    """Replace the three raw tables in ``store`` by the valid delivered lines; returns them by name.
+def replace_raw_tables(drops: DataFrame, store: ReportStore, names: Iterable[str] = RAW_TABLES) -> None:
+    """Replace the named raw tables in ``store`` by the valid delivered lines.
 
-    They get the declared columns only. Rejected lines go to the quarantine table.
+    They get the declared columns only. Rejected lines go to the quarantine table. Views
+    of the tables move on to the new rows.
     """
-    for schema in RAW_SCHEMAS:
-        store.write(load_drops(drops, schema).select(*schema.names), schema.table)
+    for name in names:
+        schema = SCHEMA_BY_TABLE[name]
+        store.write(load_drops(drops, schema).select(*schema.names), name)
+        store.publish(name)
     store.write(rejected_lines(drops), QUARANTINE_TABLE)
-    return {schema.table: store.read(schema.table) for schema in RAW_SCHEMAS}
 
 
 def load_incident_drops_job(spark: SparkSession, root: str) -> DataFrame:

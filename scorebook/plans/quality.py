@@ -21,7 +21,7 @@ from scorebook.plans.datasets import STAGING_NAMES, Datasets
 from scorebook.plans.loads import replace_raw_tables
 from scorebook.session import fresh_workspace
 from scorebook.sources.storage import ReportStore
-from scorebook.sources.tables import CHECK_RULES, CSV_DROPS, read_table
+from scorebook.sources.tables import CHECK_RULES, CSV_DROPS, RAW_TABLES, read_table
 
 QUALITY_COLUMNS = ["rule_id", "relation", "column_name", "check_name", "failures", "passed"]
 
@@ -158,9 +158,10 @@ def check_notifications(previous: DataFrame, current: DataFrame) -> DataFrame:
 def check_notifications_job(spark: SparkSession, root: str) -> DataFrame:
     """Notifications for a load of the delivered lines over the stored raw tables."""
     rules = read_table(spark, root, CHECK_RULES)
-    raw = replace_raw_tables(read_table(spark, root, CSV_DROPS), ReportStore(spark, fresh_workspace(spark, "loaded")))
+    loaded = ReportStore(spark, fresh_workspace(spark, "loaded"))
+    replace_raw_tables(read_table(spark, root, CSV_DROPS), loaded)
     previous = quality_report(Datasets(spark, root), rules)
-    current = quality_report(Datasets(spark, overrides=raw), rules)
+    current = quality_report(Datasets(spark, overrides={name: loaded.read(name) for name in RAW_TABLES}), rules)
     # Kept for comparison with the next load.
     current = write_report(spark, current, "last_check_results", [F.asc("rule_id")], report_store(spark))
     return check_notifications(previous, current)

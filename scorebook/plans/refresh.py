@@ -32,9 +32,12 @@ from scorebook.plans.common import descending, report_store
 from scorebook.plans.datasets import REPORTS, STAGING_BUILDERS, STAGING_NAMES, Datasets
 from scorebook.plans.loads import replace_raw_tables
 from scorebook.plans.quality import load_rules, quality_report, rule_failures
+from scorebook.plans.staging import STAGING, publish_staged
 from scorebook.session import fresh_workspace
-from scorebook.sources.storage import ReportStore, publish_view
-from scorebook.sources.tables import CHECK_RULES, CSV_DROPS, DATASET_TAGS, MATCHES, read_table
+from scorebook.sources.storage import ReportStore
+from scorebook.sources.tables import (
+    CHECK_RULES, CSV_DROPS, DATASET_TAGS, MATCHES, RAW_TABLES, read_table, table_path,
+)
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType()),
@@ -80,10 +83,13 @@ class Refresh:
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
     max_retries: int = 2
     before_step: Callable[[str, int], None] | None = None
-    raw: dict[str, DataFrame] | None = None  # read in place of the raw tables under ``inputs``
+    loaded: ReportStore | None = None  # its raw tables are read in place of those under ``inputs``
 
     def __post_init__(self):
-        self.data = Datasets(self.spark, self.inputs, self.loaded_at, self.raw)
+        stored = [n for n in RAW_TABLES if self.loaded is not None and self.loaded.exists(n)]
+        self.data = Datasets(self.spark, self.inputs, self.loaded_at, {n: self.loaded.read(n) for n in stored})
+        self.sources = {n: self.loaded.publish(n) if n in stored else f"parquet.`{table_path(self.inputs, n)}`"
+                        for n in RAW_TABLES}
         self.check_rules = read_table(self.spark, self.inputs, CHECK_RULES)
         self.tags = read_tags(read_table(self.spark, self.inputs, DATASET_TAGS))
 
@@ -111,7 +117,8 @@ class Refresh:
 
     def publish_staging(self, names: Iterable[str] = STAGING_NAMES) -> None:
         for name in names:
-            self.step(f"view-{name}", lambda n=name: publish_view(self.data[n], n), journal=False)
+            self.step(f"view-{name}", lambda n=name: publish_staged(
+                self.spark, n, self.sources[STAGING[n][0]], self.loaded_at), journal=False)
 
     def write_report(self, name: str) -> None:
         self.step(f"write-{name}", lambda: self.store.write(self.data[name], name))
@@ -231,8 +238,8 @@ def refresh_all_job(spark: SparkSession, root: str) -> DataFrame:
 def refresh_from_drops_job(spark: SparkSession, root: str) -> DataFrame:
     """Load the delivered lines into the raw tables, then stage, report and check those."""
     store = report_store(spark)
-    raw = replace_raw_tables(read_table(spark, root, CSV_DROPS), store)
-    return Refresh(spark, root, store, raw=raw).run_all()
+    replace_raw_tables(read_table(spark, root, CSV_DROPS), store)
+    return Refresh(spark, root, store, loaded=store).run_all()
 
 
 # -- history of runs --

@@ -83,16 +83,23 @@ STAGED_COLUMNS = {
 }
 
 
+def publish_staged(spark: SparkSession, name: str, source: str, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Publish staging relation ``name`` as a view over ``source``, a table name in SQL.
+
+    A view made from text resolves its source anew each time it is read.
+    """
+    columns = ", ".join(STAGED_COLUMNS[name](loaded_at))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {columns} FROM {source}")
+    return spark.table(name)
+
+
 def staged(spark: SparkSession, root: str, name: str,
            loaded_at: dt.datetime | None = None, publish: bool = True) -> DataFrame:
     """Build staging relation ``name`` from the raw table under ``root``."""
     raw_name, build = STAGING[name]
     if not publish:
         return build(read_table(spark, root, raw_name), loaded_at)
-    # A view made from text finds the raw table's files anew each time it is read.
-    columns = ", ".join(STAGED_COLUMNS[name](loaded_at))
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {columns} FROM parquet.`{table_path(root, raw_name)}`")
-    return spark.table(name)
+    return publish_staged(spark, name, f"parquet.`{table_path(root, raw_name)}`", loaded_at)
 
 
 def stage_incidents_job(spark: SparkSession, root: str) -> DataFrame:

@@ -43,6 +43,7 @@ def load_raw_table(spark: SparkSession, csv_path: str, schema: RawSchema,
                    store: ReportStore) -> DataFrame:
     """Replace raw table ``schema.table`` in ``store`` with the typed rows of ``csv_path``."""
     store.write(conform_schema(read_typed_csv(spark, csv_path, schema), schema), schema.table)
+    store.publish(schema.table)
     return scan_table(store, schema.table)
 
 

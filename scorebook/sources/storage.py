@@ -10,8 +10,11 @@ repeated safely.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
+import zlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +23,16 @@ _PREFIX = "v-"
 
 
 class ReportStore:
-    """Versioned Parquet tables under ``root`` (a shared folder on a cluster)."""
+    """Versioned Parquet tables under ``root`` (a shared folder on a cluster).
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``clock`` tells the time of a write in seconds since 1970.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, clock: Callable[[], float] = time.time):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.clock = clock
+        self._written: list[tuple[str, str, float]] = []
 
     # -- file system access through the session's Hadoop configuration --
     def _fs_path(self, path: str):
@@ -65,12 +73,14 @@ class ReportStore:
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the new current version of ``name``; returns its folder."""
-        version = f"{_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        at = self.clock()
+        version = f"{_PREFIX}{int(at * 1000):015d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.table_folder(name)}/{version}"
         writer = df.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
+        self._written.append((name, path, at))
         return path
 
     def read(self, name: str) -> DataFrame:
@@ -80,6 +90,29 @@ class ReportStore:
             raise FileNotFoundError(f"no committed version of table {name!r} under {self.root}")
         return self.spark.read.parquet(path)
 
+    def publish(self, name: str) -> str:
+        """Name of a session view of ``name``, which later calls move on to the newest version."""
+        view = f"stored_{name}_{zlib.crc32(self.root.encode()):08x}"
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT * FROM parquet.`{self.current_version(name)}`")
+        return view
+
+    def expire(self, age: dt.timedelta) -> list[str]:
+        """Delete the versions that this store wrote longer than ``age`` ago; returns their folders.
+
+        The current version of a table always stays, and so do versions that other
+        stores and earlier processes have written.
+        """
+        now, expired = self.clock(), []
+        current = {name: self.current_version(name) for name, _, _ in self._written}
+        for entry in list(self._written):
+            name, path, at = entry
+            if now - at > age.total_seconds() and path != current[name]:
+                fs, hpath = self._fs_path(path)
+                fs.delete(hpath, True)
+                self._written.remove(entry)
+                expired.append(path)
+        return expired
+
     # -- small markers used by resumable jobs --
     def mark(self, relative: str, text: str = "") -> None:
         fs, hpath = self._fs_path(f"{self.root}/{relative}")
@@ -101,8 +134,3 @@ class ReportStore:
         finally:
             stream.close()
 
-
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose ``df`` as a session view evaluated afresh on every read."""
-    df.createOrReplaceTempView(name)
-    return df

@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from scorebook.functions import utc_hour_sql
 from scorebook.plans.football import weekly_team_performance
 from scorebook.plans.incidents import is_critical
-from scorebook.plans.loads import newest_versions, versions
+from scorebook.plans.loads import QUARANTINE_TABLE, newest_versions, versions
 from scorebook.session import fresh_workspace
 from scorebook.sources.drops import (
     DELIVERY, SOURCE_DELIVERY, data_lines, delivery_headers, invalid_lines, valid_lines,
@@ -205,6 +205,7 @@ def compact_earliest(job: DropsStreamJob, log_name: str, ddl: str, columns: list
 
 
 def ingest_incidents(job: DropsStreamJob) -> DataFrame:
+    """The valid incident lines that have landed, each once; the others become the quarantine table."""
     ddl = _lines_ddl(INCIDENT_SCHEMA)
     lines = job.log(INGEST_LOG, ddl)
     quarantine = job.log("quarantine", "source string, file_path string, received_at timestamp, "
@@ -214,9 +215,17 @@ def ingest_incidents(job: DropsStreamJob) -> DataFrame:
         lines.write(valid_lines(headed, INCIDENT_SCHEMA), epoch)
         quarantine.write(invalid_lines(headed.where(F.col("source") == INCIDENT_SCHEMA.source)), epoch)
     job.run("incident_ingest", handle)
+    headless = job.headless("incident_ingest").where(F.col("source") == INCIDENT_SCHEMA.source)
+    _state_store(job).write(quarantine.read().unionByName(
+        invalid_lines(headless.selectExpr("*", "CAST(NULL AS STRING) AS header"))), QUARANTINE_TABLE)
     return earliest_delivery(earliest_candidates(job, INGEST_LOG, ddl), INCIDENT_SCHEMA.names)
 
 
+def ingest_quarantine(job: DropsStreamJob) -> DataFrame:
+    """Incident lines that the last ingest could not take, those without a header included."""
+    return _state_store(job).read(QUARANTINE_TABLE)
+
+
 def compact_ingested(job: DropsStreamJob) -> int | None:
     """Fold the ingested incident lines into a snapshot of earliest deliveries."""
     return compact_earliest(job, INGEST_LOG, _lines_ddl(INCIDENT_SCHEMA), INCIDENT_SCHEMA.names)

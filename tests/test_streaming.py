@@ -106,7 +106,7 @@ def test_compacted_match_lines_give_the_same_weekly_table(spark, sf0001, tmp_pat
 
 def test_lines_that_land_before_their_header_are_not_lost(spark, tmp_path):
     from scorebook.sources.drops import rejected_lines
-    from scorebook.streaming.drops import critical_alerts, delivery_counts, quarantine_counts
+    from scorebook.streaming.drops import critical_alerts, delivery_counts, ingest_quarantine, quarantine_counts
 
     # Invented deliveries: a.csv's lines land one file before its header, b.csv never gets one.
     at = dt.datetime(2024, 3, 5, 10, 30)
@@ -126,4 +126,7 @@ def test_lines_that_land_before_their_header_are_not_lost(spark, tmp_path):
     hour = at.replace(minute=0)
     assert found["delivery_counts"] == [("incidents", hour, 2, 3, 2)]
     assert found["quarantine_counts"] == [("incidents", "field_count", hour, 1), ("incidents", "header", hour, 1)]
-    assert sorted(r.reason for r in rejected_lines(drops).collect()) == ["field_count", "header"]
+    rejected = rejected_lines(drops)
+    assert sorted(r.reason for r in rejected.collect()) == ["field_count", "header"]
+    quarantined = ingest_quarantine(jobs[ingest_incidents]).select(*rejected.columns)
+    assert sorted(map(tuple, quarantined.collect())) == sorted(map(tuple, rejected.collect()))
