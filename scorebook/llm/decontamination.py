@@ -99,9 +99,12 @@ def find_passages(rows: DataFrame, benchmark: DataFrame, text: str = "text",
 
         before = found.selectExpr(*[f"`{n}`" for n in names], "hits AS hits_before", "items AS items_before")
         return add_text_columns(before, text, FIELDS, start).selectExpr(
-            *[f"`{n}`" for n in names], "n_words", "array_union(hits_before, hits) AS hits",
+            *[f"`{n}`" for n in names], "n_words", f"{united} AS hits",
             "array_union(items_before, items) AS items")
 
+    # Sorted by word number, so that equal hits lie side by side.
+    united = """transform(array(array_sort(concat(hits_before, hits))), all_hits ->
+                filter(all_hits, (h, i) -> i = 0 OR all_hits[i - 1].word != h.word))[0]"""
     block, size, searched_any = [], 0, False
     for name, value in items:
         block.append((name, value))

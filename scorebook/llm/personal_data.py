@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.llm.common import read, without
-from scorebook.llm.spans import count_kind, find_spans, span_list
+from scorebook.llm.spans import count_kind, find_spans, fold_in_blocks, span_list
 
 LEAST_SCORE = 0.5
 CONTEXT_CHARS = 40
@@ -69,11 +69,10 @@ def find_personal_data(rows: DataFrame, text: str = "text", least_score: float =
     rows = without(rows, "personal_data")
     names = rows.columns
     found = find_spans(rows.selectExpr("struct(*) AS row", f"coalesce({text}, '') AS content"), "content",
-                       {k.name: k.pattern for k in KINDS})
+                       {k.name: k.pattern for k in KINDS}, CONTEXT_CHARS)
     scored = ", ".join(f"""transform(filter({k.name}, s -> {k.check}), s -> named_struct(
         'kind', '{k.name}', 'start', s.start, 'end', s.end, 'score',
-        {k.score}D + IF(lower(substring(content, greatest(s.start - {CONTEXT_CHARS}, 0) + 1, least(s.start, {CONTEXT_CHARS})))
-                        RLIKE '{k.context}', {CONTEXT_BONUS}D, 0D)))""" for k in KINDS)
+        {k.score}D + IF(lower(s.before) RLIKE '{k.context}', {CONTEXT_BONUS}D, 0D)))""" for k in KINDS)
     return found.selectExpr(*[f"row.`{n}`" for n in names],
                             f"filter(concat({scored}), s -> s.score >= {least_score}) AS personal_data")
 
@@ -81,17 +80,19 @@ def find_personal_data(rows: DataFrame, text: str = "text", least_score: float =
 def mask_personal_data(rows: DataFrame, text: str = "text") -> DataFrame:
     """``rows`` with every span of personal data in ``text`` replaced by its kind, as in ``<EMAIL>``.
 
-    Overlapping spans are masked as one. Other rows and columns stay as they are.
+    Overlapping spans are masked as one. NULL and empty texts, repeated rows and all other
+    columns stay as they are.
     """
     names = rows.columns
     found = find_personal_data(rows.withColumnRenamed("personal_data", "personal_data_before"), text)
-    masked = f"""IF(size(personal_data) = 0, {text}, aggregate(
-        array_sort(transform(personal_data, s -> named_struct('start', s.start, 'end', s.end, 'kind', s.kind))),
-        named_struct('at', 0, 'out', CAST(array() AS ARRAY<STRING>)),
-        (a, s) -> IF(s.start < a.at, named_struct('at', greatest(a.at, s.end), 'out', a.out), named_struct(
-            'at', s.end,
-            'out', concat(a.out, array(substring({text}, a.at + 1, s.start - a.at), concat('<', upper(s.kind), '>'))))),
-        a -> concat(array_join(a.out, ''), substring({text}, a.at + 1))))"""
+    pieces = fold_in_blocks(
+        "array_sort(transform(personal_data, s -> named_struct('start', s.start, 'end', s.end, 'kind', s.kind)))", "STRING",
+        "array_max(own.end)", "greatest(s[i], t)",
+        """named_struct('at', greatest(a.at, x.end), 'out', IF(x.start < a.at, a.out, concat(a.out, array(
+            substring(part, a.at - s[i] + 1, x.start - a.at), concat('<', upper(x.kind), '>')))))""",
+        f"substring({text}, s[i] + 1, greatest(array_max(own.end) - s[i], 0))")
+    masked = f"concat(array_join({pieces}, ''), substring({text}, array_max(personal_data.end) + 1))"
+    masked = f"IF(size(personal_data) = 0, {text}, {masked})"
     return found.selectExpr(*(f"{masked} AS `{n}`" if n == text
                               else "personal_data_before AS personal_data" if n == "personal_data" else f"`{n}`" for n in names))
 

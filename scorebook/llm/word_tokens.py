@@ -40,7 +40,6 @@ class WordTokens(dict):
     def __init__(self, path: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
         self._stops = {stop: self._encode(stop) for stop in _STOPS}

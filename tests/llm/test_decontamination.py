@@ -45,3 +45,11 @@ def test_hits_equal_a_search_of_every_window(spark, documents, monkeypatch):
 def test_empty_benchmark(spark, documents):
     found = find_passages(documents([(1, "a b")]), spark.createDataFrame([], "item_id int, text string")).first()
     assert (found.n_words, found.hits, found.contaminated) == (2, [], False)
+
+
+def test_hits_of_a_long_text_are_united_in_linear_time(spark, documents, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 1)
+    words = [f"w{i}" for i in range(26)]
+    items = spark.createDataFrame([("a", " ".join(words[:13])), ("b", " ".join(words[7:]))], "item_id string, text string")
+    found = find_passages(documents([(1, " ".join(words * 2) + " . " + " ".join(words * 4000))]), items).first()
+    assert [h.word for h in found["hits"]] == list(range(26 * 4002)) and found["items"] == ["a", "b"]

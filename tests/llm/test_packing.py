@@ -8,12 +8,11 @@ from scorebook.llm.packing import LevelPacker, pack, word_tokenizer
 from scorebook.llm.word_tokens import WordTokens
 
 TEXTS = ["Hello,  World's end.\nLine two", "", None, "Où est l'été? 12,5 €", "a" * 5000, "\x1c x\x85y z ́e",
-         "ǅ İstanbul STRASSE ΣΑΣ ª µm it's", "<|endoftext|> <|startoftext|>", "İ, क़.", " lead and trail ", "naïve, café. Ñandú."]
+         "ǅ İstanbul STRASSE ΣΑΣ ª µm it's", "<|endoftext|> <|startoftext|>", "a<|endoftext|>b. <|endoftext|>\n<|EndOfText|>", "İ, क़.", " lead and trail ", "naïve, café. Ñandú."]
 
 
 def test_ids_equal_those_of_the_whole_text():
     plain = Tokenizer.from_file(word_tokenizer())
-    plain.encode_special_tokens = True
     words = WordTokens(word_tokenizer())
     rng = random.Random(3)
     made = ["".join(rng.choices("abcXYZ éÜß.,'-09 \n", k=200)) for _ in range(50)]

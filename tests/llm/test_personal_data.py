@@ -59,3 +59,11 @@ def _masked_overlap(text):
     start = min(int(s.split(":")[1]) for s in first)
     kind = next(s.split(":")[0] for s in first if int(s.split(":")[1]) == start)
     return text[:start] + f"<{kind.upper()}>" + text[max(int(s.split(":")[2]) for s in first):]
+
+
+def test_very_many_spans_take_linear_time(documents):
+    text = "Wrîte to a.b@c.org now. " * 50_000
+    rows = documents([(1, text)])
+    spans = find_personal_data(rows).first().personal_data
+    assert [s.start for s in spans] == list(range(9, len(text), 24))
+    assert mask_personal_data(rows).first().text == text.replace("a.b@c.org", "<EMAIL>")
