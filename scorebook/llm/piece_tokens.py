@@ -26,7 +26,7 @@ from scorebook.llm.common import SLICE, add_text_columns, read, without
 
 SPACE = "▁"
 # Characters of words whose ids a Python worker remembers; it starts anew beyond them.
-REMEMBERED = 8_000_000
+REMEMBERED = 5_000_000
 CODE_POINTS = 0x110000
 NEVER = np.iinfo(np.int32).max
 
