@@ -1,15 +1,17 @@
 """Joining texts that share most of their five-word shingles.
 
-Candidates come from MinHash banding. Each text has a signature for every tree, and
-two texts meet where they share its prefix. All prefixes have one length, the longest
-at which a pair at the wanted similarity meets in some tree with the target recall.
-It follows from these two numbers and not from the matches found.
-
-Texts that meet, directly or through others, form a candidate group. All pairs
-within a group are then compared on their whole shingle sets, in blocks of
-bounded size, and counted where they are compared: no table of pairs is made, so
-thousands of near copies cost rows in proportion to their number. Equal texts
-are represented by one of them from the start.
+Candidates come from a MinHash LSH forest. Each text has a signature for every
+tree, and two texts meet in a tree where they share a prefix of it. Prefixes start
+at full length and are shortened until the pairs that met say that the target
+recall is reached: a pair's similarity tells how likely it was to meet, and so how
+many pairs like it have not.
+
+Texts that merely share a template meet too. Where texts meet, their sketches, two
+bits of every signature value, are compared, and only those that may be similar are
+joined to a candidate group. All pairs within a group are then compared on their
+whole shingle sets, in blocks of bounded size, and counted where they are compared:
+no table of pairs is made, so thousands of near copies cost rows in proportion to
+their number. Equal texts are represented by one of them from the start.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ SIMILARITY = 0.8
 TREES = 32
 FULL_PREFIX = 8
 TARGET_RECALL = 0.999
+# Standard deviations by which the sketches of similar texts may fall short of the expected agreement.
+SLACK = 3.5
 # Texts of a candidate group that are compared at one place, in each of two blocks.
 BLOCK = 1000
 
@@ -37,10 +41,15 @@ _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BASE, _MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 
 
-def prefix_length(similarity: float, trees: int = TREES, recall: float = TARGET_RECALL) -> int:
+def meeting_chance(similarity: np.ndarray | float, length: int) -> np.ndarray | float:
+    """How likely texts of that similarity share a prefix of that length in some tree."""
+    return 1 - (1 - similarity ** length) ** TREES
+
+
+def prefix_length(similarity: float, recall: float = TARGET_RECALL) -> int:
     """Longest shared prefix at which pairs of that similarity still meet with the target recall."""
     length = FULL_PREFIX
-    while length > 1 and 1 - (1 - similarity ** length) ** trees < recall:
+    while length > 1 and meeting_chance(similarity, length) < recall:
         length -= 1
     return length
 
@@ -85,11 +94,12 @@ def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return _mixed(joined[kept]), sizes
 
 
-def _signatures(texts: list[bytes]) -> list[bytes | None]:
-    """One byte of each of the least shingle hashes under many orders; None without words."""
+def _signatures(texts: list[bytes]) -> list[list[bytes | None]]:
+    """One byte of each of the least shingle hashes under many orders, and two bits of each; None without words."""
     hashes, sizes = shingles(texts)
     full = np.flatnonzero(sizes)
-    out: list[bytes | None] = [None] * len(texts)
+    signatures: list[bytes | None] = [None] * len(texts)
+    sketches = list(signatures)
     if len(full):
         random = np.random.default_rng(3)
         starts = np.concatenate([[0], sizes[full].cumsum()[:-1]])
@@ -98,20 +108,95 @@ def _signatures(texts: list[bytes]) -> list[bytes | None]:
         for k in range(found.shape[1]):
             factor, shift = random.integers(0, 1 << 32, 2, dtype=np.uint32)
             found[:, k] = np.minimum.reduceat(narrow * (factor | np.uint32(1)) + shift, starts) & np.uint32(255)
-        for at, row in zip(full, found):
-            out[at] = row.tobytes()
-    return out
+        bits = np.packbits(np.stack([found & 1, found >> 1 & 1], 2).reshape(len(full), -1), axis=1)
+        for at, row, sketch in zip(full, found, bits):
+            signatures[at], sketches[at] = row.tobytes(), sketch.tobytes()
+    return [signatures, sketches]
 
 
-def _candidate_groups(texts: DataFrame, similarity: float) -> DataFrame:
-    """(node, component) of the texts that meet another one in some tree."""
-    length = prefix_length(similarity)
-    nodes = texts.where("signature IS NOT NULL").selectExpr(
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        columns = [c.cast(pa.binary()) if pa.types.is_string(c.type) else c for c in batch.columns]
+        for at in range(0, batch.num_rows, BLOCK):
+            yield from zip(*(c.slice(at, BLOCK).to_pylist() for c in columns))
+
+
+def sketch_links(sketches: list[bytes], similarity: float) -> Iterator[tuple[int, int, float]]:
+    """Links (place, place, estimated similarity) that connect all sketches which may be that similar.
+
+    A sketch is dropped from further comparisons as soon as it is connected, so
+    that copies take one pass and not one for each pair.
+    """
+    values = TREES * FULL_PREFIX
+    words = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sketches), -1)
+    even = np.uint64(0x5555555555555555)
+    agreeing = similarity + (1 - similarity) / 4  # two bits agree by chance in a quarter of cases
+    floor = agreeing - SLACK * (agreeing * (1 - agreeing) / values) ** 0.5
+    left = np.arange(len(sketches))
+    while len(left) > 1:
+        reached, left = [int(left[0])], left[1:]
+        while reached and len(left):
+            place = reached.pop()
+            apart = words[left] ^ words[place]
+            same = 1 - np.bitwise_count((apart | apart >> np.uint64(1)) & even).sum(1) / values
+            near = same >= floor
+            for other, share in zip(left[near].tolist(), same[near].tolist()):
+                reached.append(other)
+                yield place, other, (share - 0.25) / 0.75
+            left = left[~near]
+
+
+def _meetings(texts: DataFrame, length: int, similarity: float) -> DataFrame:
+    """(src, dst, likeness) connecting the texts that share a prefix of that length and may be similar.
+
+    Where more than a block of texts share one prefix, all are linked to the least
+    of them, without an estimate, and left to the exact comparison.
+    """
+    places = texts.where("signature IS NOT NULL").selectExpr(
         "node", f"""explode(transform(sequence(0, {TREES - 1}), t ->
-                    named_struct('tree', t, 'prefix', substring(signature, t * {FULL_PREFIX} + 1, {length})))) AS at""")
-    nodes = nodes.selectExpr("node", "at.tree", "at.prefix")
-    met = nodes.groupBy("tree", "prefix").agg(F.min("node").alias("least"), F.count("node").alias("n")).where("n > 1")
-    return component_labels(nodes.join(met, ["tree", "prefix"]).selectExpr("node AS src", "least AS dst"))
+                    xxhash64(t, substring(signature, t * {FULL_PREFIX} + 1, {length})))) AS prefix""")
+    met = places.groupBy("prefix").agg(F.min("node").alias("least"), F.count("node").alias("n")).where("n > 1")
+    members = stored(places.join(met, "prefix"), "shared-prefixes")
+    crowded = members.where(f"n > {BLOCK}").selectExpr("node AS src", "least AS dst", "CAST(NULL AS DOUBLE) AS likeness")
+    sketched = (members.where(f"n <= {BLOCK}").join(texts.select("node", "sketch"), "node")
+                .select("prefix", "node", "sketch").repartition("prefix").sortWithinPartitions("prefix"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[tuple[int, int], float] = {}
+        for _, group in groupby(_rows(batches), lambda r: r[0]):
+            _, nodes, sketches = zip(*group)
+            for one, other, likeness in sketch_links(sketches, similarity):
+                found[min(nodes[one], nodes[other]), max(nodes[one], nodes[other])] = likeness
+            if len(found) > 100 * BLOCK:
+                yield _link_batch(found)
+                found = {}
+        yield _link_batch(found)
+
+    links = sketched.mapInArrow(run, "src LONG, dst LONG, likeness DOUBLE")
+    return stored(links.unionByName(crowded).distinct(), "meetings")
+
+
+def _link_batch(found: dict[tuple[int, int], float]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([k[0] for k in found], pa.int64()), pa.array([k[1] for k in found], pa.int64()),
+         pa.array(found.values(), pa.float64())], names=["src", "dst", "likeness"])
+
+
+def _candidate_groups(texts: DataFrame, similarity: float) -> DataFrame:
+    """(node, component) of the texts that may be similar to another one.
+
+    Prefixes are shortened until the pairs found make up the target share of those
+    expected from them, or until any pair of the wanted similarity meets that surely.
+    """
+    shortest = prefix_length(similarity)
+    for length in range(FULL_PREFIX, shortest - 1, -1):
+        links = _meetings(texts, length, similarity)
+        if length > shortest:
+            chance = f"1 - pow(1 - pow(least(likeness, 1), {length}), {TREES})"
+            found, expected = links.where(f"likeness >= {similarity}").selectExpr("count(*)", f"sum(1 / ({chance}))").first()
+            if found and found >= TARGET_RECALL * expected:
+                break
+    return component_labels(links)
 
 
 def _compare(members: list[tuple[int, int, bytes]], alone: bool, similarity: float) -> Iterator[tuple[int, int, int]]:
@@ -162,14 +247,8 @@ def _verified(texts: DataFrame, groups: DataFrame, similarity: float) -> DataFra
     unit = ["component", "low", "high"]
     placed = placed.repartition(*unit).sortWithinPartitions(*unit, "node")
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            columns = [c.cast(pa.binary()) if pa.types.is_string(c.type) else c for c in batch.columns]
-            for at in range(0, batch.num_rows, BLOCK):
-                yield from zip(*(c.slice(at, BLOCK).to_pylist() for c in columns))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, low, high), members in groupby(rows(batches), lambda r: r[:3]):
+        for (_, low, high), members in groupby(_rows(batches), lambda r: r[:3]):
             found = list(_compare([m[3:] for m in members], low == high, similarity))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)],
@@ -190,15 +269,15 @@ def similar_texts(rows: DataFrame, key: str = "doc_id", text: str = "text",
     each time. Repeated rows are copies and all first if one is; other columns are ignored.
     """
     signed = stored(
-        add_text_columns(rows.selectExpr(f"{key} AS key", f"{text} AS text"), "text", "signature BINARY",
-                         lambda: lambda texts: [_signatures(texts)])
-        .selectExpr("key", "unhex(md5(text)) AS md5", "signature"), "text-signatures")
+        add_text_columns(rows.selectExpr(f"{key} AS key", f"{text} AS text"), "text", "signature BINARY, sketch BINARY", lambda: _signatures)
+        .selectExpr("key", "unhex(md5(text)) AS md5", "signature", "sketch"), "text-signatures")
     signed = stored(signed.selectExpr("*", "monotonically_increasing_id() AS row_id"), "text-rows").selectExpr(
-        "key", "md5", "signature", "row_id",
+        "key", "md5", "signature", "sketch", "row_id",
         "IF(signature IS NULL, CAST(CAST(row_id AS STRING) AS BINARY), md5) AS same")
     texts = stored(signed.groupBy("same").agg(
         F.min("row_id").alias("node"), F.count("same").alias("copies"),
-        F.expr("min(struct(key, md5)) AS first"), F.first("signature").alias("signature")), "distinct-texts")
+        F.expr("min(struct(key, md5)) AS first"), F.first("signature").alias("signature"),
+        F.first("sketch").alias("sketch")), "distinct-texts")
 
     groups = stored(_candidate_groups(texts, similarity), "candidate-groups")
     whole = rows.selectExpr(f"unhex(md5({text})) AS same", f"{text} AS text").groupBy("same").agg(F.first("text").alias("text"))

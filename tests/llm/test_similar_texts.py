@@ -75,7 +75,32 @@ def test_shingle_hashes_agree_with_word_tuples():
     assert second == third == first[0] and fourth == first[1]
 
 
-def test_prefixes_are_shortened_to_the_target_recall():
+def test_prefixes_are_long_enough_for_the_target_recall():
     for similarity in (0.95, 0.8, 0.5):
         length = prefix_length(similarity)
         assert length == 1 or 1 - (1 - similarity ** length) ** 32 >= 0.999
+
+
+def test_texts_of_one_template_are_not_compared_with_each_other(documents, monkeypatch):
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choices("abcdeé", k=6))
+    template = [word() for _ in range(100)]
+    rows = [(k, " ".join(template + [word() for _ in range(50)])) for k in range(1500)]
+    rows += [(2000, rows[7][1] + " more"), (2001, rows[7][1] + " words")]
+    groups = []
+    found = module._candidate_groups
+    monkeypatch.setattr(module, "_candidate_groups", lambda *args: groups.append(found(*args)) or groups[0])
+    linked = {r.doc_id: r.n_links for r in similar_texts(documents(rows)).collect() if r.n_links}
+    assert linked == {7: 2, 2000: 2, 2001: 2}
+    assert groups[0].count() < 30
+
+
+def test_recall_at_the_wanted_similarity(documents):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdeé", k=6))
+    rows = []
+    for pair in range(600):  # 90 of 110 shingles are shared: a similarity of 0.82
+        text = [word() for _ in range(104)]
+        rows += [(2 * pair, " ".join(text)), (2 * pair + 1, " ".join(text[:94] + [word() for _ in range(10)]))]
+    linked = sum(r.n_links for r in similar_texts(documents(rows)).collect())
+    assert linked >= 0.99 * len(rows)
