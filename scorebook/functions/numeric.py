@@ -5,15 +5,12 @@ value. Doubles cannot do that reliably (``23/40`` is stored just below 0.575),
 so measures are summed as decimals, divided with enough scale that no tie is
 blurred, rounded as decimals and only then turned into doubles.
 
-Each helper returns Spark SQL expression text (``*_sql``) or the matching
-``Column``; a whole expression crosses from Python to the JVM as one string.
+Each helper returns Spark SQL expression text, so that a whole expression
+crosses from Python to the JVM as one string.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Scale kept for fractional inputs (values carry at most four decimals).
 VALUE_TYPE = "DECIMAL(14,4)"
 # Integer numerators and denominators.
@@ -85,51 +82,3 @@ def utc_hour_sql(ts: str) -> str:
 def sum_null_as_zero_sql(*exprs: str) -> str:
     """Add values, treating NULL as 0."""
     return " + ".join(f"coalesce({e}, 0)" for e in exprs) or "0"
-
-
-def _text(value) -> str:
-    if isinstance(value, str):
-        return value
-    raise TypeError("pass column names or SQL expression text")
-
-
-# Column forms of the helpers above, for DataFrame code.
-
-def exact_mean(expr: str, places: int) -> Column:
-    return F.expr(exact_mean_sql(_text(expr), places))
-
-
-def exact_mean_decimal(expr: str) -> Column:
-    return F.expr(exact_mean_decimal_sql(_text(expr)))
-
-
-def ratio(numerator: str, denominator: str, places: int) -> Column:
-    return F.expr(ratio_sql(_text(numerator), _text(denominator), places))
-
-
-def percentage(numerator: str, denominator: str, places: int = 2) -> Column:
-    return F.expr(percentage_sql(_text(numerator), _text(denominator), places))
-
-
-def percentage_or_zero(numerator: str, denominator: str, places: int = 2) -> Column:
-    return F.expr(percentage_or_zero_sql(_text(numerator), _text(denominator), places))
-
-
-def round_half_up(expr: str, places: int) -> Column:
-    return F.expr(round_sql(_text(expr), places))
-
-
-def clamp(expr: str, low, high) -> Column:
-    return F.expr(clamp_sql(_text(expr), low, high))
-
-
-def band(expr: str, thresholds: list[tuple[float, str]], default: str) -> Column:
-    return F.expr(band_sql(_text(expr), thresholds, default))
-
-
-def sum_null_as_zero(*exprs: str) -> Column:
-    return F.expr(sum_null_as_zero_sql(*map(_text, exprs)))
-
-
-def to_decimal(expr: str) -> Column:
-    return F.expr(f"CAST({_text(expr)} AS {VALUE_TYPE})")

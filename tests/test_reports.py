@@ -149,8 +149,7 @@ def test_stage_player_stats_shot_accuracy(stat_df):
 
 
 def test_rounding_is_half_away_from_zero(spark):
-    from scorebook.functions import ratio
-    row = spark.range(1).select(ratio("23", "40", 2).alias("a"),
-                                ratio("-1", "8", 2).alias("b")).first()
+    from scorebook.functions import ratio_sql
+    row = spark.range(1).selectExpr(ratio_sql("23", "40", 2) + " AS a", ratio_sql("-1", "8", 2) + " AS b").first()
     assert row.a == 0.58 and row.b == -0.13
     assert Decimal("0.575").quantize(Decimal("0.01"), rounding="ROUND_HALF_UP") == Decimal("0.58")
