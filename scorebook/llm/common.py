@@ -25,13 +25,14 @@ def without(rows: DataFrame, *names: str) -> DataFrame:
     return rows.drop(*[c for c in rows.columns if c.lower() in taken])
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def stored(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """``rows`` written to the shared work folder and read back.
 
-    Cuts the lineage at a table that outlives any executor.
+    Cuts the lineage at a table that outlives any executor. ``options`` are those
+    of the Parquet writer.
     """
     path = fresh_workspace(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

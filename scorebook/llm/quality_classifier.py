@@ -8,27 +8,34 @@ into a probability, whose temperature is set on labelled rows kept out of the fi
 
 Every word has its own vector, in a table that grows with the corpus. Tasks hold
 those of the most frequent words; the others are joined to the texts they are in.
+Tables name words by 64-bit hashes. A word seen up to three times in a task is
+handed on as the list of its neighbours, which is shorter than their sum.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from xxhash import xxh3_64_intdigest
 
 from scorebook.llm.common import SLICE, add_text_columns, read, stored, without
 from scorebook.llm.frequent import frequency_floor
 
-# Words whose vectors each task holds in memory.
-HELD_WORDS = 200_000
-# Distinct words that a summing task gathers before it hands them on.
-GATHERED_WORDS = 200_000
+# Words whose vectors each task holds in memory, mostly in 40 bytes each.
+HELD_WORDS = 2_000_000
+# Distinct words, and words in all, that a summing task gathers before it hands them on.
+GATHERED_WORDS = 600_000
+GATHERED_PLACES = 6_000_000
+# A word's neighbours are listed, not summed, up to this count in a task.
+LISTED = 3
 WIDTH = 32
 SIGNS = 2
 REACH = 2  # words on either side that shape a word's vector
@@ -37,165 +44,242 @@ FITTED_ROWS = 20_000
 HIDDEN = 32
 EPOCHS = 60
 
+NEAR = [d for d in range(-REACH, REACH + 1) if d]
+BLANK = 4 * WIDTH ** SIGNS  # code of the blank around a text
+KINDS = (np.int8, np.int16, np.int64)
+SUMS = "word LONG, n LONG, sums BINARY"
+PARTS = "n_words LONG, parts ARRAY<FLOAT>, rare ARRAY<LONG>, pairs ARRAY<INT>"
 
-SUMS = "word BINARY, n LONG, sums BINARY"
-PARTS = "n_words LONG, parts ARRAY<FLOAT>, rare ARRAY<BINARY>, pairs ARRAY<INT>"
+
+def _signs() -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each random sign, its place and value by code; a word's hash picks the code."""
+    codes = np.arange(BLANK)
+    return [(np.append(codes // WIDTH ** k % WIDTH, 0), np.append(1 - 2 * (codes // WIDTH ** SIGNS >> k & 1), 0))
+            for k in range(SIGNS)]
 
 
 def _index_vectors() -> np.ndarray:
-    """All vectors with two random signs, of which a word's hash picks one, and zeros for the blank word."""
-    codes = np.arange(4 * WIDTH ** SIGNS)
-    vectors = np.zeros((len(codes) + 1, WIDTH), np.int16)
-    for k in range(SIGNS):
-        vectors[codes, codes // WIDTH ** k % WIDTH] += (1 - 2 * (codes // WIDTH ** SIGNS >> k & 1)).astype(np.int16)
+    """The vectors of all codes, with zeros for the blank."""
+    vectors = np.zeros((BLANK + 1, WIDTH), np.int16)
+    for places, values in _signs():
+        vectors[np.arange(BLANK + 1), places] += values.astype(np.int16)
     return vectors
 
 
-def _packed(words: list[bytes], n: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Rows of words with their sums in one byte each where they fit, else in eight."""
-    small = np.abs(sums).max(1, initial=0) < 128
-    keys = pa.array(words, pa.binary())
-    for rows, kind in ((small, np.int8), (~small, np.int64)):
-        data = np.ascontiguousarray(sums[rows], kind)
-        packed = pa.FixedSizeBinaryArray.from_buffers(
-            pa.binary(WIDTH * data.itemsize), len(data), [None, pa.py_buffer(data.tobytes())])
-        yield pa.RecordBatch.from_arrays(
-            [keys.filter(pa.array(rows)), pa.array(n[rows], pa.int64()), packed.cast(pa.binary())],
-            names=["word", "n", "sums"])
+def _numbering() -> defaultdict:
+    """Numbers words from 0 in the order in which they are first looked up."""
+    numbers = defaultdict()
+    numbers.default_factory = numbers.__len__
+    return numbers
+
+
+def _hashes(words: Collection[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+
+
+def _binary(values: bytes, lengths: np.ndarray) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(values)])
+
+
+def _rows(words: np.ndarray, n: np.ndarray, sums: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(words), pa.array(n, pa.int64()), sums], names=["word", "n", "sums"])
 
 
-def _unpacked(packed: list[bytes]) -> np.ndarray:
-    sums = np.empty((len(packed), WIDTH), np.int64)
-    small = np.fromiter((len(p) == WIDTH for p in packed), bool, len(packed))
-    for rows, kind in ((small, np.int8), (~small, np.int64)):
-        sums[rows] = np.frombuffer(b"".join([packed[i] for i in np.flatnonzero(rows)]), kind).reshape(-1, WIDTH)
-    return sums
+def _packed(words: np.ndarray, n: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of words with their sums in the fewest bytes that hold them."""
+    most = np.abs(sums).max(1, initial=0)
+    least = -1
+    for kind in KINDS:
+        rows = (most > least) & (most <= np.iinfo(kind).max)
+        least = np.iinfo(kind).max
+        if rows.any():
+            data = sums[rows].astype(kind)
+            yield _rows(words[rows], n[rows], _binary(data.tobytes(), np.full(len(data), WIDTH * data.itemsize)))
+
+
+def _by_kind(packed: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Which rows hold sums of each kind, and these sums; then which rows list neighbours, and their codes."""
+    if not len(packed):
+        return
+    offsets = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset:packed.offset + len(packed) + 1]
+    data = np.frombuffer(packed.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    lengths = np.diff(offsets)
+    for kind in KINDS:
+        rows = lengths == WIDTH * np.dtype(kind).itemsize
+        yield rows, data[np.repeat(rows, lengths)].view(kind).reshape(-1, WIDTH)
+    rows = lengths < WIDTH
+    yield rows, data[np.repeat(rows, lengths)].view(np.uint16).reshape(-1, len(NEAR))
+
+
+def _gathered(words: Collection[bytes], places: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of numbered words, given the numbers at all places, -1 for a blank."""
+    codes = np.append(np.fromiter(map(crc32, words), np.int64, len(words)) % BLANK, BLANK).astype(np.uint16)
+    near, at, hashes = codes[places], np.flatnonzero(places >= 0), _hashes(words)
+    n = np.bincount(places[at], minlength=len(words))
+    few = n <= LISTED
+    listed = at[few[places[at]]]
+    listed = listed[np.argsort(places[listed], kind="stable")]
+    around = np.stack([near[listed + d] for d in NEAR], 1)
+    yield _rows(hashes[few], n[few], _binary(around.tobytes(), n[few] * 2 * len(NEAR)))
+
+    summed = at[~few[places[at]]]
+    cells = (np.cumsum(~few) - 1)[places[summed]] * WIDTH
+    sums = np.zeros((~few).sum() * WIDTH)
+    for d in NEAR:
+        code = near[summed + d]
+        for axes, values in _signs():
+            sums += np.bincount(cells + axes[code], values[code], len(sums))
+    yield from _packed(hashes[~few], n[~few], sums.reshape(-1, WIDTH))
 
 
 def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    signs = _index_vectors()
-    blank = len(signs) - 1
-    numbers: dict[bytes, int] = {}
-    codes, totals, counts = [], np.zeros((0, WIDTH), np.int64), np.zeros(0, np.int64)
+    blanks = [-1] * REACH
+    numbers, places = _numbering(), array("i", blanks)
     for batch in batches:
         for at in range(0, batch.num_rows, SLICE):
-            places, near = [], [blank] * REACH
             for text in batch.slice(at, SLICE).column(0).cast(pa.binary()).to_pylist():
-                words = (text or b"").lower().split()
-                for word in words:
-                    if word not in numbers:
-                        numbers[word] = len(numbers)
-                        codes.append(crc32(word) % blank)
-                found = [numbers[w] for w in words]
-                places += [*found, *[-1] * REACH]
-                near += [*[codes[f] for f in found], *[blank] * REACH]
-            places, around = np.array(places, np.int64), signs[near]
-            size = len(places)
-            sums = np.zeros((size, WIDTH), np.int16)
-            for apart in range(1, REACH + 1):
-                sums += around[REACH - apart:REACH - apart + size]
-                sums[:size - apart] += around[REACH + apart:]
-            order = np.argsort(places, kind="stable")
-            order = order[np.searchsorted(places[order], 0):]
-            if len(order):
-                found, starts, times = np.unique(places[order], return_index=True, return_counts=True)
-                more = len(numbers) - len(totals)
-                totals, counts = np.pad(totals, ((0, more), (0, 0))), np.pad(counts, (0, more))
-                totals[found] += np.add.reduceat(sums[order], starts, axis=0, dtype=np.int64)
-                counts[found] += times
-            if len(numbers) > GATHERED_WORDS:
-                yield from _packed(list(numbers), counts, totals)
-                numbers, codes, totals, counts = {}, [], totals[:0], counts[:0]
-    yield from _packed(list(numbers), counts, totals)
+                places.extend(map(numbers.__getitem__, (text or b"").lower().split()))
+                places.extend(blanks)
+                if len(numbers) > GATHERED_WORDS or len(places) > GATHERED_PLACES:
+                    yield from _gathered(numbers, np.array(places))
+                    numbers, places = _numbering(), array("i", blanks)
+    if numbers:
+        yield from _gathered(numbers, np.array(places))
 
 
 def _sum_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each word of the sorted rows."""
-    words, n, sums = pa.array([], pa.binary()), np.zeros(0, np.int64), np.zeros((0, WIDTH), np.int64)
+    signs = _index_vectors()
+    words, n, sums = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, WIDTH), np.int64)
     for batch in batches:
         if batch.num_rows:
-            words = pa.concat_arrays([words, batch.column("word")])
-            n = np.concatenate([n, batch.column("n").to_numpy()])
-            sums = np.concatenate([sums, _unpacked(batch.column("sums").to_pylist())])
-            fresh = pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
-            starts = np.flatnonzero(np.concatenate([[True], fresh]))
-            words, n, sums = words.take(pa.array(starts)), np.add.reduceat(n, starts), np.add.reduceat(sums, starts, axis=0)
-            yield from _packed(words[:-1].to_pylist(), n[:-1], sums[:-1])
+            fresh, counts = np.zeros((batch.num_rows, WIDTH), np.int64), batch.column("n").to_numpy()
+            *summed, (listed, around) = _by_kind(batch.column("sums").cast(pa.binary()))
+            for rows, values in summed:
+                fresh[rows] = values
+            if listed.any():
+                starts = np.cumsum(counts[listed]) - counts[listed]
+                fresh[listed] = np.add.reduceat(signs[around].sum(1), starts, axis=0)
+            words = np.concatenate([words, batch.column("word").to_numpy()])
+            n, sums = np.concatenate([n, counts]), np.concatenate([sums, fresh])
+            starts = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+            words, n, sums = words[starts], np.add.reduceat(n, starts), np.add.reduceat(sums, starts, axis=0)
+            yield from _packed(words[:-1], n[:-1], sums[:-1])
             words, n, sums = words[-1:], n[-1:], sums[-1:]  # the next batch may go on with this word
-    yield from _packed(words.to_pylist(), n, sums)
+    yield from _packed(words, n, sums)
 
 
 def word_sums(texts: DataFrame) -> DataFrame:
     """(word, n, sums): how often each word occurs in the one-column table, and its packed vector."""
     return stored(texts.mapInArrow(_sum_contexts, SUMS).repartition("word").sortWithinPartitions("word")
-                  .mapInArrow(_sum_words, SUMS), "word-vectors")
+                  .mapInArrow(_sum_words, SUMS), "word-vectors", compression="zstd")
+
+
+def _unit(sums: np.ndarray) -> np.ndarray:
+    sums = sums.astype(np.float32)
+    return sums / np.maximum(np.sqrt((sums ** 2).sum(1, keepdims=True)), 1)
 
 
 def unit_vectors(packed: list[bytes]) -> np.ndarray:
-    sums = _unpacked(packed).astype(np.float64)
-    return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)).astype(np.float32)
+    vectors = np.zeros((len(packed), WIDTH), np.float32)
+    for rows, sums in list(_by_kind(pa.array(packed, pa.binary())))[:-1]:
+        vectors[rows] = _unit(sums)
+    return vectors
 
 
-def pool_held(texts: list[bytes], held: dict[bytes, int], vectors: np.ndarray) -> list[list]:
+class HeldVectors:
+    """Vectors of many words, found by their hashes. The row after the last is the blank behind a text."""
+
+    def __init__(self, words: np.ndarray, packed: pa.Array):
+        self.parts = []
+        for rows, sums in list(_by_kind(packed))[:-1]:
+            order = np.argsort(words[rows])
+            self.parts.append((words[rows][order], sums[order]))
+        self.blank = len(words)
+
+    def find(self, words: np.ndarray) -> np.ndarray:
+        """Row of each word, -1 for words that are not held."""
+        found, start = np.full(len(words), -1, np.int32), 0
+        for held, _ in self.parts:
+            if len(held):
+                at = np.minimum(np.searchsorted(held, words), len(held) - 1)
+                found = np.where(held[at] == words, start + at, found)
+            start += len(held)
+        return found.astype(np.int32)
+
+    def vectors(self, found: np.ndarray) -> np.ndarray:
+        """Unit vectors of rows, zeros for the blank and for words that are not held."""
+        vectors, start = np.zeros((len(found), WIDTH), np.float32), 0
+        for held, sums in self.parts:
+            rows = np.flatnonzero((found >= start) & (found < start + len(held)))
+            vectors[rows] = _unit(sums[found[rows] - start])
+            start += len(held)
+        return vectors
+
+
+def pool_held(texts: list[bytes], held: HeldVectors) -> list[list]:
     """Word count of each text, its sums over held words, its other words, and the pairs these are in.
 
-    The last of ``vectors`` is zero, for the blank behind a text. The other words of
-    a text are numbered on from there. A pair is a word and the next one.
+    A pair is a word and the next one, each given by its row in ``held``, or by
+    -1, -2, ... for the first, second, ... of the text's other words.
     """
-    blank = len(vectors) - 1
+    numbers = _numbering()
+    split = [np.array([numbers[w] for w in text.lower().split()], np.int32) for text in texts]
+    hashes = _hashes(numbers)
+    rows = held.find(hashes)
+    vectors = held.vectors(rows)
     out: list[list] = [[], [], [], []]
-    for text in texts:
-        words = text.lower().split()
-        rare: dict[bytes, int] = {}
-        numbers = [held[w] if w in held else rare.setdefault(w, blank + 1 + len(rare)) for w in words]
-        left = np.array(numbers, np.int32)
-        right = np.array([*numbers[1:], blank][:len(words)], np.int32)
-        here = vectors[np.minimum(left, blank)]
-        change = np.abs(here[:-1] - here[1:])[(left[:-1] < blank) & (right[:-1] < blank)]
-        open_pairs = (left > blank) | (right > blank)
+    for places in split:
+        here, left = vectors[places], rows[places]
+        known = left >= 0
+        rare, order = np.unique(places[~known], return_inverse=True)
+        left[~known] = -1 - order
+        right = np.append(left[1:], np.int32(held.blank))[:len(left)]
+        change = np.abs(here[:-1] - here[1:])[known[:-1] & known[1:]]
+        open_pairs = (left < 0) | (right < 0)
         for values, value in zip(out, (
-                len(words), np.concatenate([here.sum(0), (here ** 2).sum(0), change.sum(0)]),
-                list(rare), np.stack([left[open_pairs], right[open_pairs]], 1).ravel())):
+                len(places), np.concatenate([here.sum(0), (here ** 2).sum(0), change.sum(0)]),
+                hashes[rare], np.stack([left[open_pairs], right[open_pairs]], 1).ravel())):
             values.append(value)
     return out
 
 
-def pool_rest(n_words: int, parts: np.ndarray, pairs: np.ndarray, rare: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+def pool_rest(n_words: int, parts: np.ndarray, pairs: np.ndarray, rare: np.ndarray, held: HeldVectors) -> np.ndarray:
     """Mean, spread and mean change of a text's word vectors, given those of its other words; zeros without words."""
-    blank = len(vectors) - 1
     if len(pairs):
-        pairs = pairs.reshape(-1, 2)
-        both = vectors[np.minimum(pairs, blank)]
-        both[pairs > blank] = rare[pairs[pairs > blank] - blank - 1]
-        own = both[pairs[:, 0] > blank, 0]
-        change = np.abs(both[:, 0] - both[:, 1])[pairs[:, 1] != blank]
+        both = held.vectors(pairs)
+        both[pairs < 0] = rare[-1 - pairs[pairs < 0]]
+        left, right = both[::2], both[1::2]
+        own = left[pairs[::2] < 0]
+        change = np.abs(left - right)[pairs[1::2] != held.blank]
         parts = parts + np.concatenate([own.sum(0), (own ** 2).sum(0), change.sum(0)])
     mean, square, change = (parts / max(n_words, 1)).reshape(3, WIDTH)
     return np.concatenate([mean, np.sqrt(np.maximum(square - mean ** 2, 0)), change]).astype(np.float32)
 
 
-def pool_texts(rows: DataFrame, text: str) -> DataFrame:
-    """``rows`` with ``pooled``, what their words' vectors say about them, instead of the text."""
+def begin_pooling(rows: DataFrame, text: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """A table of ``row_id``, ``row`` (all but the text) and what held words say, and a function that completes it.
+
+    The function takes any rows of that table and returns the columns of ``row``
+    with ``pooled``, what the vectors of all words of the text say about it.
+    """
     names = [c for c in rows.columns if c.lower() != text.lower()]
     sums = word_sums(rows.select(text))
     floor = frequency_floor(sums, HELD_WORDS)
-    frequent = sums.where(F.col("n") >= floor).select("word", "sums").toArrow()
-    held = rows.sparkSession.sparkContext.broadcast((frequent["word"].to_pylist(), np.concatenate(
-        [unit_vectors(frequent["sums"].to_pylist()), np.zeros((1, WIDTH), np.float32)])))
+    frequent = sums.where(F.col("n") >= floor).select("word", "sums").toArrow().combine_chunks()
+    packed = pa.concat_arrays([pa.array([], pa.binary()), *(c.cast(pa.binary()) for c in frequent["sums"].chunks)])
+    held = rows.sparkSession.sparkContext.broadcast(HeldVectors(frequent["word"].to_numpy(), packed))
 
-    def start_pooling():
-        words, vectors = held.value
-        numbers = {w: k for k, w in enumerate(words)}
-        return lambda texts: pool_held(texts, numbers, vectors)
+    def start():
+        vectors = held.value
+        return lambda texts: pool_held(texts, vectors)
 
-    begun = stored(add_text_columns(rows.select(F.struct(*names).alias("row"), text), text, PARTS, start_pooling).drop(text)
-                   .selectExpr("monotonically_increasing_id() AS row_id", "*"), "begun-texts")
-    rest = (begun.selectExpr("row_id", "posexplode(rare) AS (place, word)")
-            .join(sums.where(F.col("n") < floor).select("word", "sums"), "word")
-            .groupBy("row_id").agg(F.expr("sort_array(collect_list(struct(place, sums))).sums AS found")))
+    begun = stored(add_text_columns(rows.select(F.struct(*names).alias("row"), text), text, PARTS, start).drop(text)
+                   .selectExpr("monotonically_increasing_id() AS row_id", "*"), "begun-texts", compression="zstd")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors = held.value[1]
+        vectors = held.value
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
                 part = batch.slice(at, SLICE)
@@ -204,9 +288,21 @@ def pool_texts(rows: DataFrame, text: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), pa.array(pooled, pa.list_(pa.float32()))], names=["row", "pooled"])
 
-    joined = begun.drop("rare").join(rest, "row_id", "left").select("row", "n_words", "parts", "pairs", "found")
-    schema = joined.select("row").schema.add("pooled", T.ArrayType(T.FloatType()))
-    return stored(joined.mapInArrow(finish, schema).select("row.*", "pooled"), "pooled-texts")
+    def complete(some: DataFrame) -> DataFrame:
+        rest = (some.selectExpr("row_id", "posexplode(rare) AS (place, word)")
+                .join(sums.where(F.col("n") < floor).select("word", "sums"), "word")
+                .groupBy("row_id").agg(F.expr("sort_array(collect_list(struct(place, sums))).sums AS found")))
+        joined = some.drop("rare").join(rest, "row_id", "left").select("row", "n_words", "parts", "pairs", "found")
+        schema = joined.select("row").schema.add("pooled", T.ArrayType(T.FloatType()))
+        return joined.mapInArrow(finish, schema).select("row.*", "pooled")
+
+    return begun, complete
+
+
+def pool_texts(rows: DataFrame, text: str) -> DataFrame:
+    """``rows`` with ``pooled``, what their words' vectors say about them, instead of the text."""
+    begun, complete = begin_pooling(rows, text)
+    return complete(begun)
 
 
 class Network:
@@ -272,13 +368,16 @@ def score_quality(rows: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     Columns named ``score`` or ``pooled`` are replaced.
     """
     rows = without(rows, "score", "pooled")
-    pooled = pool_texts(rows, text)
+    begun, complete = begin_pooling(rows, text)
     known = labels.where(f"{label} IS NOT NULL").groupBy(key).agg(F.min(label).alias("label"))
-    fitted = (pooled.select(key, "pooled").join(known, key)
-              .orderBy(F.xxhash64(key), key).limit(FITTED_ROWS).select("pooled", "label").toArrow())
+    chosen = (begun.select("row_id", F.col(f"row.{key}").alias(key)).join(known, key)
+              .select("row_id", "label", F.xxhash64(key).alias("turn")).orderBy("turn", "row_id").limit(FITTED_ROWS))
+    labelled = begun.drop("row").join(F.broadcast(chosen), "row_id").withColumn("row", F.struct("label", "turn", "row_id"))
+    fitted = complete(labelled).toArrow().sort_by([("turn", "ascending"), ("row_id", "ascending")])
     inputs = np.array(fitted["pooled"].to_pylist(), np.float32).reshape(-1, 3 * WIDTH)
     network = Network(inputs, fitted["label"].to_numpy().astype(np.float64))
 
+    pooled = complete(begun)
     names = [c for c in pooled.columns if c != "pooled"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
