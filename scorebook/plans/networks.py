@@ -1,4 +1,4 @@
-"""Graph views of the data: address clusters, who-beat-whom rank, Elo ratings."""
+"""Graph views of the data: address clusters, who-beat-whom rank, Elo ratings, team strengths."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scorebook.operators.components import connected_components
 from scorebook.operators.elo import elo_ratings
 from scorebook.operators.random_walk import random_walk_scores
+from scorebook.operators.strengths import fit_strengths
 from scorebook.sources.tables import INCIDENTS, MATCHES, read_table
 
 
@@ -59,6 +60,12 @@ def team_elo_ratings(matches: DataFrame) -> DataFrame:
     return elo_ratings(rows)
 
 
+def team_strengths(matches: DataFrame) -> DataFrame:
+    """Each team's attack and weakness, and the home factor, from all matches with plausible scores."""
+    return fit_strengths(_decided(matches).where("home_score >= 0 AND away_score >= 0").selectExpr(
+        "home_team", "away_team", "CAST(home_score AS LONG) AS home_score", "CAST(away_score AS LONG) AS away_score"))
+
+
 def incident_ip_clusters_job(spark: SparkSession, root: str) -> DataFrame:
     return incident_ip_clusters(read_table(spark, root, INCIDENTS))
 
@@ -69,3 +76,7 @@ def win_graph_rank_job(spark: SparkSession, root: str) -> DataFrame:
 
 def team_elo_ratings_job(spark: SparkSession, root: str) -> DataFrame:
     return team_elo_ratings(read_table(spark, root, MATCHES))
+
+
+def team_strengths_job(spark: SparkSession, root: str) -> DataFrame:
+    return team_strengths(read_table(spark, root, MATCHES))
