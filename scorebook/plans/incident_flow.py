@@ -6,13 +6,18 @@ anything else, and windows run over days or distinct durations only.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.plans.incident_analytics import monday_of_sql
 from scorebook.sources.tables import INCIDENTS, read_table
 
 # Durations beyond this many days end after every known date.
 LONGEST_DAYS = 1_000_000
+# Strength that one steady series in a hundred reaches by chance (Kolmogorov distribution).
+SHIFT_STRENGTH = 1.63
 
 
 def incident_spans(incidents: DataFrame) -> DataFrame:
@@ -62,9 +67,44 @@ def resolution_survival(incidents: DataFrame) -> DataFrame:
                                        OVER (PARTITION BY severity ORDER BY hours))) AS share_open""")
 
 
+def incident_level_shifts(incidents: DataFrame, strength: float = SHIFT_STRENGTH) -> DataFrame:
+    """The clearest lasting change in each incident type's weekly volume, where there is one.
+
+    Counts cover the complete weeks between the first and last date, weeks without
+    incidents included. A change lies where the running count is farthest from that
+    of a steady rate, measured against how much neighbouring weeks differ; of equal
+    ones the first counts. ``shift_week`` is the first week at the new level. Rows
+    without type or date are left out.
+    """
+    dated = incidents.where("incident_date IS NOT NULL AND incident_type IS NOT NULL")
+    first, last = dated.selectExpr(
+        monday_of_sql("date_add(min(incident_date), 6)"), monday_of_sql("date_sub(max(incident_date), 6)")).first()
+    if first is None or first >= last:  # no two complete weeks
+        first = last = first or date(1970, 1, 1)
+    counts = dated.groupBy("incident_type", F.expr(monday_of_sql("incident_date") + " AS week_start")).agg(F.expr("count(1) AS n"))
+    weekly = (counts.select("incident_type").distinct()
+              .selectExpr("incident_type", f"explode(sequence(DATE'{first}', DATE'{last}', INTERVAL 7 DAYS)) AS week_start")
+              .join(counts, ["incident_type", "week_start"], "left")
+              .selectExpr("incident_type", "week_start", "coalesce(n, 0L) AS n"))
+    by_week = "PARTITION BY incident_type ORDER BY week_start"
+    whole = "PARTITION BY incident_type"
+    level = weekly.selectExpr(
+        "*", f"n - lag(n) OVER ({by_week}) AS step", f"row_number() OVER ({by_week}) - 1L AS weeks_before",
+        f"sum(n) OVER ({by_week}) - n AS before", f"sum(n) OVER ({whole}) AS total", f"count(1) OVER ({whole}) AS weeks")
+    return (level.selectExpr("*", "abs(weeks * before - weeks_before * total) AS away", f"sum(step * step) OVER ({whole}) AS steps")
+            .selectExpr("*", f"row_number() OVER ({whole} ORDER BY away DESC, week_start) AS place")
+            .where(f"place = 1 AND steps > 0 AND weeks_before > 0 AND away / weeks >= {strength} * sqrt(weeks * steps / (2 * (weeks - 1)))")
+            .selectExpr("incident_type", "week_start AS shift_week", "before / weeks_before AS weekly_before",
+                        "(total - before) / (weeks - weeks_before) AS weekly_after"))
+
+
 def open_incidents_by_day_job(spark: SparkSession, root: str) -> DataFrame:
     return open_incidents_by_day(read_table(spark, root, INCIDENTS))
 
 
 def resolution_survival_job(spark: SparkSession, root: str) -> DataFrame:
     return resolution_survival(read_table(spark, root, INCIDENTS))
+
+
+def incident_level_shifts_job(spark: SparkSession, root: str) -> DataFrame:
+    return incident_level_shifts(read_table(spark, root, INCIDENTS))
