@@ -68,13 +68,14 @@ def resolution_survival(incidents: DataFrame) -> DataFrame:
 
 
 def incident_level_shifts(incidents: DataFrame, strength: float = SHIFT_STRENGTH) -> DataFrame:
-    """The clearest lasting change in each incident type's weekly volume, where there is one.
+    """The clearest change in each incident type's weekly volume, and whether it is a lasting one.
 
     Counts cover the complete weeks between the first and last date, weeks without
     incidents included. A change lies where the running count is farthest from that
     of a steady rate, measured against how much neighbouring weeks differ; of equal
-    ones the first counts. ``shift_week`` is the first week at the new level. Rows
-    without type or date are left out.
+    ones the first counts. It is ``lasting`` if a steady series would hardly show it
+    by chance. ``shift_week`` is the first week after it. Types whose weeks are all
+    equal have no row; rows without type or date are left out.
     """
     dated = incidents.where("incident_date IS NOT NULL AND incident_type IS NOT NULL")
     first, last = dated.selectExpr(
@@ -93,9 +94,10 @@ def incident_level_shifts(incidents: DataFrame, strength: float = SHIFT_STRENGTH
         f"sum(n) OVER ({by_week}) - n AS before", f"sum(n) OVER ({whole}) AS total", f"count(1) OVER ({whole}) AS weeks")
     return (level.selectExpr("*", "abs(weeks * before - weeks_before * total) AS away", f"sum(step * step) OVER ({whole}) AS steps")
             .selectExpr("*", f"row_number() OVER ({whole} ORDER BY away DESC, week_start) AS place")
-            .where(f"place = 1 AND steps > 0 AND weeks_before > 0 AND away / weeks >= {strength} * sqrt(weeks * steps / (2 * (weeks - 1)))")
+            .where("place = 1 AND steps > 0 AND weeks_before > 0")
             .selectExpr("incident_type", "week_start AS shift_week", "before / weeks_before AS weekly_before",
-                        "(total - before) / (weeks - weeks_before) AS weekly_after"))
+                        "(total - before) / (weeks - weeks_before) AS weekly_after",
+                        f"away / weeks >= {strength} * sqrt(weeks * steps / (2 * (weeks - 1))) AS lasting"))
 
 
 def open_incidents_by_day_job(spark: SparkSession, root: str) -> DataFrame:

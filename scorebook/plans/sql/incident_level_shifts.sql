@@ -1,4 +1,4 @@
--- Per incident type, the week from which its weekly volume stays at another level, if the change is clear.
+-- Per incident type, the week from which its weekly volume differs most, and whether that is more than chance.
 WITH dated AS (
     SELECT incident_type, incident_date, CAST(date_trunc('week', incident_date) AS DATE) AS week_start
     FROM incident_reports WHERE incident_type IS NOT NULL AND incident_date IS NOT NULL
@@ -22,8 +22,8 @@ WITH dated AS (
     GROUP BY 1, 2
 )
 SELECT incident_type, week_start AS shift_week, before / weeks_before AS weekly_before,
-       (total - before) / (weeks - weeks_before) AS weekly_after
+       (total - before) / (weeks - weeks_before) AS weekly_after,
+       abs(before - weeks_before * total / weeks) >= 1.63 * sd * sqrt(weeks) AS lasting
 FROM splits JOIN noise USING (incident_type)
 WHERE weeks_before > 0 AND sd > 0
 QUALIFY row_number() OVER (PARTITION BY incident_type ORDER BY abs(weeks * before - weeks_before * total) DESC, week_start) = 1
-    AND abs(before - weeks_before * total / weeks) >= 1.63 * sd * sqrt(weeks)

@@ -16,12 +16,14 @@ def test_planted_shifts_are_found_and_steady_types_left_alone(spark):
         rows += [(kind, START + dt.timedelta(7 * week + k % 7)) for kind, n in counts.items() for k in range(n)]
     rows.append(("flat", START + dt.timedelta(7 * 39 + 6)))  # completes the last week
     found = {r.incident_type: r for r in incident_level_shifts(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert sorted(found) == ["new", "rising"]
+    assert sorted(k for k, r in found.items() if r.lasting) == ["new", "rising"]
+    assert sorted(found) == ["burst", "flat", "new", "rising", "steady"]
     assert found["rising"].shift_week == START + dt.timedelta(7 * 25)
     assert found["new"].shift_week == START + dt.timedelta(7 * 12) and found["new"].weekly_before == 0
     assert 4 < found["rising"].weekly_before < 5 and 9 < found["rising"].weekly_after < 10
 
 
 def test_too_few_weeks_have_no_shift(spark):
-    for rows in ([], [("a", START)], [("a", START), ("a", START + dt.timedelta(10))]):
+    every_week = [("a", START + dt.timedelta(days)) for days in (0, 13)]
+    for rows in ([], [("a", START)], [("a", START), ("a", START + dt.timedelta(10))], every_week):
         assert incident_level_shifts(spark.createDataFrame(rows, SCHEMA)).count() == 0
