@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from scorebook.operators import strengths
 from scorebook.plans.networks import team_strengths
 
 SCHEMA = "home_team string, away_team string, home_score int, away_score int"
@@ -45,5 +46,18 @@ def test_strengths_equal_plain_refitting(spark, home_goals):
         assert (r.attack, r.weakness, r.home_factor) == pytest.approx(expected[r.team], rel=1e-6)
 
 
+def test_leagues_with_a_single_link_take_few_rounds(spark, monkeypatch):
+    rng = random.Random(5)
+    games = _league(list("abcd"), 100, rng) + _league(list("stuv"), 100, rng) + [("a", "s", 1, 1)]
+    sums, faced = [], strengths._faced
+    monkeypatch.setattr(strengths, "_faced", lambda *a: sums.append(a[2]) or faced(*a))
+    rows = team_strengths(spark.createDataFrame(games, SCHEMA)).collect()
+    expected = _refit(games)
+    assert {r.team for r in rows} == set(expected)
+    for r in rows:
+        assert (r.attack, r.weakness, r.home_factor) == pytest.approx(expected[r.team], rel=1e-6)
+    assert len(sums) <= 2 * 20  # refitting without the earlier steps takes some 300 rounds
+
+
 def test_no_matches_give_no_strengths(spark):
     assert team_strengths(spark.createDataFrame([], SCHEMA)).count() == 0
