@@ -9,6 +9,10 @@ the shuffle, and joining it back is an equi-join that adaptive execution can
 split at a hub. Long chains shrink by more than half in a round, so the loop
 runs until a round changes nothing, without a limit on rounds.
 
+Shuffles get partitions by the number of rows. Pairs of numbers compress so well
+that partitions of a usual size in bytes would hold many millions of them, and
+sorting these would take gigabytes in one task.
+
 Each round is checkpointed to the shared checkpoint folder, which cuts the
 lineage and survives the loss of an executor.
 """
@@ -19,17 +23,26 @@ from pyspark.sql import DataFrame
 
 from scorebook.session import checkpoint_root
 
+# Rows for each task of a shuffle.
+TASK_ROWS = 400_000
+
+
+def dealt(rows: DataFrame, n: int, *keys: str) -> DataFrame:
+    """``rows``, about ``n`` of them, in as many partitions by ``keys`` as keep each task small."""
+    return rows.repartition(n // TASK_ROWS + rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
 
-def _large_star(links: DataFrame) -> DataFrame:
-    both = links.selectExpr("hi AS u", "lo AS v").unionByName(links.selectExpr("lo AS u", "hi AS v"))
+def _large_star(links: DataFrame, n: int) -> DataFrame:
+    both = dealt(links.selectExpr("hi AS u", "lo AS v").unionByName(links.selectExpr("lo AS u", "hi AS v")), 2 * n, "u")
     least = both.groupBy("u").agg({"v": "min"}).toDF("u", "m").selectExpr("u", "least(u, m) AS m")
     return both.join(least, "u").where("v > u").selectExpr("v AS hi", "m AS lo")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, n: int) -> DataFrame:
+    links = dealt(links, n, "hi")
     least = links.groupBy("hi").agg({"lo": "min"}).toDF("hi", "m")
     moved = links.join(least, "hi").where("lo != m").selectExpr("lo AS hi", "m AS lo")
-    return moved.unionByName(least.selectExpr("hi", "m AS lo")).distinct()
+    return dealt(moved.unionByName(least.selectExpr("hi", "m AS lo")), n, "hi", "lo").distinct()
 
 
 def _state(links: DataFrame) -> tuple:
@@ -51,7 +64,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
              .distinct().checkpoint())
     state = _state(links)
     while True:
-        links = _small_star(_large_star(links)).checkpoint()
+        links = _small_star(_large_star(links, state[0]), state[0]).checkpoint()
         before, state = state, _state(links)
         if state == before:
             break
@@ -67,13 +80,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     the numbers, and the least value of each component is looked up at the end.
     """
     checkpoint_root(nodes.sparkSession)
-    numbered = (nodes.selectExpr("node").distinct()
+    n, pairs = nodes.count(), edges.count()
+    numbered = (dealt(nodes.selectExpr("node"), n, "node").distinct()
                 .selectExpr("node", "monotonically_increasing_id() AS id").checkpoint())
-    links = (edges.select("src", "dst").distinct()
+    links = (dealt(edges.select("src", "dst"), pairs, "src", "dst").distinct()
              .join(numbered.selectExpr("node AS src", "id AS a"), "src")
              .join(numbered.selectExpr("node AS dst", "id AS b"), "dst"))
     labels = component_labels(links.selectExpr("a AS src", "b AS dst"))
-    placed = (numbered.join(labels.withColumnRenamed("node", "id"), "id", "left")
+    placed = (dealt(numbered, n, "id").join(labels.withColumnRenamed("node", "id"), "id", "left")
               .selectExpr("node", "coalesce(component, id) AS c"))
     least = placed.groupBy("c").agg({"node": "min"}).toDF("c", "component")
-    return placed.join(least, "c").select("node", "component")
+    return placed.join(dealt(least, n, "c"), "c").select("node", "component")

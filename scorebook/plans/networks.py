@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.operators.components import connected_components
+from scorebook.operators.components import connected_components, dealt
 from scorebook.operators.elo import elo_ratings
 from scorebook.operators.random_walk import random_walk_scores
 from scorebook.operators.strengths import fit_strengths
@@ -19,12 +19,12 @@ def incident_ip_clusters(incidents: DataFrame) -> DataFrame:
              .unionByName(incidents.where(dst.isNotNull()).select(dst.alias("node"))))
     edges = incidents.where(src.isNotNull() & dst.isNotNull()).select(
         src.alias("src"), dst.alias("dst"))
-    labels = connected_components(nodes, edges)
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    labels, n = connected_components(nodes, edges), 2 * incidents.count()
+    sizes = dealt(labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")), n, "component")
     per_source = (incidents.where(src.isNotNull()).groupBy(src.alias("node"))
                   .agg(F.count(F.lit(1)).alias("n")))
-    cluster_incidents = (per_source.join(labels, "node")
-                         .groupBy("component").agg(F.sum("n").alias("cluster_incidents")))
+    cluster_incidents = dealt(dealt(per_source, n, "node").join(labels, "node")
+                              .groupBy("component").agg(F.sum("n").alias("cluster_incidents")), n, "component")
     return (labels.join(sizes, "component").join(cluster_incidents, "component", "left")
             .select(F.col("node").alias("address"), F.col("component").alias("cluster_id"),
                     "cluster_size",

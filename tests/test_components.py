@@ -2,6 +2,9 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+from scorebook.operators import components
 from scorebook.operators.components import component_labels, connected_components
 
 
@@ -43,3 +46,13 @@ def test_text_nodes_get_the_least_text_and_lone_nodes_stay(spark):
     edges = spark.createDataFrame([("c", "b"), ("b", "a"), ("c", "b")], "src string, dst string")
     found = {tuple(r) for r in connected_components(nodes, edges).collect()}
     assert found == {("a", "a"), ("b", "a"), ("c", "a"), ("z", "z")}
+
+
+def test_tasks_stay_small_when_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(components, "TASK_ROWS", 50)
+    edges = spark.range(3000).selectExpr("id AS src", "id % 1000 + 5000 AS dst")
+    labels = components.component_labels(edges)
+    assert labels.count() == 4000
+    assert labels.where("component != IF(node < 5000, node % 1000, node - 5000)").count() == 0
+    most = labels.where("node != component").groupBy(F.spark_partition_id()).count().agg({"count": "max"}).first()[0]
+    assert most < 200
