@@ -34,6 +34,8 @@ HELD_WORDS = 2_000_000
 # Distinct words, and words in all, that a summing task gathers before it hands them on.
 GATHERED_WORDS = 600_000
 GATHERED_PLACES = 6_000_000
+# Places whose neighbours are summed at once, which bounds the memory for it.
+SUMMED_PLACES = 1_500_000
 # A word's neighbours are listed, not summed, up to this count in a task.
 LISTED = 3
 WIDTH = 32
@@ -88,7 +90,7 @@ def _rows(words: np.ndarray, n: np.ndarray, sums: pa.Array) -> pa.RecordBatch:
 
 def _packed(words: np.ndarray, n: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Rows of words with their sums in the fewest bytes that hold them."""
-    most = np.abs(sums).max(1, initial=0)
+    most = np.maximum(sums.max(1, initial=0), -sums.min(1, initial=0))
     least = -1
     for kind in KINDS:
         rows = (most > least) & (most <= np.iinfo(kind).max)
@@ -124,12 +126,16 @@ def _gathered(words: Collection[bytes], places: np.ndarray) -> Iterator[pa.Recor
     yield _rows(hashes[few], n[few], _binary(around.tobytes(), n[few] * 2 * len(NEAR)))
 
     summed = at[~few[places[at]]]
-    cells = (np.cumsum(~few) - 1)[places[summed]] * WIDTH
-    sums = np.zeros((~few).sum() * WIDTH)
-    for d in NEAR:
-        code = near[summed + d]
-        for axes, values in _signs():
-            sums += np.bincount(cells + axes[code], values[code], len(sums))
+    first = ((np.cumsum(~few) - 1) * WIDTH).astype(np.int32)
+    sums = np.zeros((~few).sum() * WIDTH, np.int32)
+    del at, listed, around
+    for start in range(0, len(summed), SUMMED_PLACES):
+        part = summed[start:start + SUMMED_PLACES]
+        cells = first[places[part]]
+        for d in NEAR:
+            code = near[part + d]
+            for axes, values in _signs():
+                np.add(sums, np.bincount(cells + axes[code], values[code], len(sums)), out=sums, casting="unsafe")
     yield from _packed(hashes[~few], n[~few], sums.reshape(-1, WIDTH))
 
 
@@ -142,10 +148,10 @@ def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 places.extend(map(numbers.__getitem__, (text or b"").lower().split()))
                 places.extend(blanks)
                 if len(numbers) > GATHERED_WORDS or len(places) > GATHERED_PLACES:
-                    yield from _gathered(numbers, np.array(places))
+                    yield from _gathered(numbers, np.frombuffer(places, np.int32))
                     numbers, places = _numbering(), array("i", blanks)
     if numbers:
-        yield from _gathered(numbers, np.array(places))
+        yield from _gathered(numbers, np.frombuffer(places, np.int32))
 
 
 def _sum_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
