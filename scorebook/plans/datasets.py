@@ -34,6 +34,9 @@ REPORTS = {
                            football.FORM_ORDER),
 }
 
+# Reports built from the weekly sums of players, the costliest step of a refresh.
+PLAYER_REPORTS = ("weekly_top_scorers", "weekly_player_form")
+
 STAGING_BUILDERS = {
     "stage_incidents": (INCIDENTS, staging.stage_incidents),
     "stage_matches": (MATCHES, staging.stage_matches),
@@ -45,17 +48,19 @@ class Datasets:
     """Lazily built raw, staging and report relations of one input folder.
 
     ``overrides`` replaces any dataset by a given DataFrame (for example a
-    report table read back from storage, or raw rows from another source).
+    report table read back from storage, or raw rows from another source), and
+    ``player_weeks`` the weekly sums of players.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None,
                  loaded_at: dt.datetime | None = None,
-                 overrides: dict[str, DataFrame] | None = None):
+                 overrides: dict[str, DataFrame] | None = None,
+                 player_weeks: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.loaded_at = loaded_at
         self._built: dict[str, DataFrame] = dict(overrides or {})
-        self._player_weeks: DataFrame | None = None
+        self._player_weeks = player_weeks
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._built:

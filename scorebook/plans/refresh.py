@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from scorebook.plans import football
 from scorebook.plans.common import descending, report_store
-from scorebook.plans.datasets import REPORTS, STAGING_BUILDERS, STAGING_NAMES, Datasets
+from scorebook.plans.datasets import PLAYER_REPORTS, REPORTS, STAGING_BUILDERS, STAGING_NAMES, Datasets
 from scorebook.plans.loads import replace_raw_tables
 from scorebook.plans.quality import load_rules, quality_report, rule_failures
 from scorebook.plans.staging import STAGING, publish_staged
@@ -51,6 +51,7 @@ GATED_SCHEMA = T.StructType([
     T.StructField("blocking_rules", T.ArrayType(T.LongType())),
 ])
 QUALITY_TABLE = "quality_report"
+PLAYER_WEEKS_TABLE = "_player_weeks"  # exists only while the reports on players are written
 PARALLEL_WRITES = 4  # independent report writes submitted as concurrent Spark jobs
 
 
@@ -120,8 +121,19 @@ class Refresh:
             self.step(f"view-{name}", lambda n=name: publish_staged(
                 self.spark, n, self.sources[STAGING[n][0]], self.loaded_at), journal=False)
 
-    def write_report(self, name: str) -> None:
-        self.step(f"write-{name}", lambda: self.store.write(self.data[name], name))
+    def write_report(self, name: str, data: Datasets | None = None) -> None:
+        self.step(f"write-{name}", lambda: self.store.write((data or self.data)[name], name))
+
+    def write_player_reports(self, names: list[str]) -> None:
+        """Write several reports on players from one stored table of their weekly sums."""
+        weeks: list[str] = []
+        self.step("sum-player-weeks", lambda: weeks.append(
+            self.store.write(self.data.player_weeks, PLAYER_WEEKS_TABLE)), journal=False)
+        try:
+            stored = Datasets(self.spark, player_weeks=self.spark.read.parquet(*weeks))
+            self._at_once([(self.write_report, name, stored) for name in names])
+        finally:
+            self.store.discard(*weeks)
 
     def write_reports(self, names: list[str]) -> None:
         """Write independent reports as concurrent Spark jobs; raise the first failure.
@@ -129,10 +141,19 @@ class Refresh:
         Every write finishes (or fails) before this returns, so the journal
         records each finished step even when another one failed.
         """
-        if not names:
+        players = [n for n in names if n in PLAYER_REPORTS and not self.store.marked(self._marker(f"write-{n}"))]
+        if len(players) < 2:
+            players = []
+        self._at_once([(self.write_player_reports, players)] * bool(players)
+                      + [(self.write_report, name) for name in names if name not in players])
+
+    @staticmethod
+    def _at_once(calls: list[tuple]) -> None:
+        """Run calls, each a function and its arguments, in threads; raise the first failure when all have ended."""
+        if not calls:
             return
-        with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(names))) as pool:
-            futures = [pool.submit(self.write_report, name) for name in names]
+        with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(calls))) as pool:
+            futures = [pool.submit(*call) for call in calls]
         errors = [f.exception() for f in futures if f.exception() is not None]
         if errors:
             raise errors[0]

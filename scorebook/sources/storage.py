@@ -107,12 +107,20 @@ class ReportStore:
         for entry in list(self._written):
             name, path, at = entry
             if now - at > age.total_seconds() and path != current[name]:
-                fs, hpath = self._fs_path(path)
-                fs.delete(hpath, True)
-                self._written.remove(entry)
+                self._delete(entry)
                 expired.append(path)
         return expired
 
+    def discard(self, path: str) -> None:
+        """Delete a version that this store wrote, such as one that was only needed for a while."""
+        for entry in [e for e in self._written if e[1] == path]:
+            self._delete(entry)
+
+    def _delete(self, entry: tuple[str, str, float]) -> None:
+        fs, hpath = self._fs_path(entry[1])
+        fs.delete(hpath, True)
+        self._written.remove(entry)
+
     # -- small markers used by resumable jobs --
     def mark(self, relative: str, text: str = "") -> None:
         fs, hpath = self._fs_path(f"{self.root}/{relative}")

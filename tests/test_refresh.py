@@ -84,6 +84,23 @@ def test_stopped_refresh_resumes_to_the_uninterrupted_result(spark, sf0001, tmp_
     assert _tables(store, names) == _tables(clean, names)
 
 
+def test_a_refresh_sums_the_weeks_of_players_once(spark, sf0001, tmp_path, monkeypatch):
+    store, read = ReportStore(spark, str(tmp_path)), {}
+    write = store.write
+
+    def noted(df, name):
+        read[name] = any("player_match_stats" in f for f in df.inputFiles())
+        return write(df, name)
+
+    monkeypatch.setattr(store, "write", noted)
+    refresh = Refresh(spark, sf0001, store)
+    refresh.write_reports(["critical_incidents", "weekly_top_scorers", "weekly_player_form"])
+    assert [name for name, reads_lines in read.items() if reads_lines] == ["_player_weeks"]
+    assert not store.exists("_player_weeks")
+    for name in ("weekly_top_scorers", "weekly_player_form"):
+        assert normalized(store.read(name).collect()) == normalized(refresh.data[name].collect())
+
+
 def test_incremental_weekly_refresh_equals_full_rebuild(spark, sf001, tmp_path):
     matches = read_table(spark, sf001, "match_results")
     store = ReportStore(spark, str(tmp_path))
