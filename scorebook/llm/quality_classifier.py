@@ -6,8 +6,10 @@ corpus. A document is described by its words' vectors: their mean, their spread
 and how much they change from word to word. A small two-layer network turns that
 into a probability, whose temperature is set on labelled rows kept out of the fit.
 
-Every word has its own vector, in a table that grows with the corpus. Tasks hold
-those of the most frequent words; the others are joined to the texts they are in.
+Every word has its own vector, in a table that grows with the corpus. The vector of
+a word that only one text has follows from that text, so it is not looked up. Of the
+words of several texts, tasks hold the vectors of the most frequent ones; the others
+are joined to their texts, and a bitmap over hashes tells which words these may be.
 Tables name words by 64-bit hashes. A word seen up to three times in a task is
 handed on as the list of its neighbours, which is shorter than their sum.
 """
@@ -17,6 +19,7 @@ from __future__ import annotations
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
+from itertools import count
 from zlib import crc32
 
 import numpy as np
@@ -34,8 +37,12 @@ HELD_WORDS = 2_000_000
 # Distinct words, and words in all, that a summing task gathers before it hands them on.
 GATHERED_WORDS = 600_000
 GATHERED_PLACES = 6_000_000
-# Places whose neighbours are summed at once, which bounds the memory for it.
-SUMMED_PLACES = 1_500_000
+# Words and places whose neighbours are summed at once, which bounds the memory for it.
+SUMMED_WORDS = 50_000
+SUMMED_PLACES = 500_000
+# Bits of the bitmap for each word in it, and log2 of its bits at most.
+BITS = 16
+MOST_BITS = 28
 # A word's neighbours are listed, not summed, up to this count in a task.
 LISTED = 3
 WIDTH = 32
@@ -49,8 +56,8 @@ EPOCHS = 60
 NEAR = [d for d in range(-REACH, REACH + 1) if d]
 BLANK = 4 * WIDTH ** SIGNS  # code of the blank around a text
 KINDS = (np.int8, np.int16, np.int64)
-SUMS = "word LONG, n LONG, sums BINARY"
-PARTS = "n_words LONG, parts ARRAY<FLOAT>, rare ARRAY<LONG>, pairs ARRAY<INT>"
+SUMS = "word LONG, n LONG, texts LONG, sums BINARY"
+PARTS = "n_words LONG, parts ARRAY<FLOAT>, rare ARRAY<LONG>, pairs ARRAY<INT>, own ARRAY<FLOAT>"
 
 
 def _signs() -> list[tuple[np.ndarray, np.ndarray]]:
@@ -69,26 +76,46 @@ def _index_vectors() -> np.ndarray:
 
 
 def _numbering() -> defaultdict:
-    """Numbers words from 0 in the order in which they are first looked up."""
-    numbers = defaultdict()
-    numbers.default_factory = numbers.__len__
-    return numbers
+    """Numbers words from 0 in the order in which they are first looked up.
+
+    It holds no reference to itself, so its memory is free as soon as it is dropped.
+    """
+    return defaultdict(count().__next__)
 
 
 def _hashes(words: Collection[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
+def _codes(words: Collection[bytes]) -> np.ndarray:
+    """Codes of numbered words, with that of the blank at the end, where -1 finds it."""
+    return np.append(np.fromiter(map(crc32, words), np.int64, len(words)) % BLANK, BLANK).astype(np.uint16)
+
+
+def _context_sums(near: np.ndarray, at: np.ndarray, words: np.ndarray, n_words: int) -> np.ndarray:
+    """Sums of the neighbours' vectors of ``n_words`` words; ``words`` are their numbers at the places ``at``."""
+    sums, signs = np.zeros(n_words * WIDTH, np.int32), _signs()
+    for start in range(0, len(at), SUMMED_PLACES):
+        part = at[start:start + SUMMED_PLACES]
+        cells = words[start:start + SUMMED_PLACES] * WIDTH
+        for d in NEAR:
+            code = near[part + d]
+            for axes, values in signs:
+                np.add(sums, np.bincount(cells + axes[code], values[code], len(sums)), out=sums, casting="unsafe")
+    return sums.reshape(-1, WIDTH)
+
+
 def _binary(values: bytes, lengths: np.ndarray) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(values)])
 
 
-def _rows(words: np.ndarray, n: np.ndarray, sums: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(words), pa.array(n, pa.int64()), sums], names=["word", "n", "sums"])
+def _rows(words: np.ndarray, n: np.ndarray, texts: np.ndarray, sums: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(words), pa.array(n, pa.int64()), pa.array(texts, pa.int64()), sums],
+                                      names=["word", "n", "texts", "sums"])
 
 
-def _packed(words: np.ndarray, n: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _packed(words: np.ndarray, n: np.ndarray, texts: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Rows of words with their sums in the fewest bytes that hold them."""
     most = np.maximum(sums.max(1, initial=0), -sums.min(1, initial=0))
     least = -1
@@ -97,7 +124,7 @@ def _packed(words: np.ndarray, n: np.ndarray, sums: np.ndarray) -> Iterator[pa.R
         least = np.iinfo(kind).max
         if rows.any():
             data = sums[rows].astype(kind)
-            yield _rows(words[rows], n[rows], _binary(data.tobytes(), np.full(len(data), WIDTH * data.itemsize)))
+            yield _rows(words[rows], n[rows], texts[rows], _binary(data.tobytes(), np.full(len(data), WIDTH * data.itemsize)))
 
 
 def _by_kind(packed: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -116,27 +143,25 @@ def _by_kind(packed: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _gathered(words: Collection[bytes], places: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Rows of numbered words, given the numbers at all places, -1 for a blank."""
-    codes = np.append(np.fromiter(map(crc32, words), np.int64, len(words)) % BLANK, BLANK).astype(np.uint16)
-    near, at, hashes = codes[places], np.flatnonzero(places >= 0), _hashes(words)
+    near, hashes, at = _codes(words)[places], _hashes(words), np.flatnonzero(places >= 0).astype(np.int32)
+    at = at[np.argsort(places[at], kind="stable")]
     n = np.bincount(places[at], minlength=len(words))
+    ends = np.cumsum(n)
+    text = np.cumsum(places < 0, dtype=np.int32)
+    texts = 1 + (text[at[ends - n]] != text[at[ends - 1]])
     few = n <= LISTED
-    listed = at[few[places[at]]]
-    listed = listed[np.argsort(places[listed], kind="stable")]
+    listed = at[np.repeat(few, n)]
     around = np.stack([near[listed + d] for d in NEAR], 1)
-    yield _rows(hashes[few], n[few], _binary(around.tobytes(), n[few] * 2 * len(NEAR)))
-
-    summed = at[~few[places[at]]]
-    first = ((np.cumsum(~few) - 1) * WIDTH).astype(np.int32)
-    sums = np.zeros((~few).sum() * WIDTH, np.int32)
-    del at, listed, around
-    for start in range(0, len(summed), SUMMED_PLACES):
-        part = summed[start:start + SUMMED_PLACES]
-        cells = first[places[part]]
-        for d in NEAR:
-            code = near[part + d]
-            for axes, values in _signs():
-                np.add(sums, np.bincount(cells + axes[code], values[code], len(sums)), out=sums, casting="unsafe")
-    yield from _packed(hashes[~few], n[~few], sums.reshape(-1, WIDTH))
+    yield _rows(hashes[few], n[few], texts[few], _binary(around.tobytes(), n[few] * 2 * len(NEAR)))
+
+    at, n, texts, hashes = at[np.repeat(~few, n)], n[~few], texts[~few], hashes[~few]
+    del text, listed, around
+    ends = np.append(0, np.cumsum(n))
+    for start in range(0, len(n), SUMMED_WORDS):
+        part = slice(start, start + SUMMED_WORDS)
+        numbers = np.repeat(np.arange(len(n[part]), dtype=np.int32), n[part])
+        sums = _context_sums(near, at[ends[start]:ends[start] + len(numbers)], numbers, len(n[part]))
+        yield from _packed(hashes[part], n[part], texts[part], sums)
 
 
 def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +182,7 @@ def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _sum_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each word of the sorted rows."""
     signs = _index_vectors()
-    words, n, sums = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, WIDTH), np.int64)
+    words, n, texts, sums = *(np.zeros(0, np.int64) for _ in range(3)), np.zeros((0, WIDTH), np.int64)
     for batch in batches:
         if batch.num_rows:
             fresh, counts = np.zeros((batch.num_rows, WIDTH), np.int64), batch.column("n").to_numpy()
@@ -169,15 +194,19 @@ def _sum_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 fresh[listed] = np.add.reduceat(signs[around].sum(1), starts, axis=0)
             words = np.concatenate([words, batch.column("word").to_numpy()])
             n, sums = np.concatenate([n, counts]), np.concatenate([sums, fresh])
+            texts = np.concatenate([texts, batch.column("texts").to_numpy()])
             starts = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
-            words, n, sums = words[starts], np.add.reduceat(n, starts), np.add.reduceat(sums, starts, axis=0)
-            yield from _packed(words[:-1], n[:-1], sums[:-1])
-            words, n, sums = words[-1:], n[-1:], sums[-1:]  # the next batch may go on with this word
-    yield from _packed(words, n, sums)
+            words, n, texts, sums = words[starts], *(np.add.reduceat(v, starts, axis=0) for v in (n, texts, sums))
+            yield from _packed(words[:-1], n[:-1], texts[:-1], sums[:-1])
+            words, n, texts, sums = words[-1:], n[-1:], texts[-1:], sums[-1:]  # the next batch may go on with this word
+    yield from _packed(words, n, texts, sums)
 
 
 def word_sums(texts: DataFrame) -> DataFrame:
-    """(word, n, sums): how often each word occurs in the one-column table, and its packed vector."""
+    """(word, n, texts, sums): how often each word occurs in the one-column table, and its packed vector.
+
+    ``texts`` is 1 for a word that only one text has, and greater for others.
+    """
     return stored(texts.mapInArrow(_sum_contexts, SUMS).repartition("word").sortWithinPartitions("word")
                   .mapInArrow(_sum_words, SUMS), "word-vectors", compression="zstd")
 
@@ -194,11 +223,25 @@ def unit_vectors(packed: list[bytes]) -> np.ndarray:
     return vectors
 
 
+def hash_bitmap(words: DataFrame) -> np.ndarray:
+    """Bytes of a bitmap in which the last bits of each hash in the column ``word`` are set."""
+    size = min(max(int(BITS * words.count()).bit_length(), 15), MOST_BITS)
+    blocks = (words.selectExpr(f"word & {2 ** size - 1} AS bit").groupBy(F.expr("bit >> 15 AS block"))
+              .agg(F.expr("bitmap_construct_agg(bit & 32767) AS bits")).toArrow())
+    bitmap = np.zeros((2 ** size >> 15, 4096), np.uint8)
+    for block, bits in zip(blocks["block"].to_pylist(), blocks["bits"]):
+        bitmap[block] = np.frombuffer(bits.as_buffer(), np.uint8)
+    return bitmap.ravel()
+
+
 class HeldVectors:
-    """Vectors of many words, found by their hashes. The row after the last is the blank behind a text."""
+    """Vectors of many words, found by their hashes. The row after the last is the blank behind a text.
 
-    def __init__(self, words: np.ndarray, packed: pa.Array):
-        self.parts = []
+    ``others`` is the bitmap of the words of several texts that are not held.
+    """
+
+    def __init__(self, words: np.ndarray, packed: pa.Array, others: np.ndarray):
+        self.parts, self.others = [], others
         for rows, sums in list(_by_kind(packed))[:-1]:
             order = np.argsort(words[rows])
             self.parts.append((words[rows][order], sums[order]))
@@ -214,6 +257,11 @@ class HeldVectors:
             start += len(held)
         return found.astype(np.int32)
 
+    def elsewhere(self, words: np.ndarray) -> np.ndarray:
+        """Whether words that are not held may be in several texts; False is certain."""
+        bits = words & (8 * len(self.others) - 1)
+        return (self.others[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+
     def vectors(self, found: np.ndarray) -> np.ndarray:
         """Unit vectors of rows, zeros for the blank and for words that are not held."""
         vectors, start = np.zeros((len(found), WIDTH), np.float32), 0
@@ -225,17 +273,26 @@ class HeldVectors:
 
 
 def pool_held(texts: list[bytes], held: HeldVectors) -> list[list]:
-    """Word count of each text, its sums over held words, its other words, and the pairs these are in.
+    """Word count of each text, its sums over known words, its other words, and the pairs these are in.
 
-    A pair is a word and the next one, each given by its row in ``held``, or by
-    -1, -2, ... for the first, second, ... of the text's other words.
+    Known are the held words and those that no other text has. A pair is a word and
+    the next one, each given by its row in ``held``, by -1, -2, ... for the first,
+    second, ... of the text's other words, or by a number above the blank's for the
+    first, second, ... of the vectors that come last, which are those of its own words.
     """
-    numbers = _numbering()
+    numbers, blanks = _numbering(), np.full(REACH, -1, np.int32)
     split = [np.array([numbers[w] for w in text.lower().split()], np.int32) for text in texts]
     hashes = _hashes(numbers)
     rows = held.find(hashes)
     vectors = held.vectors(rows)
-    out: list[list] = [[], [], [], []]
+    alone = (rows < 0) & ~held.elsewhere(hashes)
+    if alone.any():
+        everywhere = np.concatenate([blanks, *(part for places in split for part in (places, blanks))])
+        at = np.flatnonzero(np.append(alone, False)[everywhere])
+        order = (np.cumsum(alone) - 1).astype(np.int32)
+        vectors[alone] = _unit(_context_sums(_codes(numbers)[everywhere], at, order[everywhere[at]], alone.sum()))
+        rows[alone] = held.blank + 1
+    out: list[list] = [[], [], [], [], []]
     for places in split:
         here, left = vectors[places], rows[places]
         known = left >= 0
@@ -244,38 +301,46 @@ def pool_held(texts: list[bytes], held: HeldVectors) -> list[list]:
         right = np.append(left[1:], np.int32(held.blank))[:len(left)]
         change = np.abs(here[:-1] - here[1:])[known[:-1] & known[1:]]
         open_pairs = (left < 0) | (right < 0)
+        pairs = np.stack([left[open_pairs], right[open_pairs]], 1).ravel()
+        paired = np.stack([places[open_pairs], np.append(places[1:], -1)[:len(left)][open_pairs]], 1).ravel()
+        own = pairs > held.blank
+        pairs[own] += np.arange(own.sum(), dtype=np.int32)
         for values, value in zip(out, (
                 len(places), np.concatenate([here.sum(0), (here ** 2).sum(0), change.sum(0)]),
-                hashes[rare], np.stack([left[open_pairs], right[open_pairs]], 1).ravel())):
+                hashes[rare], pairs, vectors[paired[own]].ravel())):
             values.append(value)
     return out
 
 
-def pool_rest(n_words: int, parts: np.ndarray, pairs: np.ndarray, rare: np.ndarray, held: HeldVectors) -> np.ndarray:
+def pool_rest(n_words: int, parts: np.ndarray, pairs: np.ndarray, own: np.ndarray, rare: np.ndarray,
+              held: HeldVectors) -> np.ndarray:
     """Mean, spread and mean change of a text's word vectors, given those of its other words; zeros without words."""
     if len(pairs):
         both = held.vectors(pairs)
         both[pairs < 0] = rare[-1 - pairs[pairs < 0]]
+        both[pairs > held.blank] = own.reshape(-1, WIDTH)
         left, right = both[::2], both[1::2]
-        own = left[pairs[::2] < 0]
+        other = left[pairs[::2] < 0]
         change = np.abs(left - right)[pairs[1::2] != held.blank]
-        parts = parts + np.concatenate([own.sum(0), (own ** 2).sum(0), change.sum(0)])
+        parts = parts + np.concatenate([other.sum(0), (other ** 2).sum(0), change.sum(0)])
     mean, square, change = (parts / max(n_words, 1)).reshape(3, WIDTH)
     return np.concatenate([mean, np.sqrt(np.maximum(square - mean ** 2, 0)), change]).astype(np.float32)
 
 
 def begin_pooling(rows: DataFrame, text: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """A table of ``row_id``, ``row`` (all but the text) and what held words say, and a function that completes it.
+    """A table of ``row_id``, ``row`` (all but the text) and what known words say, and a function that completes it.
 
     The function takes any rows of that table and returns the columns of ``row``
     with ``pooled``, what the vectors of all words of the text say about it.
     """
     names = [c for c in rows.columns if c.lower() != text.lower()]
     sums = word_sums(rows.select(text))
-    floor = frequency_floor(sums, HELD_WORDS)
-    frequent = sums.where(F.col("n") >= floor).select("word", "sums").toArrow().combine_chunks()
+    common = sums.where("texts > 1")
+    floor = frequency_floor(common, HELD_WORDS)
+    frequent = common.where(F.col("n") >= floor).select("word", "sums").toArrow().combine_chunks()
     packed = pa.concat_arrays([pa.array([], pa.binary()), *(c.cast(pa.binary()) for c in frequent["sums"].chunks)])
-    held = rows.sparkSession.sparkContext.broadcast(HeldVectors(frequent["word"].to_numpy(), packed))
+    others = hash_bitmap(common.where(F.col("n") < floor))
+    held = rows.sparkSession.sparkContext.broadcast(HeldVectors(frequent["word"].to_numpy(), packed, others))
 
     def start():
         vectors = held.value
@@ -289,16 +354,19 @@ def begin_pooling(rows: DataFrame, text: str) -> tuple[DataFrame, Callable[[Data
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
                 part = batch.slice(at, SLICE)
-                pooled = [pool_rest(n.as_py(), p.values.to_numpy(), q.values.to_numpy(), unit_vectors(f.as_py() or []), vectors)
-                          for n, p, q, f in zip(*(part.column(c) for c in ("n_words", "parts", "pairs", "found")))]
+                pooled = [pool_rest(n.as_py(), *(a.values.to_numpy() for a in arrays), unit_vectors(f.as_py() or []), vectors)
+                          for n, *arrays, f in zip(*(part.column(c) for c in ("n_words", "parts", "pairs", "own", "found")))]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), pa.array(pooled, pa.list_(pa.float32()))], names=["row", "pooled"])
 
     def complete(some: DataFrame) -> DataFrame:
-        rest = (some.selectExpr("row_id", "posexplode(rare) AS (place, word)")
-                .join(sums.where(F.col("n") < floor).select("word", "sums"), "word")
+        open_texts = some.where("size(rare) > 0")
+        rest = (open_texts.selectExpr("row_id", "posexplode(rare) AS (place, word)")
+                .join(sums.where(f"n < {floor} OR texts = 1").select("word", "sums"), "word")
                 .groupBy("row_id").agg(F.expr("sort_array(collect_list(struct(place, sums))).sums AS found")))
-        joined = some.drop("rare").join(rest, "row_id", "left").select("row", "n_words", "parts", "pairs", "found")
+        columns = ["row", "n_words", "parts", "pairs", "own", "found"]
+        joined = (some.where("size(rare) = 0").withColumn("found", F.lit(None).cast("array<binary>")).select(columns)
+                  .union(open_texts.drop("rare").join(rest, "row_id").select(columns)))
         schema = joined.select("row").schema.add("pooled", T.ArrayType(T.FloatType()))
         return joined.mapInArrow(finish, schema).select("row.*", "pooled")
 

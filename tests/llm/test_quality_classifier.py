@@ -1,5 +1,7 @@
+import gc
 import math
 import os
+import weakref
 from collections import defaultdict
 from zlib import crc32
 
@@ -25,10 +27,13 @@ def test_held_out_documents_are_ranked_by_quality(spark, data_dir):
     assert loss < 0.5 * -(share * math.log(share) + (1 - share) * math.log(1 - share))
 
 
+@pytest.mark.parametrize("full_bitmap", [False, True])
 @pytest.mark.parametrize("held", [200_000, 2, 0])
-def test_pooling_equals_a_loop_over_words_with_a_vector_each(documents, monkeypatch, held):
+def test_pooling_equals_a_loop_over_words_with_a_vector_each(documents, monkeypatch, held, full_bitmap):
     monkeypatch.setattr(quality_classifier, "HELD_WORDS", held)
-    texts = ["A b a c", "", "one", "x x x", None, "b c d e a b", "a b a a"]
+    if full_bitmap:
+        monkeypatch.setattr(quality_classifier, "hash_bitmap", lambda words: np.full(4096, 255, np.uint8))
+    texts = ["A b a c", "", "one", "x x x", None, "b c d e a b", "a b a a", "f f g a f f h f f f b i"]
     signs, sums = quality_classifier._index_vectors(), defaultdict(lambda: np.zeros(32))
     split = [(t or "").lower().encode().split() for t in texts]
     for words in split:
@@ -44,6 +49,25 @@ def test_pooling_equals_a_loop_over_words_with_a_vector_each(documents, monkeypa
         assert np.allclose(found[k], np.hstack(expected), atol=1e-3)
 
 
+def test_only_words_of_several_texts_are_looked_up(documents, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "HELD_WORDS", 1)
+    texts = documents([(1, "a b only here here here here"), (2, "a a b"), (3, "and only in this a")])
+    rows = quality_classifier.begin_pooling(texts, "text")[0].collect()
+    assert {r.row.doc_id: len(r.rare) for r in rows} == {1: 2, 2: 1, 3: 1}
+
+
+def test_numbers_of_words_are_freed_without_a_garbage_collection():
+    numbers = quality_classifier._numbering()
+    assert [numbers[w] for w in (b"a", b"b", b"a")] == [0, 1, 0]
+    dropped = weakref.ref(numbers)
+    gc.disable()
+    try:
+        del numbers
+        assert dropped() is None
+    finally:
+        gc.enable()
+
+
 def test_labels_that_cannot_be_learnt_from(spark, documents):
     rows = documents([(1, "good text"), (2, None), (2, None), (3, "")])
     for labels in ([], [(1, 1), (1, 1)], [(None, 0), (2, None)], [(1, 1), (2, 0)]):
