@@ -59,10 +59,11 @@ def test_only_words_of_several_texts_are_looked_up(documents, monkeypatch):
 def test_numbers_of_words_are_freed_without_a_garbage_collection():
     numbers = quality_classifier._numbering()
     assert [numbers[w] for w in (b"a", b"b", b"a")] == [0, 1, 0]
-    dropped = weakref.ref(numbers)
+    word = type("Word", (), {})()
+    numbers[word], dropped = 2, weakref.ref(word)
     gc.disable()
     try:
-        del numbers
+        del numbers, word
         assert dropped() is None
     finally:
         gc.enable()
