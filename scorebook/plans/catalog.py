dataset_catalog: count columns and sums that datasets share once

Symptom: The catalogue shuffled ten times the size of its input: 433 MB for 0.04 GB of tables.
Evidence: 259 MB came from summing the weeks of players separately for two reports. Most of the other 172 MB were values of raw columns, counted again in the staging relations that hold them unchanged.
Fix: Sum the weeks of players once into a stored table that both reports read, and count each raw column once for the table and its staging relation.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1517 -> 1180 s, shuffle 4.43 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.75 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 503 -> 504 MB; at 6 GB of input CPU 8620 -> 5964 s, shuffle 23.79 -> 20.76 GB, spill 11.39 -> 9.61 GB, read 6.87 -> 4.50 GB, longest task 76 -> 72 s, peak JVM execution memory of a task 1309 -> 1342 MB; with hot keys, at 1 GB of input CPU 1410 -> 1078 s, shuffle 3.99 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.77 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 503 -> 504 MB.

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.plans.common import write_report
-from scorebook.plans.datasets import Datasets
+from scorebook.plans.common import report_store, write_report
+from scorebook.plans.datasets import STAGING_BUILDERS, Datasets
+from scorebook.plans.refresh import PLAYER_WEEKS_TABLE
 from scorebook.sources.tables import CHECK_RULES, DATASET_TAGS, read_table
 
 CATALOG_TABLE = "dataset_catalog"
@@ -120,21 +122,44 @@ def column_facts(tables: dict[str, DataFrame]) -> DataFrame:
         F.expr("coalesce(sum(n) FILTER (WHERE value IS NULL), 0L) AS nulls"), F.expr("count(value) AS distinct_values"))
 
 
+def staged_copies(data: Datasets, names: Iterable[str]) -> dict[str, str]:
+    """Raw table -> staging relation, for the pairs among ``names`` in which the relation is built from the table.
+
+    Staging keeps every row and column of the table unchanged, so facts on these columns hold for both.
+    """
+    return {raw: name for name, (raw, build) in STAGING_BUILDERS.items()
+            if {raw, name} <= set(names) and set(data[raw].columns) <= set(data[name].columns)
+            and build(data[raw], data.loaded_at).sameSemantics(data[name])}
+
+
 def dataset_catalog(data: Datasets, dataset_tags: DataFrame, check_rules: DataFrame) -> DataFrame:
-    """One row per dataset and column: place, type, meaning, declared checks, missing and distinct values."""
+    """One row per dataset and column: place, type, meaning, declared checks, missing and distinct values.
+
+    The columns of a raw table are counted once for the table and its staging relation.
+    """
     layers = dict(map(tuple, dataset_tags.select("dataset", "layer").collect()))
-    columns = [(name, layer, place, column, kind, MEANINGS[column])
+    copies = staged_copies(data, layers)
+    columns = [(name, layer, place, column, kind, MEANINGS[column], copies.get(name, name))
                for name, layer in layers.items() for place, (column, kind) in enumerate(data[name].dtypes, 1)]
     declared = data.spark.createDataFrame(
-        columns, "dataset STRING, layer STRING, position INT, column_name STRING, data_type STRING, description STRING")
+        columns, "dataset STRING, layer STRING, position INT, column_name STRING, data_type STRING, description STRING, "
+                 "counted_in STRING")
     rules = check_rules.groupBy(F.col("relation").alias("dataset"), "column_name").agg(F.count(F.lit(1)).alias("rules"))
-    key = ["dataset", "column_name"]
-    return (declared.join(rules, key, "left").join(column_facts({name: data[name] for name in layers}), key, "left")
+    facts = column_facts({name: data[name] for name in layers if name not in copies})
+    return (declared.join(rules, ["dataset", "column_name"], "left")
+            .join(facts.withColumnRenamed("dataset", "counted_in"), ["counted_in", "column_name"], "left")
             .selectExpr("dataset", "layer", "position", "column_name", "data_type", "description",
                         "coalesce(rules, 0L) AS rules", "coalesce(nulls, 0L) AS nulls",
                         "coalesce(distinct_values, 0L) AS distinct_values"))
 
 
 def dataset_catalog_job(spark: SparkSession, root: str) -> DataFrame:
-    catalog = dataset_catalog(Datasets(spark, root), read_table(spark, root, DATASET_TAGS), read_table(spark, root, CHECK_RULES))
-    return write_report(spark, catalog, CATALOG_TABLE, [F.asc("dataset"), F.asc("position")])
+    store = report_store(spark)
+    # Two reports are built from the weekly sums of players, which are summed and stored once for both.
+    weeks = store.write(Datasets(spark, root).player_weeks, PLAYER_WEEKS_TABLE)
+    try:
+        data = Datasets(spark, root, player_weeks=spark.read.parquet(weeks))
+        catalog = dataset_catalog(data, read_table(spark, root, DATASET_TAGS), read_table(spark, root, CHECK_RULES))
+        return write_report(spark, catalog, CATALOG_TABLE, [F.asc("dataset"), F.asc("position")], store)
+    finally:
+        store.discard(weeks)

@@ -1,6 +1,9 @@
-from scorebook.plans.catalog import dataset_catalog_job
+from scorebook.plans import catalog
+from scorebook.plans.catalog import dataset_catalog, dataset_catalog_job
 from scorebook.plans.datasets import Datasets
+from scorebook.sources.storage import ReportStore
 from scorebook.sources.tables import CHECK_RULES, DATASET_TAGS, read_table
+from tests.helpers import incidents
 
 
 def test_every_column_is_described_and_counted(spark, sf0001):
@@ -19,3 +22,43 @@ def test_every_column_is_described_and_counted(spark, sf0001):
             assert row.nulls == values.count(None)
             assert row.distinct_values == len(set(values) - {None}), (tag.dataset, column)
     assert found.keys() == expected
+
+
+def test_columns_of_raw_tables_and_weeks_of_players_are_counted_once(spark, sf0001, monkeypatch):
+    counted, read, facts, write = [], {}, catalog.column_facts, ReportStore.write
+
+    def noted_facts(tables):
+        counted.extend(tables)
+        return facts(tables)
+
+    def noted_write(store, df, name):
+        read[name] = "_player_weeks" in "".join(df.inputFiles())
+        return write(store, df, name)
+
+    monkeypatch.setattr(catalog, "column_facts", noted_facts)
+    monkeypatch.setattr(ReportStore, "write", noted_write)
+    dataset_catalog_job(spark, sf0001)
+    assert len(counted) == 9 and not {"incident_reports", "match_results", "player_match_stats"} & set(counted)
+    assert read == {"_player_weeks": False, "dataset_catalog": True}
+
+
+def test_missing_and_repeated_values_of_raw_and_staged_columns(spark):
+    raw = incidents(spark, [{"incident_id": "I1", "region": None}, {"incident_id": "I1", "region": None},
+                            {"incident_id": None, "region": "", "impact_score": -0.0},
+                            {"incident_id": "i1", "region": "EU", "impact_score": 0.0}])
+    other = incidents(spark, [{"incident_id": "I9"}])
+    tags = spark.createDataFrame([("incident_reports", "raw"), ("stage_incidents", "staging")], "dataset STRING, layer STRING")
+    rules = spark.createDataFrame([], "relation STRING, column_name STRING")
+
+    def facts(**overrides):
+        rows = dataset_catalog(Datasets(spark, overrides=overrides), tags, rules).collect()
+        return {(r.dataset, r.column_name): (r.nulls, r.distinct_values) for r in rows}
+
+    found = facts(incident_reports=raw)
+    for dataset in ("incident_reports", "stage_incidents"):
+        assert [found[dataset, c] for c in ("incident_id", "region", "impact_score")] == [(1, 2), (2, 2), (0, 2)]
+    assert found["stage_incidents", "loaded_at"] == (0, 1)
+    assert set(facts(incident_reports=raw.limit(0)).values()) == {(0, 0)}
+    # A relation that is not built from the raw table is counted by itself.
+    apart = facts(incident_reports=raw, stage_incidents=other)
+    assert apart["incident_reports", "incident_id"] == (1, 2) and apart["stage_incidents", "incident_id"] == (0, 1)
