stream_incident_ingest: leave out lines of other sources before they are joined

Symptom: The stream kept, shuffled and joined the lines of every source, though it takes only incident lines.
Evidence: 580,000 rows went through the join of lines with headers, and 94 MB were shuffled for 0.02 GB of input.
Fix: Streams that take one source filter the feed by it before anything else. This also holds for the alerts, the incident upsert and the weekly team table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1111 -> 575 s, shuffle 0.97 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 5.00 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 5110 -> 1616 s, shuffle 5.83 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 44.22 -> 30.03 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1099 -> 526 s, shuffle 0.97 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 5.00 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -127,12 +127,13 @@ class DropsStreamJob:
     def _waiting(self, name: str) -> ChangeLog:
         return self.log(f"{name}_waiting", WAITING_DDL)
 
-    def run(self, name: str, handle: Callable[[DataFrame, DataFrame, int], None]) -> None:
+    def run(self, name: str, handle: Callable[[DataFrame, DataFrame, int], None], source: str | None = None) -> None:
         """Process every available input, then stop; progress survives restarts.
 
         ``handle`` gets, once per micro-batch, the data lines whose header is known
         by then, the rows as they landed, and the epoch. Every line with a header is
-        handed over in exactly one epoch.
+        handed over in exactly one epoch. With a ``source``, lines of other sources
+        are left out from the start.
         """
         headers, waiting = self._headers(name), self._waiting(name)
 
@@ -153,8 +154,10 @@ class DropsStreamJob:
             headers.write(arrived, epoch)
             for rows in (lines, arrived, landed):
                 rows.unpersist()
-        query = (drops_stream(self.spark, self.inputs, self.files_per_batch)
-                 .writeStream.foreachBatch(batch)
+        rows = drops_stream(self.spark, self.inputs, self.files_per_batch)
+        if source is not None:
+            rows = rows.where(F.col("source") == source)
+        query = (rows.writeStream.foreachBatch(batch)
                  .option("checkpointLocation", f"{self.workspace}/progress/{name}")
                  .trigger(availableNow=True)
                  .start())
@@ -214,7 +217,7 @@ def ingest_incidents(job: DropsStreamJob) -> DataFrame:
     def handle(headed, landed, epoch):
         lines.write(valid_lines(headed, INCIDENT_SCHEMA), epoch)
         quarantine.write(invalid_lines(headed.where(F.col("source") == INCIDENT_SCHEMA.source)), epoch)
-    job.run("incident_ingest", handle)
+    job.run("incident_ingest", handle, INCIDENT_SCHEMA.source)
     headless = job.headless("incident_ingest").where(F.col("source") == INCIDENT_SCHEMA.source)
     _state_store(job).write(quarantine.read().unionByName(
         invalid_lines(headless.selectExpr("*", "CAST(NULL AS STRING) AS header"))), QUARANTINE_TABLE)
@@ -237,7 +240,7 @@ def critical_alerts(job: DropsStreamJob) -> DataFrame:
 
     def handle(headed, landed, epoch):
         alerts.write(valid_lines(headed, INCIDENT_SCHEMA).where(is_critical()), epoch)
-    job.run("critical_alerts", handle)
+    job.run("critical_alerts", handle, INCIDENT_SCHEMA.source)
     return earliest_delivery(earliest_candidates(job, ALERT_LOG, ddl), ALERT_COLUMNS)
 
 
@@ -306,7 +309,7 @@ def upsert_incidents(job: DropsStreamJob, base: DataFrame) -> DataFrame:
 
     def handle(headed, landed, epoch):
         lines.write(valid_lines(headed, INCIDENT_SCHEMA), epoch)
-    job.run("incident_upsert", handle)
+    job.run("incident_upsert", handle, INCIDENT_SCHEMA.source)
     return current_incidents(job, base)
 
 
@@ -354,7 +357,7 @@ def weekly_team_table(job: DropsStreamJob) -> DataFrame:
 
     def handle(headed, landed, epoch):
         lines.write(valid_lines(headed, MATCH_SCHEMA), epoch)
-    job.run("weekly_team_table", handle)
+    job.run("weekly_team_table", handle, MATCH_SCHEMA.source)
     current = newest_versions(latest_candidates(job, MATCH_LOG, MATCH_SCHEMA, None))
     return weekly_team_performance(current.select("version.row.*"))
 

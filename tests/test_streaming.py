@@ -5,11 +5,12 @@ import os
 
 from pyspark.sql import functions as F
 
-from scorebook.sources.drops import valid_rows
-from scorebook.sources.schemas import INCIDENT_SCHEMA
+from scorebook.sources.drops import rejected_lines, valid_lines, valid_rows
+from scorebook.sources.schemas import INCIDENT_SCHEMA, MATCH_SCHEMA
 from scorebook.sources.tables import read_table
+from scorebook.streaming import drops as drop_streams
 from scorebook.streaming.drops import (
-    DROPS_SCHEMA, DropsStreamJob, compact_ingested, earliest_delivery, ingest_incidents,
+    DROPS_SCHEMA, DropsStreamJob, compact_ingested, earliest_delivery, ingest_incidents, ingest_quarantine,
 )
 from tests.compare import normalized
 
@@ -42,7 +43,6 @@ def test_ingest_resumes_without_loss_or_repeats(spark, sf0001, tmp_path):
 def test_upsert_and_weekly_table_streams_equal_their_batch_forms(spark, sf0001, tmp_path):
     from scorebook.plans.football import weekly_team_performance
     from scorebook.plans.loads import latest_by_id
-    from scorebook.sources.schemas import MATCH_SCHEMA
     from scorebook.streaming.drops import upsert_incidents, weekly_team_table
 
     drops = read_table(spark, sf0001, "csv_drops")
@@ -105,8 +105,7 @@ def test_compacted_match_lines_give_the_same_weekly_table(spark, sf0001, tmp_pat
 
 
 def test_lines_that_land_before_their_header_are_not_lost(spark, tmp_path):
-    from scorebook.sources.drops import rejected_lines
-    from scorebook.streaming.drops import critical_alerts, delivery_counts, ingest_quarantine, quarantine_counts
+    from scorebook.streaming.drops import critical_alerts, delivery_counts, quarantine_counts
 
     # Invented deliveries: a.csv's lines land one file before its header, b.csv never gets one.
     at = dt.datetime(2024, 3, 5, 10, 30)
@@ -130,3 +129,35 @@ def test_lines_that_land_before_their_header_are_not_lost(spark, tmp_path):
     assert sorted(r.reason for r in rejected.collect()) == ["field_count", "header"]
     quarantined = ingest_quarantine(jobs[ingest_incidents]).select(*rejected.columns)
     assert sorted(map(tuple, quarantined.collect())) == sorted(map(tuple, rejected.collect()))
+
+
+def _odd_drops(spark):
+    """Invented deliveries: lines of three sources with missing fields, blank and missing texts, and repeats."""
+    at, later = dt.datetime(2024, 3, 5, 10, 30), dt.datetime(2024, 3, 6, 8)
+    good = "I1,2024-03-02,Phishing,Critical,mail,1.1.1.1,2.2.2.2,link,5.5,TRUE,NULL,SIEM,EU,Retail"
+    rows = [("a.csv", "incidents", 1, at, INCIDENT_SCHEMA.header), ("a.csv", "incidents", 2, at, good),
+            ("a.csv", "incidents", 2, at, good), ("a.csv", "incidents", 3, at, "," * 13), ("a.csv", "incidents", 4, at, None),
+            ("a.csv", "incidents", 5, at, "\r"), ("a.csv", "incidents", 6, at, good.replace("5.5", "high")),
+            ("a.csv", "incidents", 7, at, "I2,2024-03-02"), ("a.csv", "incidents", 7, at, "I2,2024-03-02"),
+            ("a.csv", "incidents", 1, later, INCIDENT_SCHEMA.header), ("a.csv", "incidents", 2, later, good + "\r"),
+            ("a.csv", "matches", 2, at, "M1"), ("b.csv", "matches", 1, at, MATCH_SCHEMA.header), ("b.csv", "matches", 2, at, "M1"),
+            ("c.csv", "weather", 1, at, "day,rain"), ("c.csv", "weather", 2, at, "2024-03-05,4"),
+            ("d.csv", None, 1, at, INCIDENT_SCHEMA.header), ("d.csv", None, 2, at, good), (None, "incidents", 2, at, good)]
+    return spark.createDataFrame(rows, DROPS_SCHEMA)
+
+
+def test_a_stream_of_one_source_handles_only_its_lines(spark, tmp_path, monkeypatch):
+    drops, seen = _odd_drops(spark), set()
+    drops.write.parquet(str(tmp_path / "landing" / "csv_drops.parquet"))
+
+    def noted(lines, schema):
+        seen.update(r.source for r in lines.select("source").collect())
+        return valid_lines(lines, schema)
+
+    monkeypatch.setattr(drop_streams, "valid_lines", noted)
+    job = DropsStreamJob(spark, str(tmp_path / "landing"), str(tmp_path / "work"))
+    found = _rows(ingest_incidents(job))
+    assert seen == {"incidents"}
+    assert found == _rows(earliest_delivery(valid_rows(drops, INCIDENT_SCHEMA), INCIDENT_SCHEMA.names))
+    rejected = rejected_lines(drops.where("source = 'incidents'"))
+    assert _rows(ingest_quarantine(job).select(*rejected.columns)) == _rows(rejected)
