@@ -98,6 +98,20 @@ def _split_fields(lines: DataFrame, count: int) -> DataFrame:
         "*", *[f"get(_f, {i}) AS _r{i}" for i in range(count)])
 
 
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Headed ``lines`` with the ``reason`` for which each one is rejected, of all sources in one pass.
+
+    It is NULL for valid lines. Lines that have their reason already stay as they are.
+    """
+    if "reason" in lines.columns:
+        return lines
+    cases = " ".join(
+        f"WHEN '{s.source}' THEN {_reason(s, [_typed(f'_r{i}', c.kind) for i, c in enumerate(s.columns)])}"
+        for s in RAW_SCHEMAS)
+    return (_split_fields(lines, max(len(s.columns) for s in RAW_SCHEMAS))
+            .selectExpr(*lines.columns, f"CASE source {cases} END AS reason"))
+
+
 def valid_lines(lines: DataFrame, schema: RawSchema) -> DataFrame:
     """Typed rows of the valid ones among headed ``lines``, plus file_path, line_no and received_at."""
     columns = schema.columns
@@ -105,18 +119,13 @@ def valid_lines(lines: DataFrame, schema: RawSchema) -> DataFrame:
     typed = _split_fields(own, len(columns)).selectExpr("*", *[
         f"CASE WHEN NOT {_missing(i)} THEN {_typed(f'_r{i}', c.kind)} END AS {c.name}"
         for i, c in enumerate(columns)])
-    return (typed.where(f"{_reason(schema, schema.names)} IS NULL")
-            .select(*schema.names, "file_path", "line_no", "received_at"))
+    reason = "reason" if "reason" in lines.columns else _reason(schema, schema.names)
+    return typed.where(f"{reason} IS NULL").select(*schema.names, "file_path", "line_no", "received_at")
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
     """(source, file_path, received_at, line_no, reason, line) for the others, of all sources in one pass."""
-    cases = " ".join(
-        f"WHEN '{s.source}' THEN {_reason(s, [_typed(f'_r{i}', c.kind) for i, c in enumerate(s.columns)])}"
-        for s in RAW_SCHEMAS)
-    return (_split_fields(lines, max(len(s.columns) for s in RAW_SCHEMAS))
-            .selectExpr("source", *DELIVERY, "line_no", f"CASE source {cases} END AS reason", "line")
-            .where("reason IS NOT NULL"))
+    return judged_lines(lines).where("reason IS NOT NULL").select("source", *DELIVERY, "line_no", "reason", "line")
 
 
 def valid_rows(drops: DataFrame, schema: RawSchema) -> DataFrame:

@@ -37,7 +37,7 @@ from scorebook.plans.incidents import is_critical
 from scorebook.plans.loads import QUARANTINE_TABLE, newest_versions, versions
 from scorebook.session import fresh_workspace
 from scorebook.sources.drops import (
-    DELIVERY, SOURCE_DELIVERY, data_lines, delivery_headers, invalid_lines, valid_lines,
+    DELIVERY, SOURCE_DELIVERY, data_lines, delivery_headers, invalid_lines, judged_lines, valid_lines,
 )
 from scorebook.sources.schemas import INCIDENT_SCHEMA, MATCH_SCHEMA
 from scorebook.sources.storage import ReportStore
@@ -147,10 +147,11 @@ class DropsStreamJob:
             known = headers.read(before=epoch).where(nearby)
             arrived = delivery_headers(landed).join(known, SOURCE_DELIVERY, "left_anti").persist()
             released = waiting.read(before=epoch).where(nearby).join(arrived, SOURCE_DELIVERY, "left_semi")
-            lines = (data_lines(landed).unionByName(released)
-                     .join(known.unionByName(arrived), SOURCE_DELIVERY, "left")).persist()
+            # Judged before they are kept: a later filter on the reason would split each line anew for every field.
+            lines = judged_lines(data_lines(landed).unionByName(released)
+                                 .join(known.unionByName(arrived), SOURCE_DELIVERY, "left")).persist()
             handle(lines.where("header IS NOT NULL"), landed, epoch)
-            waiting.write(lines.where("header IS NULL").drop("header"), epoch)
+            waiting.write(lines.where("header IS NULL").drop("header", "reason"), epoch)
             headers.write(arrived, epoch)
             for rows in (lines, arrived, landed):
                 rows.unpersist()

@@ -5,12 +5,13 @@ import os
 
 from pyspark.sql import functions as F
 
-from scorebook.sources.drops import rejected_lines, valid_lines, valid_rows
+from scorebook.sources.drops import invalid_lines, rejected_lines, valid_lines, valid_rows
 from scorebook.sources.schemas import INCIDENT_SCHEMA, MATCH_SCHEMA
 from scorebook.sources.tables import read_table
 from scorebook.streaming import drops as drop_streams
 from scorebook.streaming.drops import (
     DROPS_SCHEMA, DropsStreamJob, compact_ingested, earliest_delivery, ingest_incidents, ingest_quarantine,
+    quarantine_counts,
 )
 from tests.compare import normalized
 
@@ -105,7 +106,7 @@ def test_compacted_match_lines_give_the_same_weekly_table(spark, sf0001, tmp_pat
 
 
 def test_lines_that_land_before_their_header_are_not_lost(spark, tmp_path):
-    from scorebook.streaming.drops import critical_alerts, delivery_counts, quarantine_counts
+    from scorebook.streaming.drops import critical_alerts, delivery_counts
 
     # Invented deliveries: a.csv's lines land one file before its header, b.csv never gets one.
     at = dt.datetime(2024, 3, 5, 10, 30)
@@ -161,3 +162,20 @@ def test_a_stream_of_one_source_handles_only_its_lines(spark, tmp_path, monkeypa
     assert found == _rows(earliest_delivery(valid_rows(drops, INCIDENT_SCHEMA), INCIDENT_SCHEMA.names))
     rejected = rejected_lines(drops.where("source = 'incidents'"))
     assert _rows(ingest_quarantine(job).select(*rejected.columns)) == _rows(rejected)
+
+
+def test_streamed_lines_are_parsed_once(spark, tmp_path, monkeypatch):
+    drops, plans = _odd_drops(spark), []
+    drops.write.parquet(str(tmp_path / "landing" / "csv_drops.parquet"))
+
+    def noted(lines):
+        rejected = invalid_lines(lines)
+        plans.append(rejected._jdf.queryExecution().optimizedPlan().toString())
+        return rejected
+
+    monkeypatch.setattr(drop_streams, "invalid_lines", noted)
+    found = _rows(quarantine_counts(DropsStreamJob(spark, str(tmp_path / "landing"), str(tmp_path / "work"))))
+    above_the_kept_rows, kept, _ = plans[0].partition("InMemoryRelation")
+    assert kept and "split(" not in above_the_kept_rows
+    hour = F.date_trunc("hour", "received_at").alias("hour_start")
+    assert found == _rows(rejected_lines(drops).groupBy("source", "reason", hour).agg(F.count("*").alias("rejected_lines")))
